@@ -8,6 +8,7 @@ the Parquet reader prune columns from the first file on.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -169,3 +170,43 @@ BAR_DOUBLE_FIELDS = (
 BAR_VALUE_FIELDS = BAR_FIELDS[1:]
 
 BAR_COLUMNS = ("symbol", "interval") + BAR_FIELDS
+
+
+def _typed_bar_fields() -> list[tuple[str, object]]:
+    fields: list[tuple[str, object]] = []
+    for name in BAR_FIELDS:
+        if name in BAR_DOUBLE_FIELDS:
+            fields.append((name, DoubleType()))
+        elif name == "n_trades":
+            fields.append((name, LongType()))
+        elif name in ("open_time", "close_time"):
+            fields.append((name, TimestampType()))
+        else:
+            fields.append((name, StringType()))
+    return fields
+
+
+# The clean bar table (one row per symbol, interval and open time).
+BARS = _schema(("symbol", StringType()), ("interval", StringType()), *_typed_bar_fields())
+
+# The bar table as maintained incrementally: clean bars plus the page and position they came from.
+BAR_TABLE = _schema(*[(f.name, f.dataType) for f in BARS.fields], ("page_no", LongType()), ("position", IntegerType()))
+
+# The long-form target table.
+TARGETS = _schema(
+    ("symbol", StringType()),
+    ("interval", StringType()),
+    ("open_time", TimestampType()),
+    ("halflife", DoubleType()),
+    ("target", DoubleType()),
+)
+
+
+def with_date_column(schema: StructType, after: str, name: str = "block_date") -> StructType:
+    """``schema`` with a date column inserted right after ``after``."""
+    fields = []
+    for f in schema.fields:
+        fields.append(f)
+        if f.name == after:
+            fields.append(StructField(name, DateType(), True))
+    return StructType(fields)

@@ -1,0 +1,59 @@
+"""Keyed upserts into partitioned Parquet tables, for ``foreachBatch`` sinks.
+
+A micro-batch carries the *current full value* of every key it touches (a
+streaming aggregation in update mode, or a de-duplicated bar), so writing it
+is idempotent: replaying a batch after a failure rewrites the same rows.
+Only the partitions the batch touches are rewritten. The merged rows are
+checkpointed first, because the write replaces files the merge reads.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from chainsignals.plans.workspace import materialize
+from chainsignals.sources.sinks import replace_partitions
+
+
+def table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.schema(schema).parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def upsert_by_key(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+    schema: StructType,
+    sort_by: Sequence[str] = (),
+) -> None:
+    """Replace the rows of ``updates``' keys in the table at ``path``, inserting new keys.
+
+    ``schema`` is the table schema (partition columns included); ``updates``
+    must have the same columns and hold at most one row per key.
+    """
+    cols = schema.fieldNames()
+    updates = updates.select(*cols)
+    if table_exists(spark, path, schema):
+        touched = updates.select(*partition_by).distinct()
+        old = (
+            spark.read.schema(schema)
+            .parquet(path)
+            .select(*cols)
+            .join(touched, list(partition_by), "left_semi")
+            .join(updates.select(*keys), list(keys), "left_anti")
+        )
+        merged = old.unionByName(updates)
+    else:
+        merged = updates
+    replace_partitions(materialize(merged), path, partition_by, sort_by=sort_by)
