@@ -126,18 +126,3 @@ def multi_symbol_target_family(
 ) -> DataFrame:
     """Targets for every series in the bar table at once over a caller-given grid."""
     return S.target_family(clean_bars(spark, root), halflives)
-
-
-def eval_returns(spark: SparkSession, root: str) -> DataFrame:
-    """``open_time, fwd_return, bwd_return`` on the full evaluation series."""
-    bars = eval_closes(spark, root)
-    fwd = S.forward_return(bars).select("open_time", "fwd_return")
-    bwd = S.backward_return(bars).select("open_time", "bwd_return")
-    return fwd.join(bwd, "open_time", "inner")
-
-
-def eval_targets(spark: SparkSession, root: str, halflives=S.DEFAULT_HALFLIVES) -> DataFrame:
-    """``open_time, halflife, target`` on the full evaluation series."""
-    return S.target_family(eval_closes(spark, root), halflives).select(
-        "open_time", "halflife", "target"
-    )

@@ -2,23 +2,47 @@
 
 Targets and returns are always computed on the full hourly evaluation bar
 series first and matched to signal hours afterwards, so which hours carry a
-signal never changes a target.
+signal never changes a target. The evaluation series is materialized once
+per job (a checkpoint in the shared folder): the signals, the targets and
+the returns all read it, and the landed pages are parsed a single time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainsignals.operators import bars as B
 from chainsignals.operators import evaluation as E
+from chainsignals.operators import series as S
 from chainsignals.operators import signals as SG
 from chainsignals.plans import bar_jobs, flow_jobs, mint_jobs
-from chainsignals.plans.workspace import work_dir
+from chainsignals.plans.workspace import materialize, work_dir
 from chainsignals.sources.sinks import read_dataset, write_dataset
 
 
-def _closes(spark: SparkSession, root: str) -> DataFrame:
-    return bar_jobs.eval_closes(spark, root).select("open_time", "close")
+def eval_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The evaluation bar series (``symbol, interval, open_time, close``), materialized."""
+    bars = bar_jobs.eval_closes(spark, root).select("symbol", "interval", "open_time", "close")
+    return materialize(bars)
+
+
+def closes(bars: DataFrame) -> DataFrame:
+    return bars.select("open_time", "close")
+
+
+def targets_of(bars: DataFrame, halflives=S.DEFAULT_HALFLIVES) -> DataFrame:
+    """``open_time, halflife, target`` on the full series."""
+    return S.target_family(bars, halflives).select("open_time", "halflife", "target")
+
+
+def returns_of(bars: DataFrame) -> DataFrame:
+    """``open_time, fwd_return, bwd_return`` on the full series."""
+    fwd = S.forward_return(bars).select("open_time", "fwd_return")
+    bwd = S.backward_return(bars).select("open_time", "bwd_return")
+    return fwd.join(bwd, "open_time", "inner")
 
 
 def trade_flow_imbalance(spark: SparkSession, root: str) -> DataFrame:
@@ -28,12 +52,12 @@ def trade_flow_imbalance(spark: SparkSession, root: str) -> DataFrame:
 
 def mint_volume_imbalance(spark: SparkSession, root: str) -> DataFrame:
     """Hourly imbalance of out-of-range liquidity placed below versus above the price."""
-    return SG.mint_volume_imbalance(mint_jobs.mints(spark, root), _closes(spark, root))
+    return SG.mint_volume_imbalance(mint_jobs.mints(spark, root), closes(bar_jobs.eval_closes(spark, root)))
 
 
 def mint_price_consensus(spark: SparkSession, root: str) -> DataFrame:
     """Hourly value-weighted mean log distance of mint middle prices from the bar close."""
-    return SG.mint_price_consensus(mint_jobs.mints(spark, root), _closes(spark, root))
+    return SG.mint_price_consensus(mint_jobs.mints(spark, root), closes(bar_jobs.eval_closes(spark, root)))
 
 
 def cex_flow_imbalance(spark: SparkSession, root: str) -> DataFrame:
@@ -41,27 +65,52 @@ def cex_flow_imbalance(spark: SparkSession, root: str) -> DataFrame:
     return SG.cex_flow_imbalance(flow_jobs.flow_panel(spark, root))
 
 
-def _signal_frames(spark: SparkSession, root: str, names=SG.SIGNAL_NAMES) -> dict[str, DataFrame]:
-    builders = {
-        "trade_flow_imbalance": trade_flow_imbalance,
-        "mint_volume_imbalance": mint_volume_imbalance,
-        "mint_price_consensus": mint_price_consensus,
-        "cex_flow_imbalance": cex_flow_imbalance,
-    }
-    return {n: builders[n](spark, root) for n in names}
+def signal_frames(
+    bar_closes: DataFrame,
+    names: Sequence[str],
+    swap_flow: DataFrame | None = None,
+    mints: DataFrame | None = None,
+    panel: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """The named signals as ``(ts, value)`` frames from their source tables."""
+    out = {}
+    for n in names:
+        if n == "trade_flow_imbalance":
+            out[n] = SG.trade_flow_imbalance(swap_flow)
+        elif n == "mint_volume_imbalance":
+            out[n] = SG.mint_volume_imbalance(mints, bar_closes)
+        elif n == "mint_price_consensus":
+            out[n] = SG.mint_price_consensus(mints, bar_closes)
+        elif n == "cex_flow_imbalance":
+            out[n] = SG.cex_flow_imbalance(panel)
+        else:
+            raise ValueError(f"unknown signal {n!r}")
+    return out
+
+
+def _signals(spark: SparkSession, root: str, bars: DataFrame, names: Sequence[str]) -> DataFrame:
+    needs = set(names)
+    frames = signal_frames(
+        closes(bars),
+        names,
+        swap_flow=flow_jobs.swap_flow(spark, root) if "trade_flow_imbalance" in needs else None,
+        mints=mint_jobs.mints(spark, root) if needs & {"mint_volume_imbalance", "mint_price_consensus"} else None,
+        panel=flow_jobs.flow_panel(spark, root) if "cex_flow_imbalance" in needs else None,
+    )
+    return SG.align_to_bars(SG.signals_long(frames), closes(bars))
 
 
 def signals_on_bars(spark: SparkSession, root: str, names=SG.SIGNAL_NAMES) -> DataFrame:
     """All named signals in long form, matched to the hourly bar of their bucket with its close."""
-    stacked = SG.signals_long(_signal_frames(spark, root, names))
-    return SG.align_to_bars(stacked, _closes(spark, root))
+    return _signals(spark, root, eval_bars(spark, root), names)
 
 
 def signal_target_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every signal value beside the forward target at every grid half-life, written as the evaluation table."""
     path = out or work_dir(spark, "signal_target_panel")
-    sig = signals_on_bars(spark, root)
-    targets = bar_jobs.eval_targets(spark, root).select(F.col("open_time").alias("ts"), "halflife", "target")
+    bars = eval_bars(spark, root)
+    sig = _signals(spark, root, bars, SG.SIGNAL_NAMES)
+    targets = targets_of(bars).select(F.col("open_time").alias("ts"), "halflife", "target")
     panel = sig.join(targets, "ts", "inner").select("signal", "ts", "halflife", "value", "target")
     write_dataset(panel, path, partition_by=("signal",), sort_by=("ts", "halflife"))
     return read_dataset(spark, path).select("signal", "ts", "halflife", "value", "target")
@@ -69,16 +118,16 @@ def signal_target_panel(spark: SparkSession, root: str, out: str | None = None)
 
 def correlation_curve(spark: SparkSession, root: str, names=SG.SIGNAL_NAMES) -> DataFrame:
     """Pearson correlation of every signal with the forward target at each grid half-life."""
-    sig = signals_on_bars(spark, root, names)
-    return E.correlation_curve(sig, bar_jobs.eval_targets(spark, root)).select(
-        "signal", "halflife", "corr", "n"
-    )
+    bars = eval_bars(spark, root)
+    sig = _signals(spark, root, bars, names)
+    return E.correlation_curve(sig, targets_of(bars)).select("signal", "halflife", "corr", "n")
 
 
 def return_correlations(spark: SparkSession, root: str, names=SG.SIGNAL_NAMES) -> DataFrame:
     """Correlation of every signal with the forward and the backward one-bar return."""
-    sig = signals_on_bars(spark, root, names)
-    return E.return_correlations(sig, bar_jobs.eval_returns(spark, root)).select(
+    bars = eval_bars(spark, root)
+    sig = _signals(spark, root, bars, names)
+    return E.return_correlations(sig, returns_of(bars)).select(
         "signal", "corr_forward", "corr_backward", "n_forward", "n_backward"
     )
 
@@ -88,16 +137,16 @@ def curve_shape(spark: SparkSession, root: str) -> DataFrame:
     return E.curve_shape(correlation_curve(spark, root), names=SG.SIGNAL_NAMES)
 
 
-def _classified(spark: SparkSession, root: str) -> DataFrame:
-    sig = signals_on_bars(spark, root)
-    curve = E.correlation_curve(sig, bar_jobs.eval_targets(spark, root))
-    returns = E.return_correlations(sig, bar_jobs.eval_returns(spark, root))
+def _labelled(sig: DataFrame, bars: DataFrame) -> DataFrame:
+    curve = E.correlation_curve(materialize(sig), targets_of(bars))
+    returns = E.return_correlations(sig, returns_of(bars))
     return E.classify_signals(E.curve_shape(curve, names=SG.SIGNAL_NAMES), returns)
 
 
 def classify_signals(spark: SparkSession, root: str) -> DataFrame:
     """Label every signal predictive, descriptive or inconclusive."""
-    return _classified(spark, root).select("signal", "label")
+    bars = eval_bars(spark, root)
+    return _labelled(_signals(spark, root, bars, SG.SIGNAL_NAMES), bars).select("signal", "label")
 
 
 def trade_flow_signal_report(spark: SparkSession, root: str) -> DataFrame:
@@ -116,13 +165,30 @@ def cex_flow_signal_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_classification(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build every table, write the curves and the labels, and return the labelled signals."""
+    """The full evaluation: write the bar, swap-flow, mint and panel tables, then the curves and labels.
+
+    Every later step reads the written tables, so each input is scanned and
+    aggregated once however many signals and half-lives use it.
+    """
     base = out or work_dir(spark, "signal_classification")
-    sig = signals_on_bars(spark, root)
-    curve = E.correlation_curve(sig, bar_jobs.eval_targets(spark, root))
+    bar_table = bar_jobs.price_bars(spark, root, out=f"{base}/bars")
+    bars = B.select_bars(bar_table, bar_jobs.EVAL_SYMBOL, bar_jobs.EVAL_INTERVAL, keep_keys=True).select(
+        "symbol", "interval", "open_time", "close"
+    )
+    frames = signal_frames(
+        closes(bars),
+        SG.SIGNAL_NAMES,
+        swap_flow=flow_jobs.hourly_swap_flow(spark, root, out=f"{base}/swap_flow"),
+        mints=mint_jobs.out_of_range_mints(spark, root, out=f"{base}/mints"),
+        panel=flow_jobs.hourly_flow_panel(spark, root, out=f"{base}/panel"),
+    )
+    sig = SG.align_to_bars(SG.signals_long(frames), closes(bars))
+    write_dataset(sig, f"{base}/signals", sort_by=("signal", "ts"))
+    sig = read_dataset(spark, f"{base}/signals")
+    curve = E.correlation_curve(sig, targets_of(bars))
     write_dataset(curve, f"{base}/curves", sort_by=("signal", "halflife"))
     curve = read_dataset(spark, f"{base}/curves")
-    returns = E.return_correlations(sig, bar_jobs.eval_returns(spark, root))
+    returns = E.return_correlations(sig, returns_of(bars))
     labelled = E.classify_signals(E.curve_shape(curve, names=SG.SIGNAL_NAMES), returns).select(
         "signal", "peak_halflife", "peak_corr", "decays", "corr_forward", "corr_backward", "label"
     )

@@ -2,9 +2,10 @@
 
 Ingested tables let later jobs compare addresses with plain equality (which
 Parquet can push down) and prune by ``blockchain`` and ``block_date``
-partitions. Rows are written without a shuffle: each task sorts its own rows
-by the partition columns and writes one file per partition it holds, so a
-chain that dominates the data never funnels into one writer task.
+partitions. Rows are range-partitioned on the block time before writing, so
+each writer task covers a contiguous slice of time with balanced row counts:
+a chain or day that dominates the data is split across tasks instead of
+funnelling into one, and late-arriving rows land beside their neighbours.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def ingest_events(
     prepare_session(spark)
     raw = read_table(spark, root, table)
     typed = with_block_date(normalize_addresses(raw, table), time_col)
-    write_dataset(typed, out, partition_by=partition_by, sort_by=(time_col,))
+    write_dataset(typed, out, partition_by=partition_by, sort_by=(time_col,), cluster_by=time_col)
     schema = with_date_column(TABLES[table], time_col)
     return read_dataset(spark, out, schema).select(*ingested_columns(table, time_col))
 

@@ -75,7 +75,7 @@ def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
     return read_dataset(spark, path, BAR_TABLE).select(*BAR_COLUMNS)
 
 
-# The saved panel: the panel columns plus the UTC day it is partitioned by.
+# The saved panel: the panel columns plus the UTC month it is partitioned by.
 PANEL_TABLE = StructType(
     [
         StructField(
@@ -88,17 +88,17 @@ PANEL_TABLE = StructType(
         )
         for name in FL.PANEL_COLUMNS
     ]
-    + [StructField("panel_date", DateType())]
+    + [StructField("panel_month", DateType())]
 )
 
 
-def _with_panel_date(panel: DataFrame) -> DataFrame:
-    return panel.withColumn("panel_date", F.to_date("timestamp"))
+def _with_panel_month(panel: DataFrame) -> DataFrame:
+    return panel.withColumn("panel_month", F.trunc(F.to_date("timestamp"), "month"))
 
 
 def write_panel(panel: DataFrame, path: str) -> None:
-    """Save a flow panel partitioned by UTC day, replacing any previous table."""
-    write_dataset(_with_panel_date(panel), path, partition_by=("panel_date",), sort_by=("timestamp",))
+    """Save a flow panel partitioned by UTC month (720 hours at most), replacing any previous table."""
+    write_dataset(_with_panel_month(panel), path, partition_by=("panel_month",), sort_by=("timestamp",))
 
 
 def backfill_panel(
@@ -110,24 +110,25 @@ def backfill_panel(
 ) -> None:
     """Replace the saved panel's hours in ``[start, end)`` with ``recomputed``.
 
-    ``recomputed`` must be the panel computed over exactly that window. Days
+    ``recomputed`` must be the panel computed over exactly that window. Months
     that straddle a bound keep their saved hours outside the window; hours
-    inside it come only from ``recomputed``. Days outside the window are not
-    touched. A day of the window left with no hour at all keeps its old
+    inside it come only from ``recomputed``. Months outside the window are not
+    touched. A month of the window left with no hour at all keeps its old
     partition (dynamic overwrite only replaces partitions it writes); source
-    rows are append-only, so recomputing never empties a saved day.
+    rows are append-only, so recomputing never empties a saved month.
     """
     prepare_session(spark)
     lo, hi = utc_timestamp(start), utc_timestamp(end)
     saved = read_dataset(spark, path, PANEL_TABLE)
-    # Days whose partitions the backfill rewrites.
-    first_day, last_day = lo.date(), (hi - dt.timedelta(microseconds=1)).date()
-    in_days = (F.col("panel_date") >= F.lit(first_day)) & (F.col("panel_date") <= F.lit(last_day))
+    # Months whose partitions the backfill rewrites.
+    first = lo.date().replace(day=1)
+    last = (hi - dt.timedelta(microseconds=1)).date().replace(day=1)
+    in_months = (F.col("panel_month") >= F.lit(first)) & (F.col("panel_month") <= F.lit(last))
     in_window = (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
-    kept = saved.where(in_days & ~in_window).select(*FL.PANEL_COLUMNS)
+    kept = saved.where(in_months & ~in_window).select(*FL.PANEL_COLUMNS)
     fresh = recomputed.where(in_window).select(*FL.PANEL_COLUMNS)
-    merged = _with_panel_date(kept.unionByName(fresh))
-    replace_partitions(materialize(merged), path, ("panel_date",), sort_by=("timestamp",))
+    merged = _with_panel_month(kept.unionByName(fresh))
+    replace_partitions(materialize(merged), path, ("panel_month",), sort_by=("timestamp",))
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,8 @@ with no watermark: Spark keeps one running total per hour in its
 checkpointed state store (state grows with the number of hours, not rows),
 so a late row updates its hour and nothing is dropped for lateness. Every
 micro-batch's updated hours are upserted into a Parquet table partitioned by
-UTC day. Restarting from the checkpoint resumes after the last committed
-file without losing or double-counting rows.
+UTC month (at most 720 hourly rows each). Restarting from the checkpoint
+resumes after the last committed file without losing or double-counting rows.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ SWAP_FLOW_TABLE = StructType(
         StructField("n_swaps", LongType()),
         StructField("weth_bought_usd", DoubleType()),
         StructField("weth_sold_usd", DoubleType()),
-        StructField("ts_date", DateType()),
+        StructField("ts_month", DateType()),
     ]
 )
 
@@ -48,7 +48,7 @@ PANEL_TABLE = StructType(
         StructField(name, LongType() if name.endswith("_count") or name == "air_count_proxy" else DoubleType())
         for name in FL.PANEL_COLUMNS[1:]
     ]
-    + [StructField("panel_date", DateType())]
+    + [StructField("panel_month", DateType())]
 )
 
 
@@ -89,8 +89,8 @@ def start_swap_flow_stream(
     hourly = FL.swap_volume(matched)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("ts_date", F.to_date("ts_hour"))
-        upsert_by_key(batch.sparkSession, table, rows, ["ts_hour"], ["ts_date"], SWAP_FLOW_TABLE, ("ts_hour",))
+        rows = batch.withColumn("ts_month", F.trunc(F.to_date("ts_hour"), "month"))
+        upsert_by_key(batch.sparkSession, table, rows, ["ts_hour"], ["ts_month"], SWAP_FLOW_TABLE, ("ts_hour",))
 
     writer = (
         hourly.writeStream.outputMode("update")
@@ -146,9 +146,11 @@ def start_flow_panel_stream(
                 for n, k in FL.PANEL_MEASURES
             ],
         )
-        panel = FL.with_panel_ratios(filled).withColumn("panel_date", F.to_date("timestamp"))
+        panel = FL.with_panel_ratios(filled).withColumn(
+            "panel_month", F.trunc(F.to_date("timestamp"), "month")
+        )
         upsert_by_key(
-            batch.sparkSession, table, panel, ["token", "timestamp"], ["panel_date"], PANEL_TABLE, ("timestamp",)
+            batch.sparkSession, table, panel, ["token", "timestamp"], ["panel_month"], PANEL_TABLE, ("timestamp",)
         )
 
     writer = (
