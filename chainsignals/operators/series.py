@@ -191,12 +191,48 @@ def forward_means(
     later = block_w.rowsBetween(Window.unboundedPreceding, -1)
     looked_up = own.withColumn("_next_a", F.last("_a", ignorenulls=True).over(later))
 
-    # First priced mean of every block, and for each block the first one in any later block.
-    firsts = looked_up.groupBy(*ks, "halflife", "_blk").agg(
-        F.min_by("_a", F.when(F.col("_a").isNotNull(), i)).alias("_first_a")
+    # For lookups across block edges: each block's first priced mean, from block totals alone
+    # (weights from the block start cancel), and for every block the first one in a later block.
+    later_blocks = _later_block_means(grid, ks, index)
+    return looked_up.join(later_blocks, ks + ["halflife", "_blk"], "left").select(
+        *ks,
+        *carry,
+        index,
+        "halflife",
+        F.col("_p").alias(price),
+        F.coalesce("_next_a", "_later_a").alias("ema"),
+    )
+
+
+def _later_block_means(grid: DataFrame, ks: list[str], index: str) -> DataFrame:
+    """Per ``(keys, halflife, block)``: the forward mean at the first priced row of any later block.
+
+    The mean at a block's first priced row ``f`` is
+    ``(S_k + d^B S_{k+1}) / (W_k + d^B W_{k+1})`` where ``S`` and ``W`` are the
+    block's weighted price and weight totals measured from its own start, so
+    it needs only one partial aggregate per block (no sort of the rows) and a
+    window over the small table of blocks.
+    """
+    i, p = F.col(index), F.col("_p")
+    k = F.floor(i / F.col("_B")).cast("long")
+    w = F.when(p.isNotNull(), F.pow(F.col("_d"), (i - k * F.col("_B")).cast("double")))
+    totals = grid.groupBy(*ks, "halflife", k.alias("_blk")).agg(
+        F.sum(w * p).alias("_sn"),
+        F.sum(w).alias("_sd"),
+        F.min_by(p, F.when(p.isNotNull(), i)).alias("_first_p"),
+        F.first("_d").alias("_d"),
+        F.first("_B").alias("_B"),
+        F.first("_zero").alias("_zero"),
+    )
+    by_block = Window.partitionBy(*ks, "halflife").orderBy("_blk")
+    decay = F.pow(F.col("_d"), F.col("_B").cast("double"))
+    nxt_sn = F.coalesce(F.lead("_sn").over(by_block), F.lit(0.0))
+    nxt_sd = F.coalesce(F.lead("_sd").over(by_block), F.lit(0.0))
+    first_a = F.when(F.col("_zero"), F.col("_first_p")).otherwise(
+        F.when(F.col("_sd") > 0, (F.col("_sn") + decay * nxt_sn) / (F.col("_sd") + decay * nxt_sd))
     )
     after = Window.partitionBy(*ks, "halflife").orderBy(F.col("_blk").desc())
-    later_blocks = firsts.select(
+    return totals.withColumn("_first_a", first_a).select(
         *ks,
         "halflife",
         "_blk",
@@ -204,14 +240,6 @@ def forward_means(
         .over(after.rowsBetween(Window.unboundedPreceding, -1))
         .alias("_later_a"),
     )
-    return looked_up.join(later_blocks, ks + ["halflife", "_blk"], "left").select(
-        *ks,
-        *carry,
-        index,
-        "halflife",
-        F.col("_p").alias(price),
-        F.coalesce("_next_a", "_later_a").alias("ema"),
-    )
 
 
 def log_ratio(numerator: Column, denominator: Column) -> Column:
@@ -220,6 +248,15 @@ def log_ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(ratio > 0, F.log(ratio))
 
 
+def _indexed(df: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
+    """Number the rows and checkpoint the result: the scans below read it more than once."""
+    indexed = with_row_index(df, order=order, keys=keys)
+    spark = indexed.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        return indexed
+    return indexed.checkpoint(eager=True)
+
+
 def target_family(
     bars: DataFrame,
     halflives: Sequence[float] = DEFAULT_HALFLIVES,
@@ -232,7 +269,7 @@ def target_family(
     Long form: ``keys…, order, halflife, target``. Series never influence each
     other, and a target depends only on the row's own price and later prices.
     """
-    indexed = with_row_index(bars.select(*keys, order, price), order=order, keys=keys)
+    indexed = _indexed(bars.select(*keys, order, price), order, keys)
     means = forward_means(indexed, price, halflives, keys=keys, carry=(order,))
     return means.select(
         *keys, order, "halflife", log_ratio(F.col("ema"), F.col(price)).alias("target")
@@ -247,7 +284,7 @@ def forward_ema(
     keys: Sequence[str] = ("symbol", "interval"),
 ) -> DataFrame:
     """Forward exponentially weighted mean at one half-life: ``keys…, order, ema``."""
-    indexed = with_row_index(bars.select(*keys, order, price), order=order, keys=keys)
+    indexed = _indexed(bars.select(*keys, order, price), order, keys)
     means = forward_means(indexed, price, [halflife], keys=keys, carry=(order,))
     return means.select(*keys, order, "ema")
 
@@ -288,6 +325,25 @@ def next_value(
     return shifted.select(*keys, order, value, name)
 
 
+def one_step_returns(
+    bars: DataFrame,
+    price: str = "close",
+    order: str = "open_time",
+    keys: Sequence[str] = ("symbol", "interval"),
+) -> DataFrame:
+    """Forward and backward one-step log returns from one row numbering: ``keys…, order, fwd_return, bwd_return``."""
+    indexed = _indexed(bars.select(*keys, order, price), order, keys)
+    ks = list(keys)
+    fwd = forward_means(indexed, price, [0], keys=keys, carry=(order,)).select(
+        *ks, "i", log_ratio(F.col("ema"), F.col(price)).alias("fwd_return")
+    )
+    shifted = shift_by_index(indexed, price, "_prev", -1, keys=keys)
+    bwd = shifted.select(
+        *ks, order, "i", log_ratio(clean_price(F.col(price)), clean_price(F.col("_prev"))).alias("bwd_return")
+    )
+    return bwd.join(fwd, ks + ["i"], "inner").select(*ks, order, "fwd_return", "bwd_return")
+
+
 def backward_return(
     bars: DataFrame,
     price: str = "close",

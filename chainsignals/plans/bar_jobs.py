@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainsignals.operators import bars as B
 from chainsignals.operators import series as S
-from chainsignals.plans.workspace import prepare_session, work_dir
+from chainsignals.plans.workspace import materialize, prepare_session, work_dir
 from chainsignals.sources.bar_pages import explode_bar_pages
 from chainsignals.sources.schemas import BAR_COLUMNS, BARS, TARGETS
 from chainsignals.sources.sinks import read_dataset, write_dataset
@@ -38,6 +38,17 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
     return B.clean_bars(_pages(spark, root))
 
 
+def series_bars(spark: SparkSession, root: str, value: str = "close") -> DataFrame:
+    """``symbol, interval, open_time, value`` of every clean bar, materialized.
+
+    Series operators read their input more than once (to count rows per time
+    bucket and to number them), so the parsed and de-duplicated bars are
+    checkpointed once instead of being rebuilt from the pages each time. The
+    bar table is small next to the event tables: one row per series and bar.
+    """
+    return materialize(clean_bars(spark, root).select("symbol", "interval", "open_time", value))
+
+
 def eval_closes(spark: SparkSession, root: str) -> DataFrame:
     """All clean bars of the evaluation series (``EVAL_SYMBOL``, ``EVAL_INTERVAL``)."""
     return B.select_bars(clean_bars(spark, root), EVAL_SYMBOL, EVAL_INTERVAL, keep_keys=True)
@@ -84,39 +95,39 @@ def bar_series_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_row_index(spark: SparkSession, root: str) -> DataFrame:
     """Dense 0-based position of every clean bar in its series."""
-    bars = clean_bars(spark, root).select("symbol", "interval", "open_time")
+    bars = materialize(clean_bars(spark, root).select("symbol", "interval", "open_time"))
     return S.with_row_index(bars).select("symbol", "interval", "open_time", "i")
 
 
 def next_bar_close(spark: SparkSession, root: str) -> DataFrame:
     """Close of the next bar in the series for every clean bar."""
-    return S.next_value(clean_bars(spark, root))
+    return S.next_value(series_bars(spark, root))
 
 
 def forward_ema(spark: SparkSession, root: str, halflife: float = 24) -> DataFrame:
     """Forward exponentially weighted mean of later closes at one half-life."""
-    return S.forward_ema(clean_bars(spark, root), halflife)
+    return S.forward_ema(series_bars(spark, root), halflife)
 
 
 def forward_target(spark: SparkSession, root: str, halflife: float = 24) -> DataFrame:
     """Forward smoothed log-return target at one half-life."""
-    return S.forward_target(clean_bars(spark, root), halflife)
+    return S.forward_target(series_bars(spark, root), halflife)
 
 
 def forward_return(spark: SparkSession, root: str) -> DataFrame:
     """One-step forward log return to the next present close."""
-    return S.forward_return(clean_bars(spark, root))
+    return S.forward_return(series_bars(spark, root))
 
 
 def backward_return(spark: SparkSession, root: str) -> DataFrame:
     """One-step backward log return against the preceding bar."""
-    return S.backward_return(clean_bars(spark, root))
+    return S.backward_return(series_bars(spark, root))
 
 
 def target_family(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Targets at every half-life of the default grid, written as the target table."""
     path = out or work_dir(spark, "target_family")
-    targets = S.target_family(clean_bars(spark, root), S.DEFAULT_HALFLIVES)
+    targets = S.target_family(series_bars(spark, root), S.DEFAULT_HALFLIVES)
     write_dataset(targets, path, partition_by=B.SERIES_KEYS, sort_by=("open_time", "halflife"))
     return read_dataset(spark, path, TARGETS).select(*TARGETS.fieldNames())
 
@@ -125,4 +136,4 @@ def multi_symbol_target_family(
     spark: SparkSession, root: str, halflives=MULTI_SERIES_HALFLIVES
 ) -> DataFrame:
     """Targets for every series in the bar table at once over a caller-given grid."""
-    return S.target_family(clean_bars(spark, root), halflives)
+    return S.target_family(series_bars(spark, root), halflives)

@@ -40,9 +40,7 @@ def targets_of(bars: DataFrame, halflives=S.DEFAULT_HALFLIVES) -> DataFrame:
 
 def returns_of(bars: DataFrame) -> DataFrame:
     """``open_time, fwd_return, bwd_return`` on the full series."""
-    fwd = S.forward_return(bars).select("open_time", "fwd_return")
-    bwd = S.backward_return(bars).select("open_time", "bwd_return")
-    return fwd.join(bwd, "open_time", "inner")
+    return S.one_step_returns(bars).select("open_time", "fwd_return", "bwd_return")
 
 
 def trade_flow_imbalance(spark: SparkSession, root: str) -> DataFrame:
@@ -172,8 +170,10 @@ def signal_classification(spark: SparkSession, root: str, out: str | None = None
     """
     base = out or work_dir(spark, "signal_classification")
     bar_table = bar_jobs.price_bars(spark, root, out=f"{base}/bars")
-    bars = B.select_bars(bar_table, bar_jobs.EVAL_SYMBOL, bar_jobs.EVAL_INTERVAL, keep_keys=True).select(
-        "symbol", "interval", "open_time", "close"
+    bars = materialize(
+        B.select_bars(bar_table, bar_jobs.EVAL_SYMBOL, bar_jobs.EVAL_INTERVAL, keep_keys=True).select(
+            "symbol", "interval", "open_time", "close"
+        )
     )
     frames = signal_frames(
         closes(bars),
