@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsignals.functions.numeric import strict_double, strict_long
@@ -39,17 +39,20 @@ def type_bars(raw: DataFrame) -> DataFrame:
     return raw.withColumns(typed)
 
 
-def dedup_bars(typed: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    """One bar per ``(*keys, open_time)``: the one from the lowest page, then lowest position.
+def first_landed(typed: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Keep, per ``(*keys, open_time)``, the row with the lowest ``(page_no, position)``.
 
-    Implemented as a grouped ``min`` over a struct that leads with
-    ``(page_no, position)``, so the winner is deterministic and the shuffle
-    carries each bar once.
+    One shuffle on the bar key and one sort; keys hold a handful of copies at
+    most, so no group is large. Copies of the same page and position are
+    identical, so the result does not depend on which one is kept.
     """
-    winner = F.min(F.struct("page_no", "position", *BAR_VALUE_FIELDS)).alias("w")
-    return typed.groupBy(*keys, "open_time").agg(winner).select(
-        *keys, "open_time", *[F.col(f"w.{c}").alias(c) for c in BAR_VALUE_FIELDS]
-    )
+    w = Window.partitionBy(*keys, "open_time").orderBy("page_no", "position")
+    return typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def dedup_bars(typed: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """One bar per ``(*keys, open_time)``: the one from the lowest page, then lowest position."""
+    return first_landed(typed, keys).select(*keys, "open_time", *BAR_VALUE_FIELDS)
 
 
 def clean_bars(pages: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from chainsignals.operators import bars as B
 from chainsignals.operators import flows as FL
 from chainsignals.plans.workspace import materialize, prepare_session
 from chainsignals.sources.bar_pages import explode_bar_pages
-from chainsignals.sources.schemas import BAR_COLUMNS, BAR_TABLE, BAR_VALUE_FIELDS
+from chainsignals.sources.schemas import BAR_COLUMNS, BAR_TABLE
 from chainsignals.sources.sinks import read_dataset, replace_partitions, write_dataset
 
 # The bar table keeps the provenance of each bar, so a later page can be ranked against it.
@@ -30,14 +30,7 @@ BAR_TABLE_COLUMNS = BAR_TABLE.fieldNames()
 def _ranked_bars(pages: DataFrame) -> DataFrame:
     """Clean bars of ``pages`` with the page number and position they came from."""
     typed = B.type_bars(explode_bar_pages(pages))
-    winner = F.min(F.struct("page_no", "position", *BAR_VALUE_FIELDS)).alias("w")
-    return typed.groupBy(*B.SERIES_KEYS, "open_time").agg(winner).select(
-        *B.SERIES_KEYS,
-        "open_time",
-        *[F.col(f"w.{c}").alias(c) for c in BAR_VALUE_FIELDS],
-        F.col("w.page_no").alias("page_no"),
-        F.col("w.position").alias("position"),
-    )
+    return B.first_landed(typed).select(*BAR_TABLE_COLUMNS)
 
 
 def write_bar_table(pages: DataFrame, path: str) -> None:
@@ -59,14 +52,7 @@ def upsert_bar_pages(spark: SparkSession, path: str, pages: DataFrame) -> None:
     existing = read_dataset(spark, path, BAR_TABLE).select(*BAR_TABLE_COLUMNS)
     old = existing.join(touched, list(B.SERIES_KEYS), "left_semi")
     merged = old.unionByName(new.select(*BAR_TABLE_COLUMNS))
-    rank = F.struct("page_no", "position", *BAR_VALUE_FIELDS)
-    best = merged.groupBy(*B.SERIES_KEYS, "open_time").agg(F.min(rank).alias("w")).select(
-        *B.SERIES_KEYS,
-        "open_time",
-        *[F.col(f"w.{c}").alias(c) for c in BAR_VALUE_FIELDS],
-        F.col("w.page_no").alias("page_no"),
-        F.col("w.position").alias("position"),
-    )
+    best = B.first_landed(merged).select(*BAR_TABLE_COLUMNS)
     replace_partitions(materialize(best), path, B.SERIES_KEYS, sort_by=("open_time",))
 
 
