@@ -137,3 +137,143 @@ def multi_symbol_target_family(
 ) -> DataFrame:
     """Targets for every series in the bar table at once over a caller-given grid."""
     return S.target_family(series_bars(spark, root), halflives)
+
+
+# Landed pages exploded, typed and de-duplicated; shared by the bar statements below.
+_BARS_SQL = """
+pages AS (
+    SELECT symbol, "interval", page_no, json_transform(payload, '[["VARCHAR"]]') AS bars
+    FROM bar_pages
+),
+exploded AS (
+    SELECT symbol, "interval", page_no, CAST(pos - 1 AS INTEGER) AS "position",
+           bars[pos][1] AS open_time, bars[pos][2] AS open, bars[pos][3] AS high,
+           bars[pos][4] AS low, bars[pos][5] AS close, bars[pos][6] AS volume,
+           bars[pos][7] AS close_time, bars[pos][8] AS quote_volume, bars[pos][9] AS n_trades,
+           bars[pos][10] AS taker_buy_base, bars[pos][11] AS taker_buy_quote,
+           bars[pos][12] AS "ignore"
+    FROM (SELECT *, unnest(generate_series(1, len(bars))) AS pos FROM pages)
+),
+typed AS (
+    SELECT symbol, "interval", page_no, "position",
+           make_timestamp(CAST(open_time AS BIGINT) * 1000) AS open_time,
+           CAST(open AS DOUBLE) AS open, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
+           CAST(close AS DOUBLE) AS close, CAST(volume AS DOUBLE) AS volume,
+           make_timestamp(CAST(close_time AS BIGINT) * 1000) AS close_time,
+           CAST(quote_volume AS DOUBLE) AS quote_volume, CAST(n_trades AS BIGINT) AS n_trades,
+           CAST(taker_buy_base AS DOUBLE) AS taker_buy_base,
+           CAST(taker_buy_quote AS DOUBLE) AS taker_buy_quote, "ignore"
+    FROM exploded
+),
+clean AS (
+    SELECT symbol, "interval", open_time, open, high, low, close, volume, close_time, quote_volume,
+           n_trades, taker_buy_base, taker_buy_quote, "ignore"
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY symbol, "interval", open_time ORDER BY page_no, "position") AS rn
+        FROM typed)
+    WHERE rn = 1
+),
+priced AS (
+    SELECT *, CASE WHEN isfinite(close) THEN close END AS p FROM clean
+)
+"""
+
+BAR_PAGES_EXPLODED_SQL = "WITH " + _BARS_SQL + "SELECT * FROM exploded"
+
+TYPED_BARS_SQL = "WITH " + _BARS_SQL + "SELECT * FROM typed"
+
+PRICE_BARS_SQL = "WITH " + _BARS_SQL + "SELECT * FROM clean"
+
+BARS_FOR_SYMBOL_SQL = (
+    "WITH "
+    + _BARS_SQL
+    + """SELECT open_time, open, high, low, close, volume, close_time, quote_volume, n_trades,
+       taker_buy_base, taker_buy_quote, "ignore"
+FROM clean
+WHERE symbol = 'ETHUSDT' AND "interval" = '1h'
+  AND open_time >= TIMESTAMP '2022-01-01 00:00:00' AND open_time <= TIMESTAMP '2026-02-01 00:00:00'"""
+)
+
+BAR_DEDUP_SQL = (
+    "WITH "
+    + _BARS_SQL
+    + """SELECT symbol, "interval", open_time, count(*) AS copies,
+       first(page_no ORDER BY page_no, "position") AS kept_page_no,
+       first("position" ORDER BY page_no, "position") AS kept_position,
+       count(DISTINCT row(open, high, low, close, volume, close_time, quote_volume, n_trades,
+                          taker_buy_base, taker_buy_quote, "ignore")) > 1 AS differs
+FROM typed
+GROUP BY symbol, "interval", open_time
+HAVING count(*) >= 2"""
+)
+
+BAR_ROW_INDEX_SQL = (
+    "WITH "
+    + _BARS_SQL
+    + """SELECT symbol, "interval", open_time,
+       row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time) - 1 AS i
+FROM clean"""
+)
+
+NEXT_BAR_CLOSE_SQL = (
+    "WITH "
+    + _BARS_SQL
+    + """SELECT symbol, "interval", open_time, close,
+       lead(close) OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS next_close
+FROM clean"""
+)
+
+FORWARD_RETURN_SQL = (
+    "WITH "
+    + _BARS_SQL
+    + """, nxt AS (
+    SELECT symbol, "interval", open_time, p,
+           first_value(p IGNORE NULLS) OVER (
+               PARTITION BY symbol, "interval" ORDER BY open_time
+               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS np
+    FROM priced
+)
+SELECT symbol, "interval", open_time, CASE WHEN np / p > 0 THEN ln(np / p) END AS fwd_return
+FROM nxt"""
+)
+
+BACKWARD_RETURN_SQL = (
+    "WITH "
+    + _BARS_SQL
+    + """, prv AS (
+    SELECT symbol, "interval", open_time, p,
+           lag(p) OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS pp
+    FROM priced
+)
+SELECT symbol, "interval", open_time, CASE WHEN p / pp > 0 THEN ln(p / pp) END AS bwd_return
+FROM prv"""
+)
+
+BAR_SERIES_COVERAGE_SQL = (
+    "WITH "
+    + _BARS_SQL
+    + """, spans AS (
+    SELECT symbol, "interval", min(open_time) AS first_open, max(open_time) AS last_open,
+           count(*) AS n_bars
+    FROM clean GROUP BY symbol, "interval"
+),
+landed AS (
+    SELECT symbol, "interval", CAST(sum(len(bars)) AS BIGINT) AS landed,
+           count(*) FILTER (WHERE len(bars) = 0) AS empty_pages
+    FROM pages GROUP BY symbol, "interval"
+),
+steps AS (
+    SELECT *, CAST(regexp_extract("interval", '^([0-9]+)[smhdw]$', 1) AS BIGINT) * CASE
+              regexp_extract("interval", '^[0-9]+([smhdw])$', 1)
+              WHEN 's' THEN 1 WHEN 'm' THEN 60 WHEN 'h' THEN 3600 WHEN 'd' THEN 86400
+              WHEN 'w' THEN 604800 END * 1000000 AS step_us
+    FROM spans
+)
+SELECT coalesce(s.symbol, l.symbol) AS symbol, coalesce(s."interval", l."interval") AS "interval",
+       s.first_open, s.last_open, coalesce(s.n_bars, 0) AS n_bars,
+       (epoch_us(s.last_open) - epoch_us(s.first_open)) // s.step_us + 1 AS expected,
+       (epoch_us(s.last_open) - epoch_us(s.first_open)) // s.step_us + 1 - coalesce(s.n_bars, 0) AS missing,
+       coalesce(l.landed, 0) AS landed, coalesce(l.empty_pages, 0) AS empty_pages
+FROM steps s FULL JOIN landed l ON s.symbol = l.symbol AND s."interval" = l."interval\""""
+)

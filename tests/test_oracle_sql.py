@@ -8,10 +8,20 @@ from __future__ import annotations
 
 import pytest
 
-from chainsignals.plans import flow_jobs, mint_jobs
+from chainsignals.plans import bar_jobs, flow_jobs, mint_jobs
 from helpers import assert_same_rows, duckdb_result
 
 CASES = [
+    (bar_jobs.bar_pages_exploded, bar_jobs.BAR_PAGES_EXPLODED_SQL),
+    (bar_jobs.typed_bars, bar_jobs.TYPED_BARS_SQL),
+    (bar_jobs.price_bars, bar_jobs.PRICE_BARS_SQL),
+    (bar_jobs.bars_for_symbol, bar_jobs.BARS_FOR_SYMBOL_SQL),
+    (bar_jobs.bar_dedup, bar_jobs.BAR_DEDUP_SQL),
+    (bar_jobs.bar_row_index, bar_jobs.BAR_ROW_INDEX_SQL),
+    (bar_jobs.next_bar_close, bar_jobs.NEXT_BAR_CLOSE_SQL),
+    (bar_jobs.forward_return, bar_jobs.FORWARD_RETURN_SQL),
+    (bar_jobs.backward_return, bar_jobs.BACKWARD_RETURN_SQL),
+    (bar_jobs.bar_series_coverage, bar_jobs.BAR_SERIES_COVERAGE_SQL),
     (flow_jobs.chain_trades_window, flow_jobs.CHAIN_TRADES_WINDOW_SQL),
     (flow_jobs.project_weth_trades, flow_jobs.PROJECT_WETH_TRADES_SQL),
     (flow_jobs.hourly_swap_flow, flow_jobs.HOURLY_SWAP_FLOW_SQL),
