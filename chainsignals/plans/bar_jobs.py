@@ -277,3 +277,57 @@ SELECT coalesce(s.symbol, l.symbol) AS symbol, coalesce(s."interval", l."interva
        coalesce(l.landed, 0) AS landed, coalesce(l.empty_pages, 0) AS empty_pages
 FROM steps s FULL JOIN landed l ON s.symbol = l.symbol AND s."interval" = l."interval\""""
 )
+
+
+def _forward_mean_sql(halflives) -> str:
+    """Forward smoothed means by recursion from the last bar back, one row per bar and half-life.
+
+    ``m`` is the weighted mean of the present closes from a row on and ``w`` its
+    total weight; a bar's ``ema`` is the following row's ``m``.
+    """
+    grid = ", ".join(str(float(h)) for h in halflives)
+    return (
+        "WITH RECURSIVE "
+        + _BARS_SQL
+        + f""", numbered AS (
+    SELECT symbol, "interval", open_time, p,
+           row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time DESC) AS r
+    FROM priced
+),
+params AS (
+    SELECT h AS halflife, CASE WHEN h > 0 THEN pow(2.0, -1.0 / h) ELSE 0 END::DOUBLE AS d
+    FROM (SELECT unnest([{grid}]::DOUBLE[]) AS h)
+),
+scan AS (
+    SELECT n.symbol, n."interval", q.halflife, q.d, n.r, n.open_time, n.p,
+           NULL::DOUBLE AS ema,
+           (CASE WHEN n.p IS NULL THEN 0 ELSE 1 END)::DOUBLE AS w,
+           n.p AS m
+    FROM numbered n CROSS JOIN params q WHERE n.r = 1
+    UNION ALL
+    SELECT n.symbol, n."interval", s.halflife, s.d, n.r, n.open_time, n.p,
+           s.m AS ema,
+           CASE WHEN n.p IS NULL THEN s.d * s.w ELSE 1 + s.d * s.w END::DOUBLE AS w,
+           CASE WHEN n.p IS NULL THEN s.m
+                ELSE (n.p + s.d * s.w * coalesce(s.m, 0)) / (1 + s.d * s.w) END::DOUBLE AS m
+    FROM scan s JOIN numbered n
+      ON n.symbol = s.symbol AND n."interval" = s."interval" AND n.r = s.r + 1
+)
+"""
+    )
+
+
+TARGET_FAMILY_SQL = _forward_mean_sql(S.DEFAULT_HALFLIVES) + """SELECT symbol, "interval", open_time, halflife,
+       CASE WHEN ema / p > 0 THEN ln(ema / p) END AS target
+FROM scan"""
+
+MULTI_SYMBOL_TARGET_FAMILY_SQL = _forward_mean_sql(MULTI_SERIES_HALFLIVES) + """SELECT symbol, "interval", open_time, halflife,
+       CASE WHEN ema / p > 0 THEN ln(ema / p) END AS target
+FROM scan"""
+
+FORWARD_TARGET_SQL = _forward_mean_sql([24]) + """SELECT symbol, "interval", open_time,
+       CASE WHEN ema / p > 0 THEN ln(ema / p) END AS target
+FROM scan"""
+
+FORWARD_EMA_SQL = _forward_mean_sql([24]) + """SELECT symbol, "interval", open_time, ema
+FROM scan"""

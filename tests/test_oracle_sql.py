@@ -22,6 +22,10 @@ CASES = [
     (bar_jobs.forward_return, bar_jobs.FORWARD_RETURN_SQL),
     (bar_jobs.backward_return, bar_jobs.BACKWARD_RETURN_SQL),
     (bar_jobs.bar_series_coverage, bar_jobs.BAR_SERIES_COVERAGE_SQL),
+    (bar_jobs.forward_ema, bar_jobs.FORWARD_EMA_SQL),
+    (bar_jobs.forward_target, bar_jobs.FORWARD_TARGET_SQL),
+    (bar_jobs.target_family, bar_jobs.TARGET_FAMILY_SQL),
+    (bar_jobs.multi_symbol_target_family, bar_jobs.MULTI_SYMBOL_TARGET_FAMILY_SQL),
     (flow_jobs.chain_trades_window, flow_jobs.CHAIN_TRADES_WINDOW_SQL),
     (flow_jobs.project_weth_trades, flow_jobs.PROJECT_WETH_TRADES_SQL),
     (flow_jobs.hourly_swap_flow, flow_jobs.HOURLY_SWAP_FLOW_SQL),
