@@ -140,7 +140,7 @@ def multi_symbol_target_family(
 
 
 # Landed pages exploded, typed and de-duplicated; shared by the bar statements below.
-_BARS_SQL = """
+BARS_CTES = """
 pages AS (
     SELECT symbol, "interval", page_no, json_transform(payload, '[["VARCHAR"]]') AS bars
     FROM bar_pages
@@ -179,15 +179,15 @@ priced AS (
 )
 """
 
-BAR_PAGES_EXPLODED_SQL = "WITH " + _BARS_SQL + "SELECT * FROM exploded"
+BAR_PAGES_EXPLODED_SQL = "WITH " + BARS_CTES + "SELECT * FROM exploded"
 
-TYPED_BARS_SQL = "WITH " + _BARS_SQL + "SELECT * FROM typed"
+TYPED_BARS_SQL = "WITH " + BARS_CTES + "SELECT * FROM typed"
 
-PRICE_BARS_SQL = "WITH " + _BARS_SQL + "SELECT * FROM clean"
+PRICE_BARS_SQL = "WITH " + BARS_CTES + "SELECT * FROM clean"
 
 BARS_FOR_SYMBOL_SQL = (
     "WITH "
-    + _BARS_SQL
+    + BARS_CTES
     + """SELECT open_time, open, high, low, close, volume, close_time, quote_volume, n_trades,
        taker_buy_base, taker_buy_quote, "ignore"
 FROM clean
@@ -197,7 +197,7 @@ WHERE symbol = 'ETHUSDT' AND "interval" = '1h'
 
 BAR_DEDUP_SQL = (
     "WITH "
-    + _BARS_SQL
+    + BARS_CTES
     + """SELECT symbol, "interval", open_time, count(*) AS copies,
        first(page_no ORDER BY page_no, "position") AS kept_page_no,
        first("position" ORDER BY page_no, "position") AS kept_position,
@@ -210,7 +210,7 @@ HAVING count(*) >= 2"""
 
 BAR_ROW_INDEX_SQL = (
     "WITH "
-    + _BARS_SQL
+    + BARS_CTES
     + """SELECT symbol, "interval", open_time,
        row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time) - 1 AS i
 FROM clean"""
@@ -218,7 +218,7 @@ FROM clean"""
 
 NEXT_BAR_CLOSE_SQL = (
     "WITH "
-    + _BARS_SQL
+    + BARS_CTES
     + """SELECT symbol, "interval", open_time, close,
        lead(close) OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS next_close
 FROM clean"""
@@ -226,7 +226,7 @@ FROM clean"""
 
 FORWARD_RETURN_SQL = (
     "WITH "
-    + _BARS_SQL
+    + BARS_CTES
     + """, nxt AS (
     SELECT symbol, "interval", open_time, p,
            first_value(p IGNORE NULLS) OVER (
@@ -240,7 +240,7 @@ FROM nxt"""
 
 BACKWARD_RETURN_SQL = (
     "WITH "
-    + _BARS_SQL
+    + BARS_CTES
     + """, prv AS (
     SELECT symbol, "interval", open_time, p,
            lag(p) OVER (PARTITION BY symbol, "interval" ORDER BY open_time) AS pp
@@ -252,7 +252,7 @@ FROM prv"""
 
 BAR_SERIES_COVERAGE_SQL = (
     "WITH "
-    + _BARS_SQL
+    + BARS_CTES
     + """, spans AS (
     SELECT symbol, "interval", min(open_time) AS first_open, max(open_time) AS last_open,
            count(*) AS n_bars
@@ -279,17 +279,15 @@ FROM steps s FULL JOIN landed l ON s.symbol = l.symbol AND s."interval" = l."int
 )
 
 
-def _forward_mean_sql(halflives) -> str:
-    """Forward smoothed means by recursion from the last bar back, one row per bar and half-life.
+def forward_mean_ctes(halflives) -> str:
+    """Statement parts computing forward smoothed means by recursion from the last bar back.
 
-    ``m`` is the weighted mean of the present closes from a row on and ``w`` its
+    Follows the bar parts; ``scan`` holds one row per bar and half-life. ``m``
+    is the weighted mean of the present closes from a row on and ``w`` its
     total weight; a bar's ``ema`` is the following row's ``m``.
     """
     grid = ", ".join(str(float(h)) for h in halflives)
-    return (
-        "WITH RECURSIVE "
-        + _BARS_SQL
-        + f""", numbered AS (
+    return f""", numbered AS (
     SELECT symbol, "interval", open_time, p,
            row_number() OVER (PARTITION BY symbol, "interval" ORDER BY open_time DESC) AS r
     FROM priced
@@ -314,7 +312,10 @@ scan AS (
       ON n.symbol = s.symbol AND n."interval" = s."interval" AND n.r = s.r + 1
 )
 """
-    )
+
+
+def _forward_mean_sql(halflives) -> str:
+    return "WITH RECURSIVE " + BARS_CTES + forward_mean_ctes(halflives)
 
 
 TARGET_FAMILY_SQL = _forward_mean_sql(S.DEFAULT_HALFLIVES) + """SELECT symbol, "interval", open_time, halflife,

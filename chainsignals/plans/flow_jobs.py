@@ -120,7 +120,7 @@ def transfer_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Hourly per-source aggregates of the flow panel, shared by the panel statements below.
-_PANEL_SOURCES_SQL = """
+PANEL_CTES = """
 total_transfers AS (
     SELECT date_trunc('hour', block_time AT TIME ZONE 'UTC') AS timestamp,
            sum(amount) AS total_transfer_amount,
@@ -189,7 +189,7 @@ aligned AS (
 )
 """
 
-TRANSFER_TOTALS_SQL = "WITH " + _PANEL_SOURCES_SQL + "SELECT * FROM total_transfers"
+TRANSFER_TOTALS_SQL = "WITH " + PANEL_CTES + "SELECT * FROM total_transfers"
 
 
 def exchange_flows_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +198,7 @@ def exchange_flows_hourly(spark: SparkSession, root: str) -> DataFrame:
     return FL.exchange_flows(flows, WETH, CHAIN, PANEL_START, PANEL_END)
 
 
-EXCHANGE_FLOWS_HOURLY_SQL = "WITH " + _PANEL_SOURCES_SQL + "SELECT * FROM cex_agg"
+EXCHANGE_FLOWS_HOURLY_SQL = "WITH " + PANEL_CTES + "SELECT * FROM cex_agg"
 
 
 def dex_token_flow(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +207,7 @@ def dex_token_flow(spark: SparkSession, root: str) -> DataFrame:
     return FL.dex_token_flow(trades, WETH, CHAIN, PANEL_START, PANEL_END)
 
 
-DEX_TOKEN_FLOW_SQL = "WITH " + _PANEL_SOURCES_SQL + "SELECT * FROM dex_agg"
+DEX_TOKEN_FLOW_SQL = "WITH " + PANEL_CTES + "SELECT * FROM dex_agg"
 
 
 def _aligned(spark: SparkSession, root: str, tokens=(WETH,)) -> DataFrame:
@@ -220,7 +220,7 @@ def panel_timeline(spark: SparkSession, root: str) -> DataFrame:
     return _aligned(spark, root).select("timestamp")
 
 
-PANEL_TIMELINE_SQL = "WITH " + _PANEL_SOURCES_SQL + "SELECT timestamp FROM timeline"
+PANEL_TIMELINE_SQL = "WITH " + PANEL_CTES + "SELECT timestamp FROM timeline"
 
 
 def aligned_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +228,7 @@ def aligned_panel(spark: SparkSession, root: str) -> DataFrame:
     return _aligned(spark, root).select("timestamp", *[n for n, _ in FL.PANEL_MEASURES])
 
 
-ALIGNED_PANEL_SQL = "WITH " + _PANEL_SOURCES_SQL + "SELECT * FROM aligned"
+ALIGNED_PANEL_SQL = "WITH " + PANEL_CTES + "SELECT * FROM aligned"
 
 
 def inflow_count_ratio(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +243,7 @@ def inflow_count_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 INFLOW_COUNT_RATIO_SQL = (
     "WITH "
-    + _PANEL_SOURCES_SQL
+    + PANEL_CTES
     + """SELECT timestamp,
        CASE WHEN cex_in_count + cex_out_count > 0
             THEN cex_in_count // (cex_in_count + cex_out_count) END AS air_count_proxy,
@@ -259,7 +259,7 @@ def dex_net_flow(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEX_NET_FLOW_SQL = (
-    "WITH " + _PANEL_SOURCES_SQL + "SELECT timestamp, dex_buy_amount - dex_sell_amount AS dex_net_amount FROM aligned"
+    "WITH " + PANEL_CTES + "SELECT timestamp, dex_buy_amount - dex_sell_amount AS dex_net_amount FROM aligned"
 )
 
 
@@ -274,7 +274,7 @@ def p2p_transfer_share(spark: SparkSession, root: str) -> DataFrame:
 
 P2P_TRANSFER_SHARE_SQL = (
     "WITH "
-    + _PANEL_SOURCES_SQL
+    + PANEL_CTES
     + """SELECT timestamp,
        total_transfer_usd - (cex_in_usd + cex_out_usd) AS p2p_transfer_usd_proxy,
        CASE WHEN total_transfer_usd > 0
@@ -299,7 +299,7 @@ def hourly_flow_panel(spark: SparkSession, root: str, out: str | None = None) ->
 
 HOURLY_FLOW_PANEL_SQL = (
     "WITH "
-    + _PANEL_SOURCES_SQL
+    + PANEL_CTES
     + """SELECT timestamp, total_transfer_amount, total_transfer_usd, transfer_count,
        cex_in_amount, cex_out_amount, cex_in_usd, cex_out_usd, cex_in_count, cex_out_count,
        CASE WHEN cex_in_count + cex_out_count > 0

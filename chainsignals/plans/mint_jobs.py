@@ -26,7 +26,7 @@ def pool_token_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Pools with both legs' Ethereum metadata; shared by the pool and mint statements below.
-_POOLS_SQL = """
+MINT_CTES = """
 stable_tokens AS (
     SELECT * FROM (VALUES
         ('0xa0b8c78c67e59daaa3a444d907e623cff972afdd', 'USDC'),
@@ -84,7 +84,7 @@ oriented AS (
 
 POOL_TOKEN_METADATA_SQL = (
     "WITH "
-    + _POOLS_SQL
+    + MINT_CTES
     + """SELECT pool, token0, token1, fee, token0_symbol, token0_decimals, token1_symbol,
        token1_decimals FROM pools"""
 )
@@ -116,7 +116,7 @@ def target_pools(spark: SparkSession, root: str) -> DataFrame:
     return L.target_pools(pools, erc20, chain=CHAIN)
 
 
-TARGET_POOLS_SQL = "WITH " + _POOLS_SQL + "SELECT * FROM target_pools"
+TARGET_POOLS_SQL = "WITH " + MINT_CTES + "SELECT * FROM target_pools"
 
 
 def single_sided_mints(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +130,7 @@ def single_sided_mints(spark: SparkSession, root: str) -> DataFrame:
 
 SINGLE_SIDED_MINTS_SQL = (
     "WITH "
-    + _POOLS_SQL
+    + MINT_CTES
     + """SELECT evt_block_time AT TIME ZONE 'UTC' AS evt_block_time, evt_tx_hash, evt_index,
        contract_address, tickLower, tickUpper, amount0, amount1 FROM single_sided"""
 )
@@ -146,7 +146,7 @@ def mints_on_target_pools(spark: SparkSession, root: str) -> DataFrame:
     return _matched(spark, root)
 
 
-MINTS_ON_TARGET_POOLS_SQL = "WITH " + _POOLS_SQL + "SELECT * FROM matched"
+MINTS_ON_TARGET_POOLS_SQL = "WITH " + MINT_CTES + "SELECT * FROM matched"
 
 
 def oriented_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +157,7 @@ def oriented_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 ORIENTED_TICKS_SQL = (
-    "WITH " + _POOLS_SQL + "SELECT block_time, pool, zero_to_one, tickLower, tickUpper FROM oriented"
+    "WITH " + MINT_CTES + "SELECT block_time, pool, zero_to_one, tickLower, tickUpper FROM oriented"
 )
 
 
@@ -168,7 +168,7 @@ def mint_decimals_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 MINT_DECIMALS_DIFF_SQL = (
-    "WITH " + _POOLS_SQL + "SELECT block_time, pool, zero_to_one, decimals_diff FROM oriented"
+    "WITH " + MINT_CTES + "SELECT block_time, pool, zero_to_one, decimals_diff FROM oriented"
 )
 
 
@@ -183,7 +183,7 @@ def scaled_mint_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 SCALED_MINT_AMOUNTS_SQL = (
-    "WITH " + _POOLS_SQL + "SELECT block_time, pool, zero_to_one, token_amount, stable_amount FROM oriented"
+    "WITH " + MINT_CTES + "SELECT block_time, pool, zero_to_one, token_amount, stable_amount FROM oriented"
 )
 
 
@@ -200,7 +200,7 @@ def out_of_range_mints(spark: SparkSession, root: str, out: str | None = None) -
     return read_dataset(spark, path).select(*L.OUT_OF_RANGE_COLUMNS)
 
 
-OUT_OF_RANGE_MINTS_SQL = "WITH " + _POOLS_SQL + "SELECT * FROM oriented"
+OUT_OF_RANGE_MINTS_SQL = "WITH " + MINT_CTES + "SELECT * FROM oriented"
 
 
 def tick_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +210,7 @@ def tick_prices(spark: SparkSession, root: str) -> DataFrame:
 
 TICK_PRICES_SQL = (
     "WITH "
-    + _POOLS_SQL
+    + MINT_CTES
     + """SELECT block_time, pool,
        pow(1.0001, tickLower) * pow(10, decimals_diff) AS price_lower,
        pow(1.0001, tickUpper) * pow(10, decimals_diff) AS price_upper,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from chainsignals.plans import bar_jobs, flow_jobs, mint_jobs
+from chainsignals.plans import bar_jobs, evaluation_jobs, flow_jobs, mint_jobs
 from helpers import assert_same_rows, duckdb_result
 
 CASES = [
@@ -49,6 +49,20 @@ CASES = [
     (mint_jobs.scaled_mint_amounts, mint_jobs.SCALED_MINT_AMOUNTS_SQL),
     (mint_jobs.tick_prices, mint_jobs.TICK_PRICES_SQL),
     (mint_jobs.out_of_range_mints, mint_jobs.OUT_OF_RANGE_MINTS_SQL),
+    (evaluation_jobs.trade_flow_imbalance, evaluation_jobs.TRADE_FLOW_IMBALANCE_SQL),
+    (evaluation_jobs.mint_volume_imbalance, evaluation_jobs.MINT_VOLUME_IMBALANCE_SQL),
+    (evaluation_jobs.mint_price_consensus, evaluation_jobs.MINT_PRICE_CONSENSUS_SQL),
+    (evaluation_jobs.cex_flow_imbalance, evaluation_jobs.CEX_FLOW_IMBALANCE_SQL),
+    (evaluation_jobs.signals_on_bars, evaluation_jobs.SIGNALS_ON_BARS_SQL),
+    (evaluation_jobs.signal_target_panel, evaluation_jobs.SIGNAL_TARGET_PANEL_SQL),
+    (evaluation_jobs.correlation_curve, evaluation_jobs.CORRELATION_CURVE_SQL),
+    (evaluation_jobs.return_correlations, evaluation_jobs.RETURN_CORRELATIONS_SQL),
+    (evaluation_jobs.curve_shape, evaluation_jobs.CURVE_SHAPE_SQL),
+    (evaluation_jobs.classify_signals, evaluation_jobs.CLASSIFY_SIGNALS_SQL),
+    (evaluation_jobs.trade_flow_signal_report, evaluation_jobs.TRADE_FLOW_SIGNAL_REPORT_SQL),
+    (evaluation_jobs.mint_signal_report, evaluation_jobs.MINT_SIGNAL_REPORT_SQL),
+    (evaluation_jobs.cex_flow_signal_report, evaluation_jobs.CEX_FLOW_SIGNAL_REPORT_SQL),
+    (evaluation_jobs.signal_classification, evaluation_jobs.SIGNAL_CLASSIFICATION_SQL),
 ]
 
 
