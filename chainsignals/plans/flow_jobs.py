@@ -331,3 +331,91 @@ def flow_panel_between(
 def panel_signal_source(spark: SparkSession, root: str) -> DataFrame:
     """``timestamp, cex_in_usd, cex_out_usd`` of the WETH panel: what the exchange-flow signal needs."""
     return flow_panel(spark, root).select("timestamp", "cex_in_usd", "cex_out_usd")
+
+
+FLOW_PANEL_ALL_TOKENS_SQL = """
+WITH toks AS (
+    SELECT * FROM (VALUES ('0xc02a0c5c300033c324e1db4e9db414770aa70a45'),
+                          ('0xa0b8c78c67e59daaa3a444d907e623cff972afdd'),
+                          ('0xdac14f8ea146dfb3ddcfde77f7fdea10c62c605c'),
+                          ('0x6b174738a916148dcb848a620f94ccaa3e6f5914'),
+                          ('0x2260011c4409a4f01901ee3f89a606b129379fed')) AS t(token)
+),
+win AS (
+    SELECT 'ethereum' AS chain, TIMESTAMPTZ '2024-01-01 00:00:00+00' AS lo,
+           TIMESTAMPTZ '2026-01-01 00:00:00+00' AS hi
+),
+tt AS (
+    SELECT lower(contract_address) AS token, date_trunc('hour', block_time AT TIME ZONE 'UTC') AS timestamp,
+           sum(amount) AS total_transfer_amount, sum(amount_usd) AS total_transfer_usd,
+           count(*) AS transfer_count
+    FROM token_transfers, win
+    WHERE blockchain = chain AND block_time >= lo AND block_time < hi
+      AND lower(contract_address) IN (SELECT token FROM toks)
+    GROUP BY 1, 2
+),
+cx AS (
+    SELECT lower(token_address) AS token, date_trunc('hour', block_time AT TIME ZONE 'UTC') AS timestamp,
+           sum(CASE WHEN flow_type = 'Inflow' THEN amount ELSE 0 END) AS cex_in_amount,
+           sum(CASE WHEN flow_type = 'Outflow' THEN amount ELSE 0 END) AS cex_out_amount,
+           sum(CASE WHEN flow_type = 'Inflow' THEN amount_usd ELSE 0 END) AS cex_in_usd,
+           sum(CASE WHEN flow_type = 'Outflow' THEN amount_usd ELSE 0 END) AS cex_out_usd,
+           count(CASE WHEN flow_type = 'Inflow' THEN 1 END) AS cex_in_count,
+           count(CASE WHEN flow_type = 'Outflow' THEN 1 END) AS cex_out_count
+    FROM cex_flows, win
+    WHERE blockchain = chain AND block_time >= lo AND block_time < hi
+      AND lower(token_address) IN (SELECT token FROM toks)
+    GROUP BY 1, 2
+),
+legs AS (
+    SELECT lower(token_bought_address) AS token, d.*
+    FROM dex_trades d, win
+    WHERE blockchain = chain AND block_time >= lo AND block_time < hi
+      AND lower(token_bought_address) IN (SELECT token FROM toks)
+    UNION ALL
+    SELECT lower(token_sold_address) AS token, d.*
+    FROM dex_trades d, win
+    WHERE blockchain = chain AND block_time >= lo AND block_time < hi
+      AND lower(token_sold_address) IN (SELECT token FROM toks)
+      AND lower(token_sold_address) <> lower(token_bought_address)
+),
+dx AS (
+    SELECT token, date_trunc('hour', block_time AT TIME ZONE 'UTC') AS timestamp,
+           sum(CASE WHEN lower(token_bought_address) = token THEN token_bought_amount ELSE 0 END)
+             AS dex_buy_amount,
+           sum(CASE WHEN lower(token_sold_address) = token THEN token_sold_amount ELSE 0 END)
+             AS dex_sell_amount,
+           count(*) AS dex_trade_count
+    FROM legs GROUP BY 1, 2
+),
+timeline AS (
+    SELECT token, timestamp FROM tt UNION SELECT token, timestamp FROM cx
+    UNION SELECT token, timestamp FROM dx
+),
+aligned AS (
+    SELECT tl.token, tl.timestamp,
+           coalesce(tt.total_transfer_amount, 0) AS total_transfer_amount,
+           coalesce(tt.total_transfer_usd, 0) AS total_transfer_usd,
+           coalesce(tt.transfer_count, 0) AS transfer_count,
+           coalesce(cx.cex_in_amount, 0) AS cex_in_amount, coalesce(cx.cex_out_amount, 0) AS cex_out_amount,
+           coalesce(cx.cex_in_usd, 0) AS cex_in_usd, coalesce(cx.cex_out_usd, 0) AS cex_out_usd,
+           coalesce(cx.cex_in_count, 0) AS cex_in_count, coalesce(cx.cex_out_count, 0) AS cex_out_count,
+           coalesce(dx.dex_buy_amount, 0) AS dex_buy_amount, coalesce(dx.dex_sell_amount, 0) AS dex_sell_amount,
+           coalesce(dx.dex_trade_count, 0) AS dex_trade_count
+    FROM timeline tl
+    LEFT JOIN tt ON tl.token = tt.token AND tl.timestamp = tt.timestamp
+    LEFT JOIN cx ON tl.token = cx.token AND tl.timestamp = cx.timestamp
+    LEFT JOIN dx ON tl.token = dx.token AND tl.timestamp = dx.timestamp
+)
+SELECT token, timestamp, total_transfer_amount, total_transfer_usd, transfer_count,
+       cex_in_amount, cex_out_amount, cex_in_usd, cex_out_usd, cex_in_count, cex_out_count,
+       CASE WHEN cex_in_count + cex_out_count > 0
+            THEN cex_in_count // (cex_in_count + cex_out_count) END AS air_count_proxy,
+       dex_buy_amount, dex_sell_amount, dex_trade_count,
+       dex_buy_amount - dex_sell_amount AS dex_net_amount,
+       total_transfer_usd - (cex_in_usd + cex_out_usd) AS p2p_transfer_usd_proxy,
+       CASE WHEN total_transfer_usd > 0
+            THEN (total_transfer_usd - (cex_in_usd + cex_out_usd)) / total_transfer_usd END
+         AS p2p_dominance_proxy
+FROM aligned
+"""

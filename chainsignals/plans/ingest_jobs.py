@@ -90,3 +90,38 @@ def ingest_pool_events(spark: SparkSession, root: str, out: str | None = None) -
     return ingest_events(
         spark, root, "pool_mints", f"{base}/pool_mints", time_col="evt_block_time", partition_by=("block_date",)
     )
+
+
+INGEST_DEX_TRADES_SQL = """
+SELECT blockchain, project, version, block_time AT TIME ZONE 'UTC' AS block_time,
+       CAST(block_time AT TIME ZONE 'UTC' AS DATE) AS block_date, block_number, lower(tx_hash) AS tx_hash,
+       evt_index, lower(project_contract_address) AS project_contract_address, token_bought_symbol,
+       token_sold_symbol, lower(token_bought_address) AS token_bought_address,
+       lower(token_sold_address) AS token_sold_address, token_bought_amount, token_sold_amount,
+       amount_usd, lower(taker) AS taker
+FROM dex_trades
+"""
+
+INGEST_TOKEN_TRANSFERS_SQL = """
+SELECT blockchain, block_time AT TIME ZONE 'UTC' AS block_time,
+       CAST(block_time AT TIME ZONE 'UTC' AS DATE) AS block_date, block_number, lower(tx_hash) AS tx_hash,
+       evt_index, lower(contract_address) AS contract_address, lower(from_address) AS from_address,
+       lower(to_address) AS to_address, amount_raw, amount, amount_usd
+FROM token_transfers
+"""
+
+INGEST_CEX_FLOWS_SQL = """
+SELECT blockchain, block_time AT TIME ZONE 'UTC' AS block_time,
+       CAST(block_time AT TIME ZONE 'UTC' AS DATE) AS block_date, block_number, lower(tx_hash) AS tx_hash,
+       evt_index, cex_name, lower(token_address) AS token_address, token_symbol, flow_type, amount,
+       amount_usd, lower(from_address) AS from_address, lower(to_address) AS to_address
+FROM cex_flows
+"""
+
+INGEST_POOL_EVENTS_SQL = """
+SELECT evt_block_time AT TIME ZONE 'UTC' AS evt_block_time,
+       CAST(evt_block_time AT TIME ZONE 'UTC' AS DATE) AS block_date, evt_block_number,
+       lower(evt_tx_hash) AS evt_tx_hash, evt_index, lower(contract_address) AS contract_address,
+       lower(owner) AS owner, lower(sender) AS sender, tickLower, tickUpper, amount, amount0, amount1
+FROM pool_mints
+"""

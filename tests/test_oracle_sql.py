@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from chainsignals.plans import bar_jobs, evaluation_jobs, flow_jobs, mint_jobs
+from chainsignals.plans import bar_jobs, evaluation_jobs, flow_jobs, ingest_jobs, mint_jobs
 from helpers import assert_same_rows, duckdb_result
 
 CASES = [
@@ -63,6 +63,14 @@ CASES = [
     (evaluation_jobs.mint_signal_report, evaluation_jobs.MINT_SIGNAL_REPORT_SQL),
     (evaluation_jobs.cex_flow_signal_report, evaluation_jobs.CEX_FLOW_SIGNAL_REPORT_SQL),
     (evaluation_jobs.signal_classification, evaluation_jobs.SIGNAL_CLASSIFICATION_SQL),
+    (flow_jobs.flow_panel_all_tokens, flow_jobs.FLOW_PANEL_ALL_TOKENS_SQL),
+    (ingest_jobs.ingest_pool_events, ingest_jobs.INGEST_POOL_EVENTS_SQL),
+]
+
+INGEST_CASES = [
+    (ingest_jobs.ingest_dex_trades, ingest_jobs.INGEST_DEX_TRADES_SQL),
+    (ingest_jobs.ingest_token_transfers, ingest_jobs.INGEST_TOKEN_TRANSFERS_SQL),
+    (ingest_jobs.ingest_cex_flows, ingest_jobs.INGEST_CEX_FLOWS_SQL),
 ]
 
 
@@ -75,3 +83,13 @@ def test_job_matches_sql(spark, data_dir, root_name, job, sql):
     assert list(got.columns) == list(want.columns)
     assert len(want) > 0
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("job,sql", INGEST_CASES, ids=[c[0].__name__ for c in INGEST_CASES])
+def test_ingest_matches_sql(spark, data_dir, job, sql):
+    """Ingest writes one partition per chain and day, so it is checked on the smallest tables."""
+    root = f"{data_dir}/sf0.001"
+    got = job(spark, root).toPandas()
+    want = duckdb_result(root, sql)
+    assert list(got.columns) == list(want.columns)
+    assert_same_rows(got, want)
