@@ -26,14 +26,19 @@ STRONG = 0.3
 DECAY_TOLERANCE = 1e-9
 
 
-def correlation_curve(signals: DataFrame, targets: DataFrame) -> DataFrame:
-    """``signal, halflife, corr, n`` from ``signals(signal, ts, value)`` and ``targets(ts, halflife, target)``.
+def correlation_curve(
+    signals: DataFrame, targets: DataFrame, keys: Sequence[str] = ("signal",)
+) -> DataFrame:
+    """``keys…, halflife, corr, n`` from ``signals(keys…, ts, value)`` and ``targets(open_time, halflife, target)``.
 
-    ``n`` counts hours where both value and target are non-NULL.
+    ``n`` counts hours where both value and target are non-NULL. ``keys`` name
+    the signal: one column for named signals, or e.g. chain and project when
+    the same signal is measured per venue.
     """
+    ks = list(keys)
     t = targets.select(F.col("open_time").alias("ts"), "halflife", "target")
-    joined = signals.select("signal", "ts", "value").join(t, "ts", "inner")
-    return joined.groupBy("signal", "halflife").agg(
+    joined = signals.select(*ks, "ts", "value").join(t, "ts", "inner")
+    return joined.groupBy(*ks, "halflife").agg(
         pearson("value", "target").alias("corr"),
         F.regr_count("target", "value").alias("n"),
     )
@@ -54,6 +59,37 @@ def return_correlations(signals: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def lag_profile(signals: DataFrame, returns: DataFrame, max_lag: int = 24) -> DataFrame:
+    """``signal, lag, corr, n``: correlation of each signal with the backward return ``lag - 1`` bars earlier.
+
+    ``signals`` holds ``signal, ts, value``; ``returns`` holds ``open_time, i,
+    bwd_return`` with ``i`` the dense bar position. Lag 1 pairs a signal with
+    the return of its own bar (``ln(P[i] / P[i-1])``), lag ``k`` with
+    ``ln(P[i-k+1] / P[i-k])``. A descriptive signal's correlation fades over
+    the first lags; how fast tells how long it trails the price.
+
+    Each signal row is copied once per lag and meets the return at its
+    shifted position in one equi-join on the bar position, so no series is
+    ever windowed in one task; the copies grow with signal rows times
+    ``max_lag``, not with any group.
+    """
+    if max_lag < 1:
+        raise ValueError("max_lag must be at least 1")
+    pos = returns.select(F.col("open_time").alias("ts"), F.col("i").alias("_i"))
+    lagged = (
+        signals.select("signal", "ts", "value")
+        .join(pos, "ts", "inner")
+        .withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(max_lag))))
+        .withColumn("_j", F.col("_i") - F.col("lag") + F.lit(1))
+    )
+    back = returns.select(F.col("i").alias("_j"), "bwd_return")
+    joined = lagged.join(back, "_j", "inner")
+    return joined.groupBy("signal", "lag").agg(
+        pearson("value", "bwd_return").alias("corr"),
+        F.regr_count("bwd_return", "value").alias("n"),
+    )
+
+
 def curve_shape(
     curve: DataFrame, tol: float = DECAY_TOLERANCE, names: Sequence[str] | None = None
 ) -> DataFrame:

@@ -412,3 +412,34 @@ def hourly_flow_panel(
     return flow_panel(
         transfers, flows, trades, [token], chain, start, end, integer_division
     ).drop("token")
+
+
+DAY_PANEL_COLUMNS = (
+    "token",
+    "day",
+    "active_hours",
+    *(name for name, _ in TRANSFER_MEASURES + EXCHANGE_MEASURES),
+    "air_count_proxy",
+    *(name for name, _ in DEX_MEASURES),
+    "dex_net_amount",
+    "p2p_transfer_usd_proxy",
+    "p2p_dominance_proxy",
+)
+
+
+def daily_rollup(aligned: DataFrame) -> DataFrame:
+    """Roll aligned hourly measures (``token, timestamp, measures…``) up to UTC days.
+
+    Sums and counts add across the day's hours; ``active_hours`` counts the
+    hours that carried any activity. The ratios are recomputed from the daily
+    sums, never averaged from hourly ratios, and the inflow share is the
+    fraction (a truncated share would be 0 on any day with an outflow). The
+    input holds at most one row per token and hour, and the ``groupBy`` runs
+    with map-side partial aggregation, so a busy token never lands whole in
+    one task.
+    """
+    sums = [F.sum(name).alias(name) for name, _ in PANEL_MEASURES]
+    daily = aligned.groupBy("token", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("active_hours"), *sums
+    )
+    return with_panel_ratios(daily, integer_division=False).select(*DAY_PANEL_COLUMNS)

@@ -349,13 +349,16 @@ def backward_return(
     price: str = "close",
     order: str = "open_time",
     keys: Sequence[str] = ("symbol", "interval"),
+    keep_index: bool = False,
 ) -> DataFrame:
     """``ln(P[t] / P[t-1])`` against the immediately preceding row: ``keys…, order, bwd_return``.
 
     NULL on the first row, when either price is missing (NaN and infinities
-    included), or when the ratio is not positive.
+    included), or when the ratio is not positive. With ``keep_index`` the
+    dense 0-based position ``i`` is kept after ``order``.
     """
     indexed = with_row_index(bars.select(*keys, order, price), order=order, keys=keys)
     shifted = shift_by_index(indexed, price, "_prev", -1, keys=keys)
     ret = log_ratio(clean_price(F.col(price)), clean_price(F.col("_prev")))
-    return shifted.select(*keys, order, ret.alias("bwd_return"))
+    position = ["i"] if keep_index else []
+    return shifted.select(*keys, order, *position, ret.alias("bwd_return"))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainsignals.functions.numeric import imbalance
 from chainsignals.operators import bars as B
 from chainsignals.operators import evaluation as E
 from chainsignals.operators import series as S
@@ -196,6 +197,41 @@ def signal_classification(spark: SparkSession, root: str, out: str | None = None
     return read_dataset(spark, f"{base}/labels")
 
 
+
+def venue_trade_flow_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The trade-flow imbalance of every chain and project, each against the forward-target grid.
+
+    One swap-flow aggregation covers all venues; each venue's hourly
+    imbalance is matched to the evaluation bars and correlated with the
+    targets in one ``groupBy(blockchain, project, halflife)``. Hot venues are
+    already reduced to one row per hour before the join.
+    """
+    bars = eval_bars(spark, root)
+    venues = flow_jobs.swap_flow_all_venues(spark, root)
+    sig = venues.select(
+        "blockchain",
+        "project",
+        F.col("ts_hour").alias("ts"),
+        imbalance("weth_bought_usd", "weth_sold_usd").alias("value"),
+    )
+    priced = sig.join(closes(bars).select(F.col("open_time").alias("ts")), "ts", "inner")
+    curve = E.correlation_curve(priced, targets_of(bars), keys=("blockchain", "project"))
+    return curve.select("blockchain", "project", "halflife", "corr", "n")
+
+
+def signal_lag_profile(spark: SparkSession, root: str, max_lag: int = 24) -> DataFrame:
+    """Correlation of every signal with the backward one-bar return at lags 1 to ``max_lag`` bars.
+
+    Lag 1 is the return of the signal's own bar; a signal that trails the
+    price keeps a strong correlation over several lags, one that leads it
+    does not. Returns are computed on the full bar series before matching.
+    """
+    bars = eval_bars(spark, root)
+    sig = _signals(spark, root, bars, SG.SIGNAL_NAMES)
+    returns = S.backward_return(bars, keep_index=True).select("open_time", "i", "bwd_return")
+    return E.lag_profile(sig, returns, max_lag).select("signal", "lag", "corr", "n")
+
+
 # The four signals on the hourly ETHUSDT bars, with targets and returns on the full series;
 # built on the bar, pool and panel statement parts.
 _EVALUATION_CTES = (
@@ -350,3 +386,43 @@ CURVE_SHAPE_SQL = _EVAL + "SELECT signal, peak_halflife, peak_corr, decays FROM
 CLASSIFY_SIGNALS_SQL = _EVAL + "SELECT signal, label FROM labelled"
 SIGNAL_CLASSIFICATION_SQL = _EVAL + """SELECT signal, peak_halflife, peak_corr, decays, corr_forward,
        corr_backward, label FROM labelled"""
+VENUE_TRADE_FLOW_CURVE_SQL = _EVAL + """, venue_swap AS (
+    SELECT blockchain, project, date_trunc('hour', block_time AT TIME ZONE 'UTC') AS ts,
+           sum(CASE WHEN token_bought_symbol = 'WETH' THEN amount_usd ELSE 0 END) AS b,
+           sum(CASE WHEN token_sold_symbol = 'WETH' THEN amount_usd ELSE 0 END) AS s
+    FROM dex_trades
+    WHERE block_time >= TIMESTAMPTZ '2022-01-01 00:00:00+00'
+      AND block_time <  TIMESTAMPTZ '2026-01-01 00:00:00+00'
+      AND (token_bought_symbol = 'WETH' OR token_sold_symbol = 'WETH')
+    GROUP BY 1, 2, 3
+),
+venue_sig AS (
+    SELECT blockchain, project, ts, CASE WHEN b + s <> 0 THEN (b - s) / (b + s) END AS value
+    FROM venue_swap
+)
+SELECT v.blockchain, v.project, t.halflife,
+       CASE WHEN regr_count(t.target, v.value) >= 2
+             AND regr_sxx(t.target, v.value) * regr_syy(t.target, v.value) > 0
+            THEN regr_sxy(t.target, v.value)
+                 / sqrt(regr_sxx(t.target, v.value) * regr_syy(t.target, v.value)) END AS corr,
+       regr_count(t.target, v.value) AS n
+FROM venue_sig v JOIN eval_bars e ON v.ts = e.open_time JOIN eval_targets t ON v.ts = t.open_time
+GROUP BY 1, 2, 3"""
+SIGNAL_LAG_PROFILE_SQL = _EVAL + """, positions AS (
+    SELECT open_time, row_number() OVER (ORDER BY open_time) - 1 AS i, bwd_return FROM eval_returns
+),
+lagged AS (
+    SELECT s.signal, l.lag, s.value, r.bwd_return
+    FROM signals s
+    JOIN positions a ON a.open_time = s.ts
+    CROSS JOIN (SELECT range AS lag FROM range(1, 25)) l
+    JOIN positions r ON r.i = a.i - (l.lag - 1)
+)
+SELECT signal, lag,
+       CASE WHEN regr_count(bwd_return, value) >= 2
+             AND regr_sxx(bwd_return, value) * regr_syy(bwd_return, value) > 0
+            THEN regr_sxy(bwd_return, value)
+                 / sqrt(regr_sxx(bwd_return, value) * regr_syy(bwd_return, value)) END AS corr,
+       regr_count(bwd_return, value) AS n
+FROM lagged
+GROUP BY 1, 2"""

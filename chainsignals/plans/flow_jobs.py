@@ -419,3 +419,37 @@ SELECT token, timestamp, total_transfer_amount, total_transfer_usd, transfer_cou
          AS p2p_dominance_proxy
 FROM aligned
 """
+
+
+def panel_day_rollup(spark: SparkSession, root: str, tokens=MAJOR_TOKENS) -> DataFrame:
+    """The cross-venue panel of every major token rolled up to UTC days, ratios from daily sums.
+
+    Longer-horizon signals read days instead of hours; the rollup starts from
+    the aligned hourly measures, so the three sources are scanned once.
+    """
+    return FL.daily_rollup(_aligned(spark, root, tokens))
+
+
+PANEL_DAY_ROLLUP_SQL = (
+    """
+SELECT token, CAST(timestamp AS DATE) AS day, count(*) AS active_hours,
+       sum(total_transfer_amount) AS total_transfer_amount, sum(total_transfer_usd) AS total_transfer_usd,
+       sum(transfer_count) AS transfer_count,
+       sum(cex_in_amount) AS cex_in_amount, sum(cex_out_amount) AS cex_out_amount,
+       sum(cex_in_usd) AS cex_in_usd, sum(cex_out_usd) AS cex_out_usd,
+       sum(cex_in_count) AS cex_in_count, sum(cex_out_count) AS cex_out_count,
+       CASE WHEN sum(cex_in_count) + sum(cex_out_count) > 0
+            THEN sum(cex_in_count) / (sum(cex_in_count) + sum(cex_out_count)) END AS air_count_proxy,
+       sum(dex_buy_amount) AS dex_buy_amount, sum(dex_sell_amount) AS dex_sell_amount,
+       sum(dex_trade_count) AS dex_trade_count,
+       sum(dex_buy_amount) - sum(dex_sell_amount) AS dex_net_amount,
+       sum(total_transfer_usd) - (sum(cex_in_usd) + sum(cex_out_usd)) AS p2p_transfer_usd_proxy,
+       CASE WHEN sum(total_transfer_usd) > 0
+            THEN (sum(total_transfer_usd) - (sum(cex_in_usd) + sum(cex_out_usd))) / sum(total_transfer_usd)
+       END AS p2p_dominance_proxy
+FROM ("""
+    + FLOW_PANEL_ALL_TOKENS_SQL
+    + """)
+GROUP BY 1, 2
+"""
+)

@@ -100,3 +100,62 @@ def test_correlation_curve_on_landed_tables(spark, sf001, job):
     assert len(curve) == 40
     for r in curve:
         assert r["corr"] is None or -1 - 1e-9 <= r["corr"] <= 1 + 1e-9
+
+
+def test_lag_profile_matches_brute_force(spark):
+    rng = random.Random(11)
+    n = 200
+    prices = [100.0 + rng.random() for _ in range(n)]
+    prices[17] = None  # a missing close: its own and the next return are NULL
+    bars = spark.createDataFrame(
+        [("ETHUSDT", "1h", T0 + dt.timedelta(hours=i), p) for i, p in enumerate(prices)],
+        "symbol string, interval string, open_time timestamp, close double",
+    )
+    returns = S.backward_return(bars, keep_index=True).select("open_time", "i", "bwd_return")
+    sig_rows = []
+    for i in range(n):
+        if i % 3:
+            sig_rows.append(("a", T0 + dt.timedelta(hours=i), rng.gauss(0, 1) if i % 11 else None))
+        sig_rows.append(("b", T0 + dt.timedelta(hours=i), 0.5))
+    sig_rows.append(("late", T0 + dt.timedelta(hours=n + 5), 1.0))  # no bar at this hour
+    signals = spark.createDataFrame(sig_rows, "signal string, ts timestamp, value double")
+    got = {(r["signal"], r["lag"]): r for r in E.lag_profile(signals, returns, max_lag=6).collect()}
+
+    def back(i):
+        if i < 1 or prices[i] is None or prices[i - 1] is None:
+            return None
+        return math.log(prices[i] / prices[i - 1])
+
+    for lag in range(1, 7):
+        pairs = []
+        for _, ts, v in (r for r in sig_rows if r[0] == "a"):
+            i = int((ts - T0).total_seconds() // 3600)
+            j = i - lag + 1
+            r = back(j) if j >= 0 else None
+            if v is not None and r is not None:
+                pairs.append((v, r))
+        want = np.corrcoef(np.array(pairs).T)[0, 1]
+        assert got[("a", lag)]["n"] == len(pairs)
+        assert math.isclose(got[("a", lag)]["corr"], want, rel_tol=1e-9)
+        assert got[("b", lag)]["corr"] is None
+    assert not any(k[0] == "late" for k in got)
+    want_b = sum(1 for i in range(n) if i - 5 >= 0 and back(i - 5) is not None)
+    assert got[("b", 6)]["n"] == want_b
+
+
+def test_correlation_curve_by_venue_keys(spark):
+    rows = [
+        ("ethereum", "uniswap", T0 + dt.timedelta(hours=i), float(i)) for i in range(5)
+    ] + [("arbitrum", "uniswap", T0 + dt.timedelta(hours=i), float(-i)) for i in range(5)]
+    signals = spark.createDataFrame(rows, "blockchain string, project string, ts timestamp, value double")
+    targets = spark.createDataFrame(
+        [(T0 + dt.timedelta(hours=i), 1.0, float(2 * i)) for i in range(5)],
+        "open_time timestamp, halflife double, target double",
+    )
+    got = {
+        (r["blockchain"], r["project"]): (r["corr"], r["n"])
+        for r in E.correlation_curve(signals, targets, keys=("blockchain", "project")).collect()
+    }
+    assert math.isclose(got[("ethereum", "uniswap")][0], 1.0)
+    assert math.isclose(got[("arbitrum", "uniswap")][0], -1.0)
+    assert got[("ethereum", "uniswap")][1] == 5

@@ -120,3 +120,37 @@ def test_panel_scans_each_source_once_with_pushed_filters(spark, sf001):
     assert plan.count("FileScan parquet") == 3
     assert "PushedFilters: [IsNotNull(block_time), IsNotNull(blockchain)" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_day_rollup_equals_summed_hourly_panel(spark, sf001):
+    hourly = flow_jobs.flow_panel_all_tokens(spark, sf001).toPandas()
+    hourly["day"] = hourly["timestamp"].dt.normalize()
+    measures = [name for name, _ in FL.PANEL_MEASURES]
+    want = hourly.groupby(["token", "day"], as_index=False)[measures].sum()
+    want["active_hours"] = hourly.groupby(["token", "day"]).size().values
+    got = flow_jobs.panel_day_rollup(spark, sf001).toPandas()
+    assert list(got.columns) == list(FL.DAY_PANEL_COLUMNS)
+    assert_same_rows(got, want, columns=["token", "day", "active_hours", *measures])
+
+
+def test_day_rollup_ratios_from_daily_sums(spark):
+    day = dt.datetime(2024, 3, 1)
+    cols = ["total_transfer_amount", "total_transfer_usd", "transfer_count", "cex_in_amount", "cex_out_amount",
+            "cex_in_usd", "cex_out_usd", "cex_in_count", "cex_out_count", "dex_buy_amount", "dex_sell_amount",
+            "dex_trade_count"]
+    schema = "token string, timestamp timestamp, " + ", ".join(
+        f"{c} {'long' if c.endswith('count') else 'double'}" for c in cols
+    )
+    rows = [
+        (WETH, day, 1.0, 100.0, 1, 0.0, 0.0, 0.0, 0.0, 3, 0, 2.0, 1.0, 1),
+        (WETH, day + dt.timedelta(hours=5), 1.0, 300.0, 2, 0.0, 0.0, 40.0, 60.0, 0, 1, 0.0, 0.5, 2),
+        (WETH, day + dt.timedelta(days=1), 0.0, 0.0, 0, 0.0, 0.0, 0.0, 0.0, 0, 0, 1.0, 0.0, 1),
+    ]
+    got = {r["day"]: r for r in FL.daily_rollup(spark.createDataFrame(rows, schema)).collect()}
+    first = got[day.date()]
+    assert first["active_hours"] == 2 and first["cex_in_count"] == 3 and first["cex_out_count"] == 1
+    assert first["air_count_proxy"] == 0.75
+    assert first["dex_net_amount"] == 0.5
+    assert first["p2p_transfer_usd_proxy"] == 300.0 and first["p2p_dominance_proxy"] == 0.75
+    second = got[(day + dt.timedelta(days=1)).date()]
+    assert second["air_count_proxy"] is None and second["p2p_dominance_proxy"] is None

@@ -64,6 +64,9 @@ CASES = [
     (evaluation_jobs.cex_flow_signal_report, evaluation_jobs.CEX_FLOW_SIGNAL_REPORT_SQL),
     (evaluation_jobs.signal_classification, evaluation_jobs.SIGNAL_CLASSIFICATION_SQL),
     (flow_jobs.flow_panel_all_tokens, flow_jobs.FLOW_PANEL_ALL_TOKENS_SQL),
+    (flow_jobs.panel_day_rollup, flow_jobs.PANEL_DAY_ROLLUP_SQL),
+    (evaluation_jobs.venue_trade_flow_curve, evaluation_jobs.VENUE_TRADE_FLOW_CURVE_SQL),
+    (evaluation_jobs.signal_lag_profile, evaluation_jobs.SIGNAL_LAG_PROFILE_SQL),
     (ingest_jobs.ingest_pool_events, ingest_jobs.INGEST_POOL_EVENTS_SQL),
 ]
 
