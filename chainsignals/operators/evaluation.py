@@ -44,14 +44,17 @@ def correlation_curve(
     )
 
 
-def return_correlations(signals: DataFrame, returns: DataFrame) -> DataFrame:
-    """``signal, corr_forward, corr_backward, n_forward, n_backward``.
+def return_correlations(
+    signals: DataFrame, returns: DataFrame, keys: Sequence[str] = ("signal",)
+) -> DataFrame:
+    """``keys…, corr_forward, corr_backward, n_forward, n_backward``.
 
     ``returns`` holds ``open_time, fwd_return, bwd_return`` of the bar series.
     """
+    ks = list(keys)
     r = returns.select(F.col("open_time").alias("ts"), "fwd_return", "bwd_return")
-    joined = signals.select("signal", "ts", "value").join(r, "ts", "inner")
-    return joined.groupBy("signal").agg(
+    joined = signals.select(*ks, "ts", "value").join(r, "ts", "inner")
+    return joined.groupBy(*ks).agg(
         pearson("value", "fwd_return").alias("corr_forward"),
         pearson("value", "bwd_return").alias("corr_backward"),
         F.regr_count("fwd_return", "value").alias("n_forward"),
@@ -91,20 +94,26 @@ def lag_profile(signals: DataFrame, returns: DataFrame, max_lag: int = 24) -> Da
 
 
 def curve_shape(
-    curve: DataFrame, tol: float = DECAY_TOLERANCE, names: Sequence[str] | None = None
+    curve: DataFrame,
+    tol: float = DECAY_TOLERANCE,
+    names: Sequence[str] | None = None,
+    keys: Sequence[str] = ("signal",),
 ) -> DataFrame:
-    """``signal, peak_halflife, peak_corr, decays`` per signal.
+    """``keys…, peak_halflife, peak_corr, decays`` per signal.
 
     Rows with NULL ``corr`` are ignored. The peak is the largest ``abs(corr)``,
     ties going to the shorter half-life; ``decays`` is true when ``abs(corr)``
     never rises by more than ``tol`` from one half-life to the next. A signal
     without any non-NULL correlation gets a NULL peak and ``decays`` true.
-    ``names`` lists signals that must get a row even when the curve has none.
+    ``names`` lists signals that must get a row even when the curve has none
+    (single ``signal`` key only). The window per signal spans one curve, a
+    row per half-life, never the data behind it.
     """
+    ks = list(keys)
     present = curve.where(F.col("corr").isNotNull())
-    prev = F.lag(F.abs(F.col("corr"))).over(Window.partitionBy("signal").orderBy("halflife"))
+    prev = F.lag(F.abs(F.col("corr"))).over(Window.partitionBy(*ks).orderBy("halflife"))
     stepped = present.withColumn("_rise", F.abs(F.col("corr")) - prev)
-    shape = stepped.groupBy("signal").agg(
+    shape = stepped.groupBy(*ks).agg(
         F.min_by(
             F.struct("halflife", "corr"), F.struct((-F.abs(F.col("corr"))).alias("a"), F.col("halflife").alias("h"))
         ).alias("_peak"),
@@ -112,13 +121,15 @@ def curve_shape(
             "decays"
         ),
     )
-    signals = curve.select("signal")
+    signals = curve.select(*ks)
     if names:
+        if ks != ["signal"]:
+            raise ValueError("names apply to the single 'signal' key")
         listed = curve.sparkSession.createDataFrame([(n,) for n in names], "signal string")
         signals = signals.unionByName(listed)
     signals = signals.distinct()
-    return signals.join(shape, "signal", "left").select(
-        "signal",
+    return signals.join(shape, ks, "left").select(
+        *ks,
         F.col("_peak.halflife").alias("peak_halflife"),
         F.col("_peak.corr").alias("peak_corr"),
         F.coalesce(F.col("decays"), F.lit(True)).alias("decays"),
@@ -132,6 +143,7 @@ def classify_signals(
     strong: float = STRONG,
     grid_min: float = 0.0,
     grid_max: float = 168.0,
+    keys: Sequence[str] = ("signal",),
 ) -> DataFrame:
     """Label each signal ``predictive``, ``descriptive`` or ``inconclusive``.
 
@@ -140,7 +152,7 @@ def classify_signals(
     decays or ``abs(corr_forward) < weak``. Comparisons with NULL are false.
     Returns the shape and return columns together with ``label``.
     """
-    joined = shape.join(returns, "signal", "left")
+    joined = shape.join(returns, list(keys), "left")
     h = F.col("peak_halflife")
 
     def true(c):

@@ -207,16 +207,39 @@ def venue_trade_flow_curve(spark: SparkSession, root: str) -> DataFrame:
     already reduced to one row per hour before the join.
     """
     bars = eval_bars(spark, root)
+    curve = E.correlation_curve(_venue_signals(spark, root, bars), targets_of(bars), keys=VENUE_KEYS)
+    return curve.select(*VENUE_KEYS, "halflife", "corr", "n")
+
+
+VENUE_KEYS = ("blockchain", "project")
+
+
+def _venue_signals(spark: SparkSession, root: str, bars: DataFrame) -> DataFrame:
+    """``blockchain, project, ts, value``: each venue's hourly trade-flow imbalance on the bar hours."""
     venues = flow_jobs.swap_flow_all_venues(spark, root)
     sig = venues.select(
-        "blockchain",
-        "project",
+        *VENUE_KEYS,
         F.col("ts_hour").alias("ts"),
         imbalance("weth_bought_usd", "weth_sold_usd").alias("value"),
     )
-    priced = sig.join(closes(bars).select(F.col("open_time").alias("ts")), "ts", "inner")
-    curve = E.correlation_curve(priced, targets_of(bars), keys=("blockchain", "project"))
-    return curve.select("blockchain", "project", "halflife", "corr", "n")
+    return sig.join(closes(bars).select(F.col("open_time").alias("ts")), "ts", "inner")
+
+
+def venue_signal_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Label the trade-flow imbalance of every chain and project predictive, descriptive or inconclusive.
+
+    The same curve shape and thresholds as the four-signal evaluation, keyed
+    by venue. The venue signals are materialized once because the curve and
+    the return correlations both read them.
+    """
+    bars = eval_bars(spark, root)
+    sig = materialize(_venue_signals(spark, root, bars))
+    curve = E.correlation_curve(sig, targets_of(bars), keys=VENUE_KEYS)
+    returns = E.return_correlations(sig, returns_of(bars), keys=VENUE_KEYS)
+    shape = E.curve_shape(curve, keys=VENUE_KEYS)
+    return E.classify_signals(shape, returns, keys=VENUE_KEYS).select(
+        *VENUE_KEYS, "peak_halflife", "peak_corr", "decays", "corr_forward", "corr_backward", "label"
+    )
 
 
 def signal_lag_profile(spark: SparkSession, root: str, max_lag: int = 24) -> DataFrame:
@@ -386,7 +409,7 @@ CURVE_SHAPE_SQL = _EVAL + "SELECT signal, peak_halflife, peak_corr, decays FROM
 CLASSIFY_SIGNALS_SQL = _EVAL + "SELECT signal, label FROM labelled"
 SIGNAL_CLASSIFICATION_SQL = _EVAL + """SELECT signal, peak_halflife, peak_corr, decays, corr_forward,
        corr_backward, label FROM labelled"""
-VENUE_TRADE_FLOW_CURVE_SQL = _EVAL + """, venue_swap AS (
+_VENUE_CTES = """, venue_swap AS (
     SELECT blockchain, project, date_trunc('hour', block_time AT TIME ZONE 'UTC') AS ts,
            sum(CASE WHEN token_bought_symbol = 'WETH' THEN amount_usd ELSE 0 END) AS b,
            sum(CASE WHEN token_sold_symbol = 'WETH' THEN amount_usd ELSE 0 END) AS s
@@ -397,17 +420,66 @@ VENUE_TRADE_FLOW_CURVE_SQL = _EVAL + """, venue_swap AS (
     GROUP BY 1, 2, 3
 ),
 venue_sig AS (
-    SELECT blockchain, project, ts, CASE WHEN b + s <> 0 THEN (b - s) / (b + s) END AS value
-    FROM venue_swap
+    SELECT v.blockchain, v.project, v.ts, CASE WHEN b + s <> 0 THEN (b - s) / (b + s) END AS value
+    FROM venue_swap v JOIN eval_bars e ON v.ts = e.open_time
+),
+venue_curve AS (
+    SELECT v.blockchain, v.project, t.halflife,
+           CASE WHEN regr_count(t.target, v.value) >= 2
+                 AND regr_sxx(t.target, v.value) * regr_syy(t.target, v.value) > 0
+                THEN regr_sxy(t.target, v.value)
+                     / sqrt(regr_sxx(t.target, v.value) * regr_syy(t.target, v.value)) END AS corr,
+           regr_count(t.target, v.value) AS n
+    FROM venue_sig v JOIN eval_targets t ON v.ts = t.open_time
+    GROUP BY 1, 2, 3
+),
+venue_ret AS (
+    SELECT v.blockchain, v.project,
+           CASE WHEN regr_count(r.fwd_return, v.value) >= 2
+                 AND regr_sxx(r.fwd_return, v.value) * regr_syy(r.fwd_return, v.value) > 0
+                THEN regr_sxy(r.fwd_return, v.value)
+                     / sqrt(regr_sxx(r.fwd_return, v.value) * regr_syy(r.fwd_return, v.value)) END
+             AS corr_forward,
+           CASE WHEN regr_count(r.bwd_return, v.value) >= 2
+                 AND regr_sxx(r.bwd_return, v.value) * regr_syy(r.bwd_return, v.value) > 0
+                THEN regr_sxy(r.bwd_return, v.value)
+                     / sqrt(regr_sxx(r.bwd_return, v.value) * regr_syy(r.bwd_return, v.value)) END
+             AS corr_backward
+    FROM venue_sig v JOIN eval_returns r ON v.ts = r.open_time
+    GROUP BY 1, 2
+),
+venue_stepped AS (
+    SELECT *, abs(corr) - lag(abs(corr)) OVER (PARTITION BY blockchain, project ORDER BY halflife) AS rise
+    FROM venue_curve WHERE corr IS NOT NULL
+),
+venue_shape AS (
+    SELECT k.blockchain, k.project,
+           arg_min(st.halflife, row(-abs(st.corr), st.halflife)) AS peak_halflife,
+           arg_min(st.corr, row(-abs(st.corr), st.halflife)) AS peak_corr,
+           coalesce(bool_and(coalesce(st.rise <= 1e-9, true)), true) AS decays
+    FROM (SELECT DISTINCT blockchain, project FROM venue_curve) k
+    LEFT JOIN venue_stepped st ON k.blockchain = st.blockchain AND k.project = st.project
+    GROUP BY 1, 2
+),
+venue_labelled AS (
+    SELECT sh.*, r.corr_forward, r.corr_backward,
+           CASE WHEN coalesce(sh.peak_halflife > 0 AND sh.peak_halflife < 168
+                              AND abs(sh.peak_corr) >= 0.02, false) THEN 'predictive'
+                WHEN coalesce(abs(r.corr_backward) >= 0.3, false)
+                     AND (coalesce(sh.decays, false) OR coalesce(abs(r.corr_forward) < 0.02, false))
+                THEN 'descriptive'
+                ELSE 'inconclusive' END AS label
+    FROM venue_shape sh
+    LEFT JOIN venue_ret r ON sh.blockchain = r.blockchain AND sh.project = r.project
+)
+"""
+VENUE_TRADE_FLOW_CURVE_SQL = _EVAL + _VENUE_CTES + "SELECT blockchain, project, halflife, corr, n FROM venue_curve"
+VENUE_SIGNAL_CLASSIFICATION_SQL = (
+    _EVAL
+    + _VENUE_CTES
+    + """SELECT blockchain, project, peak_halflife, peak_corr, decays, corr_forward, corr_backward, label
+FROM venue_labelled"""
 )
-SELECT v.blockchain, v.project, t.halflife,
-       CASE WHEN regr_count(t.target, v.value) >= 2
-             AND regr_sxx(t.target, v.value) * regr_syy(t.target, v.value) > 0
-            THEN regr_sxy(t.target, v.value)
-                 / sqrt(regr_sxx(t.target, v.value) * regr_syy(t.target, v.value)) END AS corr,
-       regr_count(t.target, v.value) AS n
-FROM venue_sig v JOIN eval_bars e ON v.ts = e.open_time JOIN eval_targets t ON v.ts = t.open_time
-GROUP BY 1, 2, 3"""
 SIGNAL_LAG_PROFILE_SQL = _EVAL + """, positions AS (
     SELECT open_time, row_number() OVER (ORDER BY open_time) - 1 AS i, bwd_return FROM eval_returns
 ),

@@ -159,3 +159,32 @@ def test_correlation_curve_by_venue_keys(spark):
     assert math.isclose(got[("ethereum", "uniswap")][0], 1.0)
     assert math.isclose(got[("arbitrum", "uniswap")][0], -1.0)
     assert got[("ethereum", "uniswap")][1] == 5
+
+
+def test_curve_shape_and_labels_by_venue_keys(spark):
+    keys = ("blockchain", "project")
+    curve = spark.createDataFrame(
+        [
+            ("ethereum", "uniswap", 0.0, 0.01, 10),
+            ("ethereum", "uniswap", 24.0, 0.10, 10),
+            ("ethereum", "uniswap", 168.0, 0.04, 10),
+            ("ethereum", "curve", 0.0, 0.05, 10),
+            ("ethereum", "curve", 24.0, 0.03, 10),
+            ("arbitrum", "uniswap", 0.0, None, 1),
+        ],
+        "blockchain string, project string, halflife double, corr double, n long",
+    )
+    returns = spark.createDataFrame(
+        [("ethereum", "uniswap", 0.0, 0.0), ("ethereum", "curve", 0.01, 0.5)],
+        "blockchain string, project string, corr_forward double, corr_backward double",
+    )
+    shape = E.curve_shape(curve, keys=keys)
+    got = {(r["blockchain"], r["project"]): r for r in E.classify_signals(shape, returns, keys=keys).collect()}
+    assert got[("ethereum", "uniswap")]["peak_halflife"] == 24.0
+    assert got[("ethereum", "uniswap")]["label"] == "predictive"
+    assert got[("ethereum", "curve")]["decays"] is True
+    assert got[("ethereum", "curve")]["label"] == "descriptive"
+    assert got[("arbitrum", "uniswap")]["peak_halflife"] is None
+    assert got[("arbitrum", "uniswap")]["label"] == "inconclusive"
+    with pytest.raises(ValueError):
+        E.curve_shape(curve, names=["x"], keys=keys)

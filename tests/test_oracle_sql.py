@@ -67,6 +67,7 @@ CASES = [
     (flow_jobs.panel_day_rollup, flow_jobs.PANEL_DAY_ROLLUP_SQL),
     (evaluation_jobs.venue_trade_flow_curve, evaluation_jobs.VENUE_TRADE_FLOW_CURVE_SQL),
     (evaluation_jobs.signal_lag_profile, evaluation_jobs.SIGNAL_LAG_PROFILE_SQL),
+    (evaluation_jobs.venue_signal_classification, evaluation_jobs.VENUE_SIGNAL_CLASSIFICATION_SQL),
     (ingest_jobs.ingest_pool_events, ingest_jobs.INGEST_POOL_EVENTS_SQL),
 ]
 
