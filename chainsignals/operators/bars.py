@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsignals.functions.numeric import strict_double, strict_long
@@ -42,12 +42,18 @@ def type_bars(raw: DataFrame) -> DataFrame:
 def first_landed(typed: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Keep, per ``(*keys, open_time)``, the row with the lowest ``(page_no, position)``.
 
-    One shuffle on the bar key and one sort; keys hold a handful of copies at
-    most, so no group is large. Copies of the same page and position are
-    identical, so the result does not depend on which one is kept.
+    A grouped ``min_by`` over the remaining columns, ordered by
+    ``(page_no, position)``. Its partial aggregate runs before the shuffle, so
+    a page landed many times is collapsed to one copy per task before it
+    moves, and a hot bar key never reaches one task with all its copies.
+    Copies of the same page and position are identical, so the result does
+    not depend on which one is kept. Columns keep their input order.
     """
-    w = Window.partitionBy(*keys, "open_time").orderBy("page_no", "position")
-    return typed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    group = [*keys, "open_time"]
+    rest = [c for c in typed.columns if c not in group]
+    best = F.min_by(F.struct(*rest), F.struct("page_no", "position")).alias("_w")
+    kept = typed.groupBy(*group).agg(best)
+    return kept.select(*[F.col(c) if c in group else F.col(f"_w.{c}").alias(c) for c in typed.columns])
 
 
 def dedup_bars(typed: DataFrame, keys=SERIES_KEYS) -> DataFrame:

@@ -139,3 +139,17 @@ def test_coverage(spark, sf001):
         assert r["missing"] == r["expected"] - r["n_bars"]
         assert r["landed"] == sum(1 for s, i, _, _, _ in bars if (s, i) == (sym, itv))
         assert r["empty_pages"] == sum(1 for p in pages if (p["symbol"], p["interval"]) == (sym, itv) and p["payload"].strip() == "[]")
+
+
+def test_repeated_page_collapses_before_the_shuffle(spark):
+    def bar(t, close):
+        return [t, "1", "2", "0.5", close, "3", t + 3599999, "4", 5, "1", "2", "0"]
+
+    t = 1640995200000
+    page = json.dumps([bar(t + k * 3600000, str(10 + k)) for k in range(3)])
+    # The same page landed many times (a hot key), plus one later page overlapping it.
+    rows = [("X", "1h", 1, page)] * 200 + [("X", "1h", 2, json.dumps([bar(t, "99")]))]
+    clean = B.clean_bars(_pages(spark, rows))
+    assert [r["close"] for r in clean.orderBy("open_time").collect()] == [10.0, 11.0, 12.0]
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan
