@@ -188,3 +188,29 @@ def test_curve_shape_and_labels_by_venue_keys(spark):
     assert got[("arbitrum", "uniswap")]["label"] == "inconclusive"
     with pytest.raises(ValueError):
         E.curve_shape(curve, names=["x"], keys=keys)
+
+
+def test_lag_one_equals_backward_return_correlation(spark, sf001):
+    profile = {
+        r["signal"]: r for r in evaluation_jobs.signal_lag_profile(spark, sf001, max_lag=2).where("lag = 1").collect()
+    }
+    returns = {r["signal"]: r for r in evaluation_jobs.return_correlations(spark, sf001).collect()}
+    assert set(profile) <= set(returns)
+    for name, row in profile.items():
+        assert row["n"] == returns[name]["n_backward"]
+        want = returns[name]["corr_backward"]
+        assert (row["corr"] is None and want is None) or math.isclose(row["corr"], want, rel_tol=1e-9)
+
+
+def test_venue_curve_contains_the_single_venue_report(spark, sf001):
+    venue = {
+        r["halflife"]: (r["corr"], r["n"])
+        for r in evaluation_jobs.venue_trade_flow_curve(spark, sf001)
+        .where("blockchain = 'ethereum' AND project = 'uniswap'")
+        .collect()
+    }
+    report = {r["halflife"]: (r["corr"], r["n"]) for r in evaluation_jobs.trade_flow_signal_report(spark, sf001).collect()}
+    assert venue.keys() == report.keys()
+    for h, (corr, n) in report.items():
+        assert venue[h][1] == n
+        assert (corr is None and venue[h][0] is None) or math.isclose(venue[h][0], corr, rel_tol=1e-9)
