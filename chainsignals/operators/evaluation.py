@@ -24,6 +24,9 @@ from chainsignals.functions.numeric import pearson
 WEAK = 0.02
 STRONG = 0.3
 DECAY_TOLERANCE = 1e-9
+# Correlations equal to this many decimal digits tie when locating the peak, so the last bits
+# of floating-point noise (e.g. 0.9999999999999998 against 1.0) never pick a half-life.
+PEAK_DIGITS = 12
 
 
 def correlation_curve(
@@ -102,7 +105,7 @@ def curve_shape(
     """``keys…, peak_halflife, peak_corr, decays`` per signal.
 
     Rows with NULL ``corr`` are ignored. The peak is the largest ``abs(corr)``,
-    ties going to the shorter half-life; ``decays`` is true when ``abs(corr)``
+    compared to ``PEAK_DIGITS`` decimals, ties going to the shorter half-life; ``decays`` is true when ``abs(corr)``
     never rises by more than ``tol`` from one half-life to the next. A signal
     without any non-NULL correlation gets a NULL peak and ``decays`` true.
     ``names`` lists signals that must get a row even when the curve has none
@@ -115,7 +118,10 @@ def curve_shape(
     stepped = present.withColumn("_rise", F.abs(F.col("corr")) - prev)
     shape = stepped.groupBy(*ks).agg(
         F.min_by(
-            F.struct("halflife", "corr"), F.struct((-F.abs(F.col("corr"))).alias("a"), F.col("halflife").alias("h"))
+            F.struct("halflife", "corr"),
+            F.struct(
+                (-F.round(F.abs(F.col("corr")), PEAK_DIGITS)).alias("a"), F.col("halflife").alias("h")
+            ),
         ).alias("_peak"),
         F.coalesce(F.bool_and(F.coalesce(F.col("_rise") <= F.lit(tol), F.lit(True))), F.lit(True)).alias(
             "decays"

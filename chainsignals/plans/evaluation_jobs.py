@@ -370,8 +370,8 @@ stepped AS (
 ),
 shape AS (
     SELECT n.signal,
-           arg_min(st.halflife, row(-abs(st.corr), st.halflife)) AS peak_halflife,
-           arg_min(st.corr, row(-abs(st.corr), st.halflife)) AS peak_corr,
+           arg_min(st.halflife, row(-round(abs(st.corr), 12), st.halflife)) AS peak_halflife,
+           arg_min(st.corr, row(-round(abs(st.corr), 12), st.halflife)) AS peak_corr,
            coalesce(bool_and(coalesce(st.rise <= 1e-9, true)), true) AS decays
     FROM names n LEFT JOIN stepped st ON n.signal = st.signal
     GROUP BY n.signal
@@ -454,8 +454,8 @@ venue_stepped AS (
 ),
 venue_shape AS (
     SELECT k.blockchain, k.project,
-           arg_min(st.halflife, row(-abs(st.corr), st.halflife)) AS peak_halflife,
-           arg_min(st.corr, row(-abs(st.corr), st.halflife)) AS peak_corr,
+           arg_min(st.halflife, row(-round(abs(st.corr), 12), st.halflife)) AS peak_halflife,
+           arg_min(st.corr, row(-round(abs(st.corr), 12), st.halflife)) AS peak_corr,
            coalesce(bool_and(coalesce(st.rise <= 1e-9, true)), true) AS decays
     FROM (SELECT DISTINCT blockchain, project FROM venue_curve) k
     LEFT JOIN venue_stepped st ON k.blockchain = st.blockchain AND k.project = st.project

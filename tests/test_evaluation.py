@@ -214,3 +214,19 @@ def test_venue_curve_contains_the_single_venue_report(spark, sf001):
     for h, (corr, n) in report.items():
         assert venue[h][1] == n
         assert (corr is None and venue[h][0] is None) or math.isclose(venue[h][0], corr, rel_tol=1e-9)
+
+
+def test_peak_ignores_floating_point_noise_in_ties(spark):
+    curve = _curve(
+        spark,
+        [
+            ("two_points", 0.0, -0.9999999999999998, 2),
+            ("two_points", 2.0, -1.0000000000000002, 2),
+            ("two_points", 24.0, -1.0, 2),
+            ("clear", 0.0, 0.5, 9),
+            ("clear", 2.0, 0.5 + 1e-9, 9),
+        ],
+    )
+    got = {r["signal"]: r for r in E.curve_shape(curve).collect()}
+    assert got["two_points"]["peak_halflife"] == 0.0
+    assert got["clear"]["peak_halflife"] == 2.0
