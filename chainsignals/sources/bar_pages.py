@@ -23,7 +23,14 @@ def parse_payload(payload: F.Column) -> F.Column:
     JSON numbers keep their written text (``1640995200000`` stays
     ``"1640995200000"``), quoted strings lose their quotes.
     """
-    parsed = F.from_json(payload, _PAYLOAD_SCHEMA, {"mode": "FAILFAST"})
+    return _checked(payload, _parsed(payload))
+
+
+def _parsed(payload: F.Column) -> F.Column:
+    return F.from_json(payload, _PAYLOAD_SCHEMA, {"mode": "FAILFAST"})
+
+
+def _checked(payload: F.Column, parsed: F.Column) -> F.Column:
     return F.when(
         payload.isNotNull() & parsed.isNull(),
         F.raise_error(F.lit("bar page payload is not a JSON array of arrays")),
@@ -38,12 +45,17 @@ def explode_bar_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     not a 12-element array fails the job. ``keep`` names extra page columns
     (for example ``fetched_at``) to carry along.
     """
-    exploded = pages.select(
+    # Parse in a projection of its own: the generator would otherwise evaluate the
+    # parser twice per page (once for the check, once for the value).
+    parsed = pages.select(
+        "symbol", "interval", "page_no", *keep, "payload", _parsed(F.col("payload")).alias("_bars")
+    )
+    exploded = parsed.select(
         "symbol",
         "interval",
         "page_no",
         *keep,
-        F.posexplode(parse_payload(F.col("payload"))).alias("position", "bar"),
+        F.posexplode(_checked(F.col("payload"), F.col("_bars"))).alias("position", "bar"),
     )
     checked = F.when(
         F.size("bar") != len(BAR_FIELDS),
