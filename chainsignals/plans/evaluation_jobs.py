@@ -197,6 +197,9 @@ def signal_classification(spark: SparkSession, root: str, out: str | None = None
     return read_dataset(spark, f"{base}/labels")
 
 
+# A venue is one DEX project on one chain.
+VENUE_KEYS = ("blockchain", "project")
+
 
 def venue_trade_flow_curve(spark: SparkSession, root: str) -> DataFrame:
     """The trade-flow imbalance of every chain and project, each against the forward-target grid.
@@ -211,9 +214,6 @@ def venue_trade_flow_curve(spark: SparkSession, root: str) -> DataFrame:
     return curve.select(*VENUE_KEYS, "halflife", "corr", "n")
 
 
-VENUE_KEYS = ("blockchain", "project")
-
-
 def _venue_signals(spark: SparkSession, root: str, bars: DataFrame) -> DataFrame:
     """``blockchain, project, ts, value``: each venue's hourly trade-flow imbalance on the bar hours."""
     venues = flow_jobs.swap_flow_all_venues(spark, root)
