@@ -69,7 +69,7 @@ def lag_profile(signals: DataFrame, returns: DataFrame, max_lag: int = 24) -> Da
     """``signal, lag, corr, n``: correlation of each signal with the backward return ``lag - 1`` bars earlier.
 
     ``signals`` holds ``signal, ts, value``; ``returns`` holds ``open_time, i,
-    bwd_return`` with ``i`` the dense bar position. Lag 1 pairs a signal with
+    bwd_return`` of one bar series, with ``i`` the dense bar position. Lag 1 pairs a signal with
     the return of its own bar (``ln(P[i] / P[i-1])``), lag ``k`` with
     ``ln(P[i-k+1] / P[i-k])``. A descriptive signal's correlation fades over
     the first lags; how fast tells how long it trails the price.
