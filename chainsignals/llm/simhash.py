@@ -63,7 +63,7 @@ def star_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nda
 
     Values that are linked, however many pairs they form, are pointed at the smallest one.
     """
-    i, j = np.nonzero(np.bitwise_count(left[:, None] ^ right[None, :]) <= radius)
+    i, j = np.nonzero(np.bitwise_count((left[:, None] ^ right[None, :]).view(np.uint64)) <= radius)
     nodes, at = np.unique(np.concatenate([left[i], right[j]]), return_inverse=True)
     a, b = at[: len(i)], at[len(i) :]
     root = np.arange(len(nodes))

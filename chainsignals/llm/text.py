@@ -46,12 +46,14 @@ def map_texts(
     text: str,
     keep: Sequence[str],
     fields: str,
-    start: Callable[[], Callable[[bytes], tuple]],
+    start: Callable[[], Callable[..., tuple]],
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """The columns in ``keep``, with new ``fields`` computed from each row's whole text.
 
-    ``start`` runs once in each task and returns the function applied to every text, so tables and
-    models are set up once. Memory holds one Arrow batch at a time.
+    ``start`` runs once in each task and returns the function applied to every text and to the values
+    of the columns ``beside`` it, so tables and models are set up once. Memory holds one Arrow batch
+    at a time.
     """
     added = StructType.fromDDL(fields)
     schema = StructType([df.schema[c] for c in keep] + list(added))
@@ -62,10 +64,12 @@ def map_texts(
         of = start()
         for batch in batches:
             texts = batch.column(len(keep)).cast(pa.binary())
-            columns = list(zip(*(of(t.as_py() or b"") for t in texts), strict=True))
+            more = [c.to_pylist() for c in batch.columns[len(keep) + 1 :]]
+            columns = list(zip(*(of(t.as_py() or b"", *m) for t, *m in zip(texts, *more, strict=True)), strict=True))
             if columns:
                 made = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], names=names)
 
     private = [F.col(c).alias(f"k{i}") for i, c in enumerate(keep)]
-    return df.select(*private, F.col(text).cast("string").alias("t")).mapInArrow(run, schema)
+    others = [F.col(c).alias(f"b{i}") for i, c in enumerate(beside)]
+    return df.select(*private, F.col(text).cast("string").alias("t"), *others).mapInArrow(run, schema)
