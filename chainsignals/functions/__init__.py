@@ -16,7 +16,7 @@ from chainsignals.functions.numeric import (
 )
 from chainsignals.functions.time import (
     epoch_millis_to_timestamp,
-    hour_bucket,
+    time_bucket,
     interval_seconds,
     utc_timestamp,
 )
@@ -32,7 +32,7 @@ __all__ = [
     "strict_long",
     "tick_price",
     "epoch_millis_to_timestamp",
-    "hour_bucket",
+    "time_bucket",
     "interval_seconds",
     "utc_timestamp",
 ]

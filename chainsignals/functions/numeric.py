@@ -10,15 +10,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Spark's own cast also reads suffixes such as the d of "12d".
+_NUMBERS = {
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i:nan|[+-]?inf(inity)?)$",
+    "long": r"^[+-]?[0-9]+$",
+}
+
+
 def _strict(c: Column | str, type_name: str, field: str) -> Column:
-    """Cast text to a number, failing the job on any non-NULL value that does not parse.
+    """Cast text to a number, failing the job on any non-NULL value that is not written as one.
 
     This does not depend on the session's ANSI setting: the check is explicit.
     """
     col = _col(c)
     parsed = col.try_cast(type_name)
     return F.when(
-        col.isNotNull() & parsed.isNull(),
+        col.isNotNull() & (parsed.isNull() | ~col.rlike(_NUMBERS[type_name])),
         F.raise_error(F.concat(F.lit(f"cannot parse {field} as {type_name}: "), col)),
     ).otherwise(parsed)
 

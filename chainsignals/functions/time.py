@@ -25,9 +25,9 @@ def utc_timestamp(value: str | dt.datetime | None) -> dt.datetime | None:
     return value.astimezone(dt.timezone.utc)
 
 
-def hour_bucket(c: Column | str) -> Column:
-    """Truncate a timestamp to the start of its UTC hour (session zone must be UTC)."""
-    return F.date_trunc("hour", F.col(c) if isinstance(c, str) else c)
+def time_bucket(c: Column | str, unit: str = "hour") -> Column:
+    """Truncate a timestamp to the start of its UTC minute, hour or day (session zone must be UTC)."""
+    return F.date_trunc(unit, F.col(c) if isinstance(c, str) else c)
 
 
 def epoch_millis_to_timestamp(c: Column) -> Column:

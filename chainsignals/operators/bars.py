@@ -140,7 +140,7 @@ def series_coverage(pages: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     step = interval_seconds(F.col("interval")) * F.lit(1_000_000)
     expected = (F.try_divide(span, step)).cast("long") + F.lit(1)
     return (
-        clean.join(per_page, list(keys), "full")
+        clean.join(per_page, list(keys), "left")
         .select(
             *keys,
             "first_open",

@@ -29,6 +29,13 @@ DECAY_TOLERANCE = 1e-9
 PEAK_DIGITS = 12
 
 
+def left_join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join in which a NULL key matches a NULL key; the keys come from ``left``."""
+    other = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    same = [left[k].eqNullSafe(other[f"_r_{k}"]) for k in keys]
+    return left.join(other, same, "left").drop(*(f"_r_{k}" for k in keys))
+
+
 def correlation_curve(
     signals: DataFrame, targets: DataFrame, keys: Sequence[str] = ("signal",)
 ) -> DataFrame:
@@ -65,6 +72,15 @@ def return_correlations(
     )
 
 
+def backward_correlations(
+    signals: DataFrame, returns: DataFrame, keys: Sequence[str] = ("signal",)
+) -> DataFrame:
+    """``keys…, corr_backward`` from ``returns(open_time, bwd_return)`` of the bar series."""
+    back = returns.select(F.col("open_time").alias("ts"), "bwd_return")
+    joined = signals.select(*keys, "ts", "value").join(back, "ts", "inner")
+    return joined.groupBy(*keys).agg(pearson("value", "bwd_return").alias("corr_backward"))
+
+
 def lag_profile(signals: DataFrame, returns: DataFrame, max_lag: int = 24) -> DataFrame:
     """``signal, lag, corr, n``: correlation of each signal with the backward return ``lag - 1`` bars earlier.
 
@@ -134,7 +150,7 @@ def curve_shape(
         listed = curve.sparkSession.createDataFrame([(n,) for n in names], "signal string")
         signals = signals.unionByName(listed)
     signals = signals.distinct()
-    return signals.join(shape, ks, "left").select(
+    return left_join_on(signals, shape, ks).select(
         *ks,
         F.col("_peak.halflife").alias("peak_halflife"),
         F.col("_peak.corr").alias("peak_corr"),
@@ -158,7 +174,7 @@ def classify_signals(
     decays or ``abs(corr_forward) < weak``. Comparisons with NULL are false.
     Returns the shape and return columns together with ``label``.
     """
-    joined = shape.join(returns, list(keys), "left")
+    joined = left_join_on(shape, returns, keys)
     h = F.col("peak_halflife")
 
     def true(c):

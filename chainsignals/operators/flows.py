@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsignals.functions.addresses import address, normalize_address_literal
-from chainsignals.functions.time import hour_bucket
+from chainsignals.functions.time import time_bucket
 from chainsignals.sources.tables import scan_chain
 from chainsignals.sources.tokens import WETH
 
@@ -81,19 +81,20 @@ OUTFLOW = "Outflow"
 # Filters
 
 
-def filter_equal(df: DataFrame, **values) -> DataFrame:
-    """Keep rows whose columns equal the given literal values exactly."""
-    cond = F.lit(True)
-    for name, value in values.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
-
-
 def filter_either_leg(df: DataFrame, left: str, right: str, value) -> DataFrame:
     """Keep rows where either leg column equals ``value`` (NULL legs never match)."""
     return df.where((F.col(left) == F.lit(value)) | (F.col(right) == F.lit(value)))
 
 
+def address_column(df: DataFrame, name: str) -> Column:
+    """An address column in lower-case text form.
+
+    Ingested tables, which have a ``block_date``, hold that form already. There the plain column is
+    used, so comparisons reach the Parquet scan.
+    """
+    return F.col(name) if "block_date" in df.columns else address(name, df.schema[name].dataType)
+
+
 def _token_set(tokens: str | Sequence[str]) -> list[str]:
     if isinstance(tokens, str):
         tokens = [tokens]
@@ -130,15 +131,15 @@ def project_symbol_trades(
     )
 
 
-def swap_volume(matched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``keys`` and UTC hour: USD volume, swap count, USD on the bought side and on the sold side.
+def swap_volume(matched: DataFrame, keys: Sequence[str] = (), bucket: str = "hour") -> DataFrame:
+    """Per ``keys`` and UTC hour (or another ``bucket``, such as minute or day): USD volume, swap count, USD on the bought side and on the sold side.
 
     Sums skip NULL amounts; a side's sum is NULL only when every row of the
     hour is on that side and unpriced. A trade with the symbol on both legs
     adds to both sides and counts once.
     """
     usd = F.col("amount_usd")
-    return matched.groupBy(*keys, hour_bucket("block_time").alias("ts_hour")).agg(
+    return matched.groupBy(*keys, time_bucket("block_time", bucket).alias("ts_hour")).agg(
         F.sum(usd).alias("dex_volume_usd"),
         F.count(F.lit(1)).alias("n_swaps"),
         F.sum(F.when(F.col("bought_side"), usd).otherwise(F.lit(0.0))).alias("weth_bought_usd"),
@@ -174,9 +175,9 @@ def swap_flow_all_venues(
 # Panel measures per source
 
 
-def _measure_frame(df: DataFrame, token: Column, values: dict[str, Column]) -> DataFrame:
+def _measure_frame(df: DataFrame, token: Column, values: dict[str, Column], bucket: str) -> DataFrame:
     """Project a source onto ``token, timestamp`` and every panel measure column."""
-    cols = [token.alias("token"), hour_bucket("block_time").alias("timestamp")]
+    cols = [token.alias("token"), time_bucket("block_time", bucket).alias("timestamp")]
     for name, kind in PANEL_MEASURES:
         default = F.lit(None).cast("double" if kind == "sum" else "int")
         cols.append(values.get(name, default).alias(name))
@@ -189,11 +190,12 @@ def transfer_measures(
     chain: str = "ethereum",
     start="2024-01-01",
     end="2026-01-01",
+    bucket: str = "hour",
 ) -> DataFrame:
     """Transfers of the given tokens projected onto the panel measures."""
     toks = _token_set(tokens)
     kept = scan_chain(transfers, chain, start, end)
-    tok = address("contract_address")
+    tok = address_column(kept, "contract_address")
     kept = kept.where(tok.isin(toks))
     return _measure_frame(
         kept,
@@ -203,6 +205,7 @@ def transfer_measures(
             "total_transfer_usd": F.col("amount_usd"),
             "transfer_count": F.lit(1),
         },
+        bucket,
     )
 
 
@@ -212,6 +215,7 @@ def exchange_measures(
     chain: str = "ethereum",
     start="2024-01-01",
     end="2026-01-01",
+    bucket: str = "hour",
 ) -> DataFrame:
     """Exchange flows of the given tokens projected onto the panel measures.
 
@@ -220,7 +224,7 @@ def exchange_measures(
     """
     toks = _token_set(tokens)
     kept = scan_chain(flows, chain, start, end)
-    tok = address("token_address")
+    tok = address_column(kept, "token_address")
     kept = kept.where(tok.isin(toks))
     is_in = F.col("flow_type") == F.lit(INFLOW)
     is_out = F.col("flow_type") == F.lit(OUTFLOW)
@@ -236,6 +240,7 @@ def exchange_measures(
             "cex_in_count": F.when(is_in, F.lit(1)),
             "cex_out_count": F.when(is_out, F.lit(1)),
         },
+        bucket,
     )
 
 
@@ -245,6 +250,7 @@ def dex_measures(
     chain: str = "ethereum",
     start="2024-01-01",
     end="2026-01-01",
+    bucket: str = "hour",
 ) -> DataFrame:
     """DEX trades touching the given token addresses projected onto the panel measures.
 
@@ -254,7 +260,7 @@ def dex_measures(
     """
     toks = _token_set(tokens)
     kept = scan_chain(trades, chain, start, end)
-    bought, sold = address("token_bought_address"), address("token_sold_address")
+    bought, sold = (address_column(kept, f"token_{side}_address") for side in ("bought", "sold"))
     kept = kept.where(bought.isin(toks) | sold.isin(toks))
     legs = F.array_distinct(
         F.array(F.when(bought.isin(toks), bought), F.when(sold.isin(toks), sold))
@@ -270,6 +276,7 @@ def dex_measures(
             "dex_sell_amount": F.when(sold == tok, F.col("token_sold_amount")).otherwise(zero),
             "dex_trade_count": F.lit(1),
         },
+        bucket,
     )
 
 
@@ -286,25 +293,25 @@ def aggregate_measures(
     return measures.groupBy(*keys, "timestamp").agg(*aggs)
 
 
-def transfer_totals(transfers: DataFrame, token: str = WETH, chain="ethereum", start="2024-01-01", end="2026-01-01") -> DataFrame:
+def transfer_totals(transfers: DataFrame, token: str = WETH, chain="ethereum", start="2024-01-01", end="2026-01-01", bucket="hour") -> DataFrame:
     """Hourly transfer totals of one token: ``timestamp, total_transfer_amount, total_transfer_usd, transfer_count``."""
-    m = transfer_measures(transfers, token, chain, start, end)
+    m = transfer_measures(transfers, token, chain, start, end, bucket)
     return aggregate_measures(m, TRANSFER_MEASURES, keys=()).select(
         "timestamp", *[n for n, _ in TRANSFER_MEASURES]
     )
 
 
-def exchange_flows(flows: DataFrame, token: str = WETH, chain="ethereum", start="2024-01-01", end="2026-01-01") -> DataFrame:
+def exchange_flows(flows: DataFrame, token: str = WETH, chain="ethereum", start="2024-01-01", end="2026-01-01", bucket="hour") -> DataFrame:
     """Hourly exchange inflow and outflow of one token in one pass."""
-    m = exchange_measures(flows, token, chain, start, end)
+    m = exchange_measures(flows, token, chain, start, end, bucket)
     return aggregate_measures(m, EXCHANGE_MEASURES, keys=()).select(
         "timestamp", *[n for n, _ in EXCHANGE_MEASURES]
     )
 
 
-def dex_token_flow(trades: DataFrame, token: str = WETH, chain="ethereum", start="2024-01-01", end="2026-01-01") -> DataFrame:
+def dex_token_flow(trades: DataFrame, token: str = WETH, chain="ethereum", start="2024-01-01", end="2026-01-01", bucket="hour") -> DataFrame:
     """Hourly units of one token bought and sold across all DEX projects, by address."""
-    m = dex_measures(trades, token, chain, start, end)
+    m = dex_measures(trades, token, chain, start, end, bucket)
     return aggregate_measures(m, DEX_MEASURES, keys=()).select(
         "timestamp", *[n for n, _ in DEX_MEASURES]
     )

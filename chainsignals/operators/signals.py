@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsignals.functions.numeric import imbalance
-from chainsignals.functions.time import hour_bucket
+from chainsignals.functions.time import time_bucket
 from chainsignals.operators.liquidity import mid_price
 from chainsignals.operators.series import log_ratio
 
@@ -45,7 +45,7 @@ def cex_flow_imbalance(panel: DataFrame) -> DataFrame:
 
 
 def _mints_with_price(mints: DataFrame, closes: DataFrame) -> DataFrame:
-    bucketed = mints.withColumn("ts_hour", hour_bucket("block_time"))
+    bucketed = mints.withColumn("ts_hour", time_bucket("block_time"))
     bars = closes.select(F.col("open_time").alias("ts_hour"), F.col("close").alias("_P"))
     return bucketed.join(bars, "ts_hour", "inner")
 
@@ -58,7 +58,7 @@ def mint_volume_imbalance(mints: DataFrame, closes: DataFrame) -> DataFrame:
     The mints are reduced to two sums per hour before meeting the bars.
     """
     per_hour = (
-        mints.withColumn("ts_hour", hour_bucket("block_time"))
+        mints.withColumn("ts_hour", time_bucket("block_time"))
         .groupBy("ts_hour")
         .agg(
             F.sum(F.coalesce("stable_amount", F.lit(0.0))).alias("_below"),

@@ -132,6 +132,19 @@ def target_family(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return read_dataset(spark, path, TARGETS).select(*TARGETS.fieldNames())
 
 
+#: Half-lives of minute targets, in minutes: up to a week.
+MINUTE_HALFLIVES = (0, 1, 5, 15, 60, 240, 720, 1440, 4320, 10_080)
+
+
+def minute_bar_targets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Forward targets of every one-minute bar, written as a table of their own."""
+    prepare_session(spark)
+    bars = B.clean_bars(read_table(spark, root, "minute_bar_pages")).select(*B.BAR_KEY, "close")
+    path = out or work_dir(spark, "minute_bar_targets")
+    write_dataset(S.target_family(materialize(bars), MINUTE_HALFLIVES), path, partition_by=B.SERIES_KEYS)
+    return read_dataset(spark, path).select(*B.BAR_KEY, "halflife", "target")
+
+
 def multi_symbol_target_family(
     spark: SparkSession, root: str, halflives=MULTI_SERIES_HALFLIVES
 ) -> DataFrame:

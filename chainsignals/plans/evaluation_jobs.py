@@ -88,12 +88,13 @@ def signal_frames(
 
 
 def _signals(spark: SparkSession, root: str, bars: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named signals on the bar hours; both mint signals read one saved copy of the mints."""
     needs = set(names)
     frames = signal_frames(
         closes(bars),
         names,
         swap_flow=flow_jobs.swap_flow(spark, root) if "trade_flow_imbalance" in needs else None,
-        mints=mint_jobs.mints(spark, root) if needs & {"mint_volume_imbalance", "mint_price_consensus"} else None,
+        mints=materialize(mint_jobs.mints(spark, root)) if needs & {"mint_volume_imbalance", "mint_price_consensus"} else None,
         panel=flow_jobs.flow_panel(spark, root) if "cex_flow_imbalance" in needs else None,
     )
     return SG.align_to_bars(SG.signals_long(frames), closes(bars))
@@ -136,16 +137,27 @@ def curve_shape(spark: SparkSession, root: str) -> DataFrame:
     return E.curve_shape(correlation_curve(spark, root), names=SG.SIGNAL_NAMES)
 
 
-def _labelled(sig: DataFrame, bars: DataFrame) -> DataFrame:
-    curve = E.correlation_curve(materialize(sig), targets_of(bars))
-    returns = E.return_correlations(sig, returns_of(bars))
-    return E.classify_signals(E.curve_shape(curve, names=SG.SIGNAL_NAMES), returns)
+def _labelled(
+    sig: DataFrame, curve: DataFrame, bars: DataFrame, names: Sequence[str] | None, keys: Sequence[str]
+) -> DataFrame:
+    """Labels from saved signals and their saved curve.
+
+    The target at half-life 0 is the forward return, so its correlation is read off the curve.
+    """
+    forward = curve.where("halflife = 0").select(*keys, F.col("corr").alias("corr_forward"))
+    backward = E.backward_correlations(sig, S.backward_return(bars), keys)
+    shape = E.curve_shape(curve, names=names, keys=keys)
+    return E.classify_signals(shape, E.left_join_on(forward, backward, keys), keys=keys).select(
+        *keys, "peak_halflife", "peak_corr", "decays", "corr_forward", "corr_backward", "label"
+    )
 
 
 def classify_signals(spark: SparkSession, root: str) -> DataFrame:
     """Label every signal predictive, descriptive or inconclusive."""
     bars = eval_bars(spark, root)
-    return _labelled(_signals(spark, root, bars, SG.SIGNAL_NAMES), bars).select("signal", "label")
+    sig = materialize(_signals(spark, root, bars, SG.SIGNAL_NAMES))
+    curve = materialize(E.correlation_curve(sig, targets_of(bars)))
+    return _labelled(sig, curve, bars, SG.SIGNAL_NAMES, ["signal"]).select("signal", "label")
 
 
 def trade_flow_signal_report(spark: SparkSession, root: str) -> DataFrame:
@@ -189,10 +201,7 @@ def signal_classification(spark: SparkSession, root: str, out: str | None = None
     curve = E.correlation_curve(sig, targets_of(bars))
     write_dataset(curve, f"{base}/curves", sort_by=("signal", "halflife"))
     curve = read_dataset(spark, f"{base}/curves")
-    returns = E.return_correlations(sig, returns_of(bars))
-    labelled = E.classify_signals(E.curve_shape(curve, names=SG.SIGNAL_NAMES), returns).select(
-        "signal", "peak_halflife", "peak_corr", "decays", "corr_forward", "corr_backward", "label"
-    )
+    labelled = _labelled(sig, curve, bars, SG.SIGNAL_NAMES, ["signal"])
     write_dataset(labelled, f"{base}/labels", sort_by=("signal",))
     return read_dataset(spark, f"{base}/labels")
 
@@ -234,12 +243,8 @@ def venue_signal_classification(spark: SparkSession, root: str) -> DataFrame:
     """
     bars = eval_bars(spark, root)
     sig = materialize(_venue_signals(spark, root, bars))
-    curve = E.correlation_curve(sig, targets_of(bars), keys=VENUE_KEYS)
-    returns = E.return_correlations(sig, returns_of(bars), keys=VENUE_KEYS)
-    shape = E.curve_shape(curve, keys=VENUE_KEYS)
-    return E.classify_signals(shape, returns, keys=VENUE_KEYS).select(
-        *VENUE_KEYS, "peak_halflife", "peak_corr", "decays", "corr_forward", "corr_backward", "label"
-    )
+    curve = materialize(E.correlation_curve(sig, targets_of(bars), keys=VENUE_KEYS))
+    return _labelled(sig, curve, bars, None, VENUE_KEYS)
 
 
 def signal_lag_profile(spark: SparkSession, root: str, max_lag: int = 24) -> DataFrame:
@@ -253,248 +258,3 @@ def signal_lag_profile(spark: SparkSession, root: str, max_lag: int = 24) -> Dat
     sig = _signals(spark, root, bars, SG.SIGNAL_NAMES)
     returns = S.backward_return(bars, keep_index=True).select("open_time", "i", "bwd_return")
     return E.lag_profile(sig, returns, max_lag).select("signal", "lag", "corr", "n")
-
-
-# The four signals on the hourly ETHUSDT bars, with targets and returns on the full series;
-# built on the bar, pool and panel statement parts.
-_EVALUATION_CTES = (
-    bar_jobs.BARS_CTES
-    + bar_jobs.forward_mean_ctes(S.DEFAULT_HALFLIVES)
-    + ", "
-    + mint_jobs.MINT_CTES
-    + ", "
-    + flow_jobs.PANEL_CTES
-    + """, eval_bars AS (
-    SELECT open_time, close, p FROM priced WHERE symbol = 'ETHUSDT' AND "interval" = '1h'
-),
-eval_targets AS (
-    SELECT open_time, halflife, CASE WHEN ema / p > 0 THEN ln(ema / p) END AS target
-    FROM scan WHERE symbol = 'ETHUSDT' AND "interval" = '1h'
-),
-eval_returns AS (
-    SELECT open_time,
-           CASE WHEN np / p > 0 THEN ln(np / p) END AS fwd_return,
-           CASE WHEN p / pp > 0 THEN ln(p / pp) END AS bwd_return
-    FROM (
-        SELECT open_time, p,
-               first_value(p IGNORE NULLS) OVER (ORDER BY open_time
-                   ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS np,
-               lag(p) OVER (ORDER BY open_time) AS pp
-        FROM eval_bars)
-),
-swap AS (
-    SELECT date_trunc('hour', block_time AT TIME ZONE 'UTC') AS ts_hour,
-           sum(CASE WHEN token_bought_symbol = 'WETH' THEN amount_usd ELSE 0 END) AS b,
-           sum(CASE WHEN token_sold_symbol = 'WETH' THEN amount_usd ELSE 0 END) AS s
-    FROM dex_trades
-    WHERE blockchain = 'ethereum' AND project = 'uniswap'
-      AND block_time >= TIMESTAMPTZ '2022-01-01 00:00:00+00'
-      AND block_time <  TIMESTAMPTZ '2026-01-01 00:00:00+00'
-      AND (token_bought_symbol = 'WETH' OR token_sold_symbol = 'WETH')
-    GROUP BY 1
-),
-sig_trade AS (
-    SELECT ts_hour AS ts, CASE WHEN b + s <> 0 THEN (b - s) / (b + s) END AS value FROM swap
-),
-mint_hours AS (
-    SELECT o.*, date_trunc('hour', o.block_time) AS ts, e.close AS px
-    FROM oriented o JOIN eval_bars e ON date_trunc('hour', o.block_time) = e.open_time
-),
-sig_mint_volume AS (
-    SELECT ts, CASE WHEN bl + ab <> 0 THEN (bl - ab) / (bl + ab) END AS value
-    FROM (SELECT ts, sum(coalesce(stable_amount, 0)) AS bl,
-                 any_value(px) * sum(coalesce(token_amount, 0)) AS ab
-          FROM mint_hours GROUP BY ts)
-),
-mint_scored AS (
-    SELECT ts, coalesce(stable_amount, 0) + px * coalesce(token_amount, 0) AS w,
-           CASE WHEN pow(1.0001, (tickLower + tickUpper) / 2.0) * pow(10, decimals_diff) / px > 0
-                THEN ln(pow(1.0001, (tickLower + tickUpper) / 2.0) * pow(10, decimals_diff) / px) END AS x
-    FROM mint_hours
-),
-sig_mint_consensus AS (
-    SELECT ts, CASE WHEN ws <> 0 THEN wx / ws END AS value
-    FROM (SELECT ts, sum(w * x) FILTER (WHERE x IS NOT NULL) AS wx,
-                 sum(w) FILTER (WHERE x IS NOT NULL) AS ws
-          FROM mint_scored GROUP BY ts)
-),
-sig_cex AS (
-    SELECT timestamp AS ts,
-           CASE WHEN cex_in_usd + cex_out_usd <> 0
-                THEN (cex_in_usd - cex_out_usd) / (cex_in_usd + cex_out_usd) END AS value
-    FROM aligned
-),
-signals AS (
-    SELECT s.signal, s.ts, s.value, e.close
-    FROM (
-        SELECT 'trade_flow_imbalance' AS signal, ts, value FROM sig_trade
-        UNION ALL SELECT 'mint_volume_imbalance', ts, value FROM sig_mint_volume
-        UNION ALL SELECT 'mint_price_consensus', ts, value FROM sig_mint_consensus
-        UNION ALL SELECT 'cex_flow_imbalance', ts, value FROM sig_cex) s
-    JOIN eval_bars e ON s.ts = e.open_time
-),
-curve AS (
-    SELECT s.signal, t.halflife,
-           CASE WHEN regr_count(t.target, s.value) >= 2
-                 AND regr_sxx(t.target, s.value) * regr_syy(t.target, s.value) > 0
-                THEN regr_sxy(t.target, s.value)
-                     / sqrt(regr_sxx(t.target, s.value) * regr_syy(t.target, s.value)) END AS corr,
-           regr_count(t.target, s.value) AS n
-    FROM signals s JOIN eval_targets t ON s.ts = t.open_time
-    GROUP BY s.signal, t.halflife
-),
-ret_corr AS (
-    SELECT s.signal,
-           CASE WHEN regr_count(r.fwd_return, s.value) >= 2
-                 AND regr_sxx(r.fwd_return, s.value) * regr_syy(r.fwd_return, s.value) > 0
-                THEN regr_sxy(r.fwd_return, s.value)
-                     / sqrt(regr_sxx(r.fwd_return, s.value) * regr_syy(r.fwd_return, s.value)) END
-             AS corr_forward,
-           CASE WHEN regr_count(r.bwd_return, s.value) >= 2
-                 AND regr_sxx(r.bwd_return, s.value) * regr_syy(r.bwd_return, s.value) > 0
-                THEN regr_sxy(r.bwd_return, s.value)
-                     / sqrt(regr_sxx(r.bwd_return, s.value) * regr_syy(r.bwd_return, s.value)) END
-             AS corr_backward,
-           regr_count(r.fwd_return, s.value) AS n_forward,
-           regr_count(r.bwd_return, s.value) AS n_backward
-    FROM signals s JOIN eval_returns r ON s.ts = r.open_time
-    GROUP BY s.signal
-),
-names AS (
-    SELECT * FROM (VALUES ('trade_flow_imbalance'), ('mint_volume_imbalance'),
-                          ('mint_price_consensus'), ('cex_flow_imbalance')) AS t(signal)
-),
-stepped AS (
-    SELECT *, abs(corr) - lag(abs(corr)) OVER (PARTITION BY signal ORDER BY halflife) AS rise
-    FROM curve WHERE corr IS NOT NULL
-),
-shape AS (
-    SELECT n.signal,
-           arg_min(st.halflife, row(-round(abs(st.corr), 12), st.halflife)) AS peak_halflife,
-           arg_min(st.corr, row(-round(abs(st.corr), 12), st.halflife)) AS peak_corr,
-           coalesce(bool_and(coalesce(st.rise <= 1e-9, true)), true) AS decays
-    FROM names n LEFT JOIN stepped st ON n.signal = st.signal
-    GROUP BY n.signal
-),
-labelled AS (
-    SELECT sh.*, r.corr_forward, r.corr_backward,
-           CASE WHEN coalesce(sh.peak_halflife > 0 AND sh.peak_halflife < 168
-                              AND abs(sh.peak_corr) >= 0.02, false) THEN 'predictive'
-                WHEN coalesce(abs(r.corr_backward) >= 0.3, false)
-                     AND (coalesce(sh.decays, false) OR coalesce(abs(r.corr_forward) < 0.02, false))
-                THEN 'descriptive'
-                ELSE 'inconclusive' END AS label
-    FROM shape sh LEFT JOIN ret_corr r ON sh.signal = r.signal
-)
-"""
-)
-
-_EVAL = "WITH RECURSIVE " + _EVALUATION_CTES
-
-TRADE_FLOW_IMBALANCE_SQL = _EVAL + "SELECT ts AS ts_hour, value AS imbalance FROM sig_trade"
-MINT_VOLUME_IMBALANCE_SQL = _EVAL + "SELECT ts AS ts_hour, value AS imbalance FROM sig_mint_volume"
-MINT_PRICE_CONSENSUS_SQL = _EVAL + "SELECT ts AS ts_hour, value AS consensus FROM sig_mint_consensus"
-CEX_FLOW_IMBALANCE_SQL = _EVAL + "SELECT ts AS timestamp, value AS imbalance FROM sig_cex"
-SIGNALS_ON_BARS_SQL = _EVAL + "SELECT signal, ts, value, close FROM signals"
-SIGNAL_TARGET_PANEL_SQL = _EVAL + """SELECT s.signal, s.ts, t.halflife, s.value, t.target
-FROM signals s JOIN eval_targets t ON s.ts = t.open_time"""
-CORRELATION_CURVE_SQL = _EVAL + "SELECT signal, halflife, corr, n FROM curve"
-TRADE_FLOW_SIGNAL_REPORT_SQL = CORRELATION_CURVE_SQL + " WHERE signal = 'trade_flow_imbalance'"
-MINT_SIGNAL_REPORT_SQL = (
-    CORRELATION_CURVE_SQL + " WHERE signal IN ('mint_volume_imbalance', 'mint_price_consensus')"
-)
-CEX_FLOW_SIGNAL_REPORT_SQL = CORRELATION_CURVE_SQL + " WHERE signal = 'cex_flow_imbalance'"
-RETURN_CORRELATIONS_SQL = _EVAL + "SELECT * FROM ret_corr"
-CURVE_SHAPE_SQL = _EVAL + "SELECT signal, peak_halflife, peak_corr, decays FROM shape"
-CLASSIFY_SIGNALS_SQL = _EVAL + "SELECT signal, label FROM labelled"
-SIGNAL_CLASSIFICATION_SQL = _EVAL + """SELECT signal, peak_halflife, peak_corr, decays, corr_forward,
-       corr_backward, label FROM labelled"""
-_VENUE_CTES = """, venue_swap AS (
-    SELECT blockchain, project, date_trunc('hour', block_time AT TIME ZONE 'UTC') AS ts,
-           sum(CASE WHEN token_bought_symbol = 'WETH' THEN amount_usd ELSE 0 END) AS b,
-           sum(CASE WHEN token_sold_symbol = 'WETH' THEN amount_usd ELSE 0 END) AS s
-    FROM dex_trades
-    WHERE block_time >= TIMESTAMPTZ '2022-01-01 00:00:00+00'
-      AND block_time <  TIMESTAMPTZ '2026-01-01 00:00:00+00'
-      AND (token_bought_symbol = 'WETH' OR token_sold_symbol = 'WETH')
-    GROUP BY 1, 2, 3
-),
-venue_sig AS (
-    SELECT v.blockchain, v.project, v.ts, CASE WHEN b + s <> 0 THEN (b - s) / (b + s) END AS value
-    FROM venue_swap v JOIN eval_bars e ON v.ts = e.open_time
-),
-venue_curve AS (
-    SELECT v.blockchain, v.project, t.halflife,
-           CASE WHEN regr_count(t.target, v.value) >= 2
-                 AND regr_sxx(t.target, v.value) * regr_syy(t.target, v.value) > 0
-                THEN regr_sxy(t.target, v.value)
-                     / sqrt(regr_sxx(t.target, v.value) * regr_syy(t.target, v.value)) END AS corr,
-           regr_count(t.target, v.value) AS n
-    FROM venue_sig v JOIN eval_targets t ON v.ts = t.open_time
-    GROUP BY 1, 2, 3
-),
-venue_ret AS (
-    SELECT v.blockchain, v.project,
-           CASE WHEN regr_count(r.fwd_return, v.value) >= 2
-                 AND regr_sxx(r.fwd_return, v.value) * regr_syy(r.fwd_return, v.value) > 0
-                THEN regr_sxy(r.fwd_return, v.value)
-                     / sqrt(regr_sxx(r.fwd_return, v.value) * regr_syy(r.fwd_return, v.value)) END
-             AS corr_forward,
-           CASE WHEN regr_count(r.bwd_return, v.value) >= 2
-                 AND regr_sxx(r.bwd_return, v.value) * regr_syy(r.bwd_return, v.value) > 0
-                THEN regr_sxy(r.bwd_return, v.value)
-                     / sqrt(regr_sxx(r.bwd_return, v.value) * regr_syy(r.bwd_return, v.value)) END
-             AS corr_backward
-    FROM venue_sig v JOIN eval_returns r ON v.ts = r.open_time
-    GROUP BY 1, 2
-),
-venue_stepped AS (
-    SELECT *, abs(corr) - lag(abs(corr)) OVER (PARTITION BY blockchain, project ORDER BY halflife) AS rise
-    FROM venue_curve WHERE corr IS NOT NULL
-),
-venue_shape AS (
-    SELECT k.blockchain, k.project,
-           arg_min(st.halflife, row(-round(abs(st.corr), 12), st.halflife)) AS peak_halflife,
-           arg_min(st.corr, row(-round(abs(st.corr), 12), st.halflife)) AS peak_corr,
-           coalesce(bool_and(coalesce(st.rise <= 1e-9, true)), true) AS decays
-    FROM (SELECT DISTINCT blockchain, project FROM venue_curve) k
-    LEFT JOIN venue_stepped st ON k.blockchain = st.blockchain AND k.project = st.project
-    GROUP BY 1, 2
-),
-venue_labelled AS (
-    SELECT sh.*, r.corr_forward, r.corr_backward,
-           CASE WHEN coalesce(sh.peak_halflife > 0 AND sh.peak_halflife < 168
-                              AND abs(sh.peak_corr) >= 0.02, false) THEN 'predictive'
-                WHEN coalesce(abs(r.corr_backward) >= 0.3, false)
-                     AND (coalesce(sh.decays, false) OR coalesce(abs(r.corr_forward) < 0.02, false))
-                THEN 'descriptive'
-                ELSE 'inconclusive' END AS label
-    FROM venue_shape sh
-    LEFT JOIN venue_ret r ON sh.blockchain = r.blockchain AND sh.project = r.project
-)
-"""
-VENUE_TRADE_FLOW_CURVE_SQL = _EVAL + _VENUE_CTES + "SELECT blockchain, project, halflife, corr, n FROM venue_curve"
-VENUE_SIGNAL_CLASSIFICATION_SQL = (
-    _EVAL
-    + _VENUE_CTES
-    + """SELECT blockchain, project, peak_halflife, peak_corr, decays, corr_forward, corr_backward, label
-FROM venue_labelled"""
-)
-SIGNAL_LAG_PROFILE_SQL = _EVAL + """, positions AS (
-    SELECT open_time, row_number() OVER (ORDER BY open_time) - 1 AS i, bwd_return FROM eval_returns
-),
-lagged AS (
-    SELECT s.signal, l.lag, s.value, r.bwd_return
-    FROM signals s
-    JOIN positions a ON a.open_time = s.ts
-    CROSS JOIN (SELECT range AS lag FROM range(1, 25)) l
-    JOIN positions r ON r.i = a.i - (l.lag - 1)
-)
-SELECT signal, lag,
-       CASE WHEN regr_count(bwd_return, value) >= 2
-             AND regr_sxx(bwd_return, value) * regr_syy(bwd_return, value) > 0
-            THEN regr_sxy(bwd_return, value)
-                 / sqrt(regr_sxx(bwd_return, value) * regr_syy(bwd_return, value)) END AS corr,
-       regr_count(bwd_return, value) AS n
-FROM lagged
-GROUP BY 1, 2"""

@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsignals.functions.addresses import address
+from chainsignals.operators.flows import PANEL_COLUMNS, hourly_flow_panel
 from chainsignals.plans.workspace import prepare_session, work_dir
 from chainsignals.sources.schemas import ADDRESS_COLUMNS, TABLES, with_date_column
 from chainsignals.sources.sinks import read_dataset, write_dataset
 from chainsignals.sources.tables import read_table
+from chainsignals.sources.tokens import WETH
 
 
 def normalize_addresses(df: DataFrame, table: str) -> DataFrame:
-    """Lower-case the table's address columns; every other column is unchanged."""
-    return df.withColumns({c: address(c) for c in ADDRESS_COLUMNS[table]})
+    """The table's addresses and hashes as ``0x`` and lower-case hex digits, from text or bytes."""
+    return df.withColumns({c: address(c, df.schema[c].dataType) for c in ADDRESS_COLUMNS[table]})
 
 
 def with_block_date(df: DataFrame, time_col: str = "block_time") -> DataFrame:
@@ -55,11 +57,21 @@ def ingest_events(
 ) -> DataFrame:
     """Land one raw event table as a typed table, replacing the previous one, and read it back."""
     prepare_session(spark)
-    raw = read_table(spark, root, table)
+    return land_events(read_table(spark, root, table), table, out, time_col, partition_by)
+
+
+def land_events(
+    raw: DataFrame,
+    table: str,
+    out: str,
+    time_col: str = "block_time",
+    partition_by=("blockchain", "block_date"),
+) -> DataFrame:
+    """`ingest_events` for rows from anywhere, whose addresses may be bytes."""
     typed = with_block_date(normalize_addresses(raw, table), time_col)
     write_dataset(typed, out, partition_by=partition_by, sort_by=(time_col,), cluster_by=time_col)
     schema = with_date_column(TABLES[table], time_col)
-    return read_dataset(spark, out, schema).select(*ingested_columns(table, time_col))
+    return read_dataset(raw.sparkSession, out, schema).select(*ingested_columns(table, time_col))
 
 
 def ingest_dex_trades(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -77,6 +89,21 @@ def ingest_cex_flows(spark: SparkSession, root: str, out: str | None = None) ->
     return ingest_events(spark, root, "cex_flows", out or work_dir(spark, "cex_flows"))
 
 
+def panel_from_exports(
+    transfers: DataFrame, flows: DataFrame, trades: DataFrame, out: str, token: str = WETH
+) -> DataFrame:
+    """Land three exported event tables below ``out`` and build the hourly panel from what was landed.
+
+    Landed addresses are in one form and days are partitions, so the panel's filters on token,
+    chain and time are all done by the scan.
+    """
+    prepare_session(transfers.sparkSession)
+    exports = {"token_transfers": transfers, "cex_flows": flows, "dex_trades": trades}
+    landed = [land_events(df, name, f"{out}/{name}") for name, df in exports.items()]
+    write_dataset(hourly_flow_panel(*landed, token), f"{out}/panel", sort_by=("timestamp",))
+    return read_dataset(transfers.sparkSession, f"{out}/panel").select(*PANEL_COLUMNS)
+
+
 def ingest_pool_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pool mints (partitioned by day), pool creations and token metadata with lower-case addresses.
 

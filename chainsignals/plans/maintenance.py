@@ -1,10 +1,8 @@
 """Incremental maintenance of saved tables: bar upserts and panel backfills.
 
-Both jobs rewrite only the partitions they touch (dynamic partition
-overwrite) and are idempotent: running them again with the same input
-leaves the table unchanged. Before a partition is rewritten from data that
-includes its own old rows, the merged rows are checkpointed in the shared
-checkpoint folder so the write never reads the files it replaces.
+Both jobs read the saved table and write the changed one to a new folder. The old table is never
+touched, so a write that is interrupted loses nothing: run the job again, and switch readers to the new
+folder when it is complete. Running a job again on its own result changes nothing.
 """
 
 from __future__ import annotations
@@ -18,16 +16,16 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StructField, Struc
 from chainsignals.functions.time import utc_timestamp
 from chainsignals.operators import bars as B
 from chainsignals.operators import flows as FL
-from chainsignals.plans.workspace import materialize, prepare_session
+from chainsignals.plans.workspace import prepare_session
 from chainsignals.sources.bar_pages import explode_bar_pages
 from chainsignals.sources.schemas import BAR_COLUMNS, BAR_TABLE
-from chainsignals.sources.sinks import read_dataset, replace_partitions, write_dataset
+from chainsignals.sources.sinks import read_dataset, write_dataset
 
 # The bar table keeps the provenance of each bar, so a later page can be ranked against it.
 BAR_TABLE_COLUMNS = BAR_TABLE.fieldNames()
 
 
-def _ranked_bars(pages: DataFrame) -> DataFrame:
+def ranked_bars(pages: DataFrame) -> DataFrame:
     """Clean bars of ``pages`` with the page number and position they came from."""
     typed = B.type_bars(explode_bar_pages(pages))
     return B.first_landed(typed).select(*BAR_TABLE_COLUMNS)
@@ -36,24 +34,25 @@ def _ranked_bars(pages: DataFrame) -> DataFrame:
 def write_bar_table(pages: DataFrame, path: str) -> None:
     """Build the bar table from landed pages, replacing any previous table at ``path``."""
     prepare_session(pages.sparkSession)
-    write_dataset(_ranked_bars(pages), path, partition_by=B.SERIES_KEYS, sort_by=("open_time",))
+    write_dataset(ranked_bars(pages), path, partition_by=B.SERIES_KEYS, sort_by=("open_time",))
 
 
-def upsert_bar_pages(spark: SparkSession, path: str, pages: DataFrame) -> None:
-    """Merge newly landed pages into the bar table at ``path``.
+def _new_folder(path: str, out: str) -> str:
+    if out.rstrip("/") == path.rstrip("/"):
+        raise ValueError("write the changed table to another folder than the saved one")
+    return out
 
-    For every ``(symbol, interval, open_time)`` the bar from the lowest page
-    number, then lowest position, wins, whether it was landed earlier or now.
-    Only the series the new pages touch are rewritten.
+
+def upsert_bar_pages(spark: SparkSession, path: str, pages: DataFrame, out: str) -> None:
+    """Merge newly landed pages into the bar table at ``path``, and write the result to ``out``.
+
+    For every ``(symbol, interval, open_time)`` the bar from the lowest page number, then lowest
+    position, wins, whether it was landed earlier or now.
     """
     prepare_session(spark)
-    new = _ranked_bars(pages)
-    touched = new.select(*B.SERIES_KEYS).distinct()
     existing = read_dataset(spark, path, BAR_TABLE).select(*BAR_TABLE_COLUMNS)
-    old = existing.join(touched, list(B.SERIES_KEYS), "left_semi")
-    merged = old.unionByName(new.select(*BAR_TABLE_COLUMNS))
-    best = B.first_landed(merged).select(*BAR_TABLE_COLUMNS)
-    replace_partitions(materialize(best), path, B.SERIES_KEYS, sort_by=("open_time",))
+    merged = B.first_landed(existing.unionByName(ranked_bars(pages))).select(*BAR_TABLE_COLUMNS)
+    write_dataset(merged, _new_folder(path, out), partition_by=B.SERIES_KEYS, sort_by=("open_time",))
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
@@ -93,28 +92,19 @@ def backfill_panel(
     recomputed: DataFrame,
     start: str | dt.datetime,
     end: str | dt.datetime,
+    out: str,
 ) -> None:
-    """Replace the saved panel's hours in ``[start, end)`` with ``recomputed``.
-
-    ``recomputed`` must be the panel computed over exactly that window. Months
-    that straddle a bound keep their saved hours outside the window; hours
-    inside it come only from ``recomputed``. Months outside the window are not
-    touched. A month of the window left with no hour at all keeps its old
-    partition (dynamic overwrite only replaces partitions it writes); source
-    rows are append-only, so recomputing never empties a saved month.
+    """Write the panel at ``path`` to ``out``, with its hours in ``[start, end)`` from ``recomputed``.
+
+    ``recomputed`` must be the panel computed over exactly that window. Saved hours in the window that
+    it doesn't have are gone from the result, and hours outside the window stay as they are.
     """
     prepare_session(spark)
     lo, hi = utc_timestamp(start), utc_timestamp(end)
-    saved = read_dataset(spark, path, PANEL_TABLE)
-    # Months whose partitions the backfill rewrites.
-    first = lo.date().replace(day=1)
-    last = (hi - dt.timedelta(microseconds=1)).date().replace(day=1)
-    in_months = (F.col("panel_month") >= F.lit(first)) & (F.col("panel_month") <= F.lit(last))
     in_window = (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
-    kept = saved.where(in_months & ~in_window).select(*FL.PANEL_COLUMNS)
+    kept = read_dataset(spark, path, PANEL_TABLE).where(~in_window).select(*FL.PANEL_COLUMNS)
     fresh = recomputed.where(in_window).select(*FL.PANEL_COLUMNS)
-    merged = _with_panel_month(kept.unionByName(fresh))
-    replace_partitions(materialize(merged), path, ("panel_month",), sort_by=("timestamp",))
+    write_panel(kept.unionByName(fresh), _new_folder(path, out))
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:

@@ -25,71 +25,6 @@ def pool_token_metadata(spark: SparkSession, root: str) -> DataFrame:
     return L.pool_token_metadata(pools, erc20, CHAIN)
 
 
-# Pools with both legs' Ethereum metadata; shared by the pool and mint statements below.
-MINT_CTES = """
-stable_tokens AS (
-    SELECT * FROM (VALUES
-        ('0xa0b8c78c67e59daaa3a444d907e623cff972afdd', 'USDC'),
-        ('0xdac14f8ea146dfb3ddcfde77f7fdea10c62c605c', 'USDT'),
-        ('0x6b174738a916148dcb848a620f94ccaa3e6f5914', 'DAI')) AS t(token_address, symbol)
-),
-meta AS (
-    SELECT lower(contract_address) AS addr, symbol, decimals
-    FROM erc20_tokens WHERE blockchain = 'ethereum'
-),
-pools AS (
-    SELECT lower(p.pool) AS pool, lower(p.token0) AS token0, lower(p.token1) AS token1, p.fee,
-           e0.symbol AS token0_symbol, e0.decimals AS token0_decimals,
-           e1.symbol AS token1_symbol, e1.decimals AS token1_decimals,
-           CASE WHEN s0.token_address IS NOT NULL THEN 1 ELSE 0 END AS token0_is_stable,
-           CASE WHEN s1.token_address IS NOT NULL THEN 1 ELSE 0 END AS token1_is_stable
-    FROM pool_created p
-    LEFT JOIN meta e0 ON lower(p.token0) = e0.addr
-    LEFT JOIN meta e1 ON lower(p.token1) = e1.addr
-    LEFT JOIN stable_tokens s0 ON lower(p.token0) = s0.token_address
-    LEFT JOIN stable_tokens s1 ON lower(p.token1) = s1.token_address
-),
-target_pools AS (
-    SELECT pool, token0, token1, fee, token0_decimals, token1_decimals,
-           token0_is_stable <> 1 AS zero_to_one
-    FROM pools
-    WHERE token0_is_stable + token1_is_stable = 1
-      AND (token0 = '0xc02a0c5c300033c324e1db4e9db414770aa70a45'
-           OR token1 = '0xc02a0c5c300033c324e1db4e9db414770aa70a45')
-),
-single_sided AS (
-    SELECT * FROM pool_mints
-    WHERE evt_block_time > TIMESTAMPTZ '2022-01-01 00:00:00+00'
-      AND ((coalesce(CAST(amount0 AS DOUBLE), 0) = 0 AND coalesce(CAST(amount1 AS DOUBLE), 0) > 0)
-        OR (coalesce(CAST(amount1 AS DOUBLE), 0) = 0 AND coalesce(CAST(amount0 AS DOUBLE), 0) > 0))
-),
-matched AS (
-    SELECT m.evt_block_time AT TIME ZONE 'UTC' AS block_time, p.pool, p.fee, p.zero_to_one,
-           m.tickLower, m.tickUpper, m.amount0, m.amount1, p.token0_decimals, p.token1_decimals
-    FROM single_sided m JOIN target_pools p ON lower(m.contract_address) = p.pool
-),
-oriented AS (
-    SELECT block_time, pool, fee, zero_to_one,
-           CASE WHEN zero_to_one THEN tickLower ELSE -tickUpper END AS tickLower,
-           CASE WHEN zero_to_one THEN tickUpper ELSE -tickLower END AS tickUpper,
-           CASE WHEN zero_to_one THEN token0_decimals - token1_decimals
-                ELSE token1_decimals - token0_decimals END AS decimals_diff,
-           CASE WHEN zero_to_one THEN CAST(amount0 AS DOUBLE) / pow(10, token0_decimals)
-                ELSE CAST(amount1 AS DOUBLE) / pow(10, token1_decimals) END AS token_amount,
-           CASE WHEN zero_to_one THEN CAST(amount1 AS DOUBLE) / pow(10, token1_decimals)
-                ELSE CAST(amount0 AS DOUBLE) / pow(10, token0_decimals) END AS stable_amount
-    FROM matched
-)
-"""
-
-POOL_TOKEN_METADATA_SQL = (
-    "WITH "
-    + MINT_CTES
-    + """SELECT pool, token0, token1, fee, token0_symbol, token0_decimals, token1_symbol,
-       token1_decimals FROM pools"""
-)
-
-
 def stable_leg_flags(spark: SparkSession, root: str) -> DataFrame:
     """Which legs of every created pool are stablecoins (0/1)."""
     (pools,) = _read(spark, root, "pool_created")
@@ -98,27 +33,12 @@ def stable_leg_flags(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-STABLE_LEG_FLAGS_SQL = """
-SELECT lower(pool) AS pool,
-       CASE WHEN lower(token0) IN ('0xa0b8c78c67e59daaa3a444d907e623cff972afdd',
-            '0xdac14f8ea146dfb3ddcfde77f7fdea10c62c605c', '0x6b174738a916148dcb848a620f94ccaa3e6f5914')
-            THEN 1 ELSE 0 END AS token0_is_stable,
-       CASE WHEN lower(token1) IN ('0xa0b8c78c67e59daaa3a444d907e623cff972afdd',
-            '0xdac14f8ea146dfb3ddcfde77f7fdea10c62c605c', '0x6b174738a916148dcb848a620f94ccaa3e6f5914')
-            THEN 1 ELSE 0 END AS token1_is_stable
-FROM pool_created
-"""
-
-
 def target_pools(spark: SparkSession, root: str) -> DataFrame:
     """Pools pairing WETH with exactly one stablecoin, with orientation and leg decimals."""
     pools, erc20 = _read(spark, root, "pool_created", "erc20_tokens")
     return L.target_pools(pools, erc20, chain=CHAIN)
 
 
-TARGET_POOLS_SQL = "WITH " + MINT_CTES + "SELECT * FROM target_pools"
-
-
 def single_sided_mints(spark: SparkSession, root: str) -> DataFrame:
     """Mints after 2022-01-01 that deposit only one of the two tokens."""
     (mints,) = _read(spark, root, "pool_mints")
@@ -128,14 +48,6 @@ def single_sided_mints(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-SINGLE_SIDED_MINTS_SQL = (
-    "WITH "
-    + MINT_CTES
-    + """SELECT evt_block_time AT TIME ZONE 'UTC' AS evt_block_time, evt_tx_hash, evt_index,
-       contract_address, tickLower, tickUpper, amount0, amount1 FROM single_sided"""
-)
-
-
 def _matched(spark: SparkSession, root: str) -> DataFrame:
     mints, pools, erc20 = _read(spark, root, "pool_mints", "pool_created", "erc20_tokens")
     return L.mints_on_target_pools(mints, pools, erc20, chain=CHAIN, after=AFTER)
@@ -146,9 +58,6 @@ def mints_on_target_pools(spark: SparkSession, root: str) -> DataFrame:
     return _matched(spark, root)
 
 
-MINTS_ON_TARGET_POOLS_SQL = "WITH " + MINT_CTES + "SELECT * FROM matched"
-
-
 def oriented_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Target-pool mint ticks oriented as stablecoin per WETH."""
     m = _matched(spark, root)
@@ -156,22 +65,12 @@ def oriented_ticks(spark: SparkSession, root: str) -> DataFrame:
     return m.select("block_time", "pool", "zero_to_one", t["tickLower"].alias("tickLower"), t["tickUpper"].alias("tickUpper"))
 
 
-ORIENTED_TICKS_SQL = (
-    "WITH " + MINT_CTES + "SELECT block_time, pool, zero_to_one, tickLower, tickUpper FROM oriented"
-)
-
-
 def mint_decimals_diff(spark: SparkSession, root: str) -> DataFrame:
     """WETH decimals minus stablecoin decimals per target-pool mint."""
     m = _matched(spark, root)
     return m.select("block_time", "pool", "zero_to_one", L.decimals_diff().alias("decimals_diff"))
 
 
-MINT_DECIMALS_DIFF_SQL = (
-    "WITH " + MINT_CTES + "SELECT block_time, pool, zero_to_one, decimals_diff FROM oriented"
-)
-
-
 def scaled_mint_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Raw mint amounts scaled by decimals into WETH and stablecoin units."""
     m = _matched(spark, root)
@@ -182,11 +81,6 @@ def scaled_mint_amounts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-SCALED_MINT_AMOUNTS_SQL = (
-    "WITH " + MINT_CTES + "SELECT block_time, pool, zero_to_one, token_amount, stable_amount FROM oriented"
-)
-
-
 def mints(spark: SparkSession, root: str) -> DataFrame:
     """The out-of-range mint rows, not written."""
     mints_, pools, erc20 = _read(spark, root, "pool_mints", "pool_created", "erc20_tokens")
@@ -200,20 +94,6 @@ def out_of_range_mints(spark: SparkSession, root: str, out: str | None = None) -
     return read_dataset(spark, path).select(*L.OUT_OF_RANGE_COLUMNS)
 
 
-OUT_OF_RANGE_MINTS_SQL = "WITH " + MINT_CTES + "SELECT * FROM oriented"
-
-
 def tick_prices(spark: SparkSession, root: str) -> DataFrame:
     """Stablecoin-per-WETH prices at the lower, upper and middle tick of every mint."""
     return L.tick_prices(mints(spark, root))
-
-
-TICK_PRICES_SQL = (
-    "WITH "
-    + MINT_CTES
-    + """SELECT block_time, pool,
-       pow(1.0001, tickLower) * pow(10, decimals_diff) AS price_lower,
-       pow(1.0001, tickUpper) * pow(10, decimals_diff) AS price_upper,
-       pow(1.0001, (tickLower + tickUpper) / 2.0) * pow(10, decimals_diff) AS price_mid
-FROM oriented"""
-)

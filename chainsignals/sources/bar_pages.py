@@ -27,12 +27,16 @@ def parse_payload(payload: F.Column) -> F.Column:
 
 
 def _parsed(payload: F.Column) -> F.Column:
-    return F.from_json(payload, _PAYLOAD_SCHEMA, {"mode": "FAILFAST"})
+    # The parser stops at the end of the first value. Inside an object in an array, text after the
+    # page's own array is malformed instead of ignored.
+    wrapped = F.concat(F.lit('[{"bars":'), payload, F.lit("}]"))
+    schema = f"array<struct<bars: {_PAYLOAD_SCHEMA}>>"
+    return F.from_json(wrapped, schema, {"mode": "FAILFAST"})[0]["bars"]
 
 
 def _checked(payload: F.Column, parsed: F.Column) -> F.Column:
     return F.when(
-        payload.isNotNull() & parsed.isNull(),
+        payload.isNotNull() & (parsed.isNull() | ~payload.rlike(r"(?s)^\s*\[.*\]\s*$")),
         F.raise_error(F.lit("bar page payload is not a JSON array of arrays")),
     ).otherwise(parsed)
 
@@ -58,11 +62,11 @@ def explode_bar_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         F.posexplode(_checked(F.col("payload"), F.col("_bars"))).alias("position", "bar"),
     )
     checked = F.when(
-        F.size("bar") != len(BAR_FIELDS),
+        F.col("bar").isNull() | (F.size("bar") != len(BAR_FIELDS)),
         F.raise_error(
             F.concat(
                 F.lit("bar is not a 12-element array: "),
-                F.to_json(F.col("bar")),
+                F.coalesce(F.to_json(F.col("bar")), F.lit("null")),
             )
         ),
     ).otherwise(F.col("bar"))

@@ -120,6 +120,7 @@ TABLES: dict[str, StructType] = {
     "pool_created": POOL_CREATED,
     "erc20_tokens": ERC20_TOKENS,
     "bar_pages": BAR_PAGES,
+    "minute_bar_pages": BAR_PAGES,
 }
 
 # Address columns per table; ingest lower-cases exactly these.

@@ -32,9 +32,3 @@ def stable_addresses(stables=STABLECOINS) -> list[str]:
         addr = item[0] if isinstance(item, (tuple, list)) else item
         out.append(normalize_address_literal(addr))
     return out
-
-
-def token_list(spark: SparkSession, pairs=STABLECOINS) -> DataFrame:
-    """Inline ``(token_address, symbol)`` dimension, by default the three stablecoins."""
-    rows = [(normalize_address_literal(a), s) for a, s in pairs]
-    return spark.createDataFrame(rows, "token_address string, symbol string")

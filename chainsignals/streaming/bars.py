@@ -1,27 +1,22 @@
 """Streaming ingest of landed price-bar pages into the clean bar table.
 
-Pages are processed in the order they land. Each micro-batch is merged into
-the bar table keyed by ``(symbol, interval, open_time)`` with the clean-bar
-rule (lowest page number, then lowest position, wins), whichever batch
-landed the bar. The merge is idempotent, so replaying a batch after a crash
-or restart never doubles or loses a bar. A malformed page fails the stream.
+Every micro-batch saves its clean bars with the page and position that they came from. Readers keep,
+for each ``(symbol, interval, open_time)``, the bar from the lowest page and then the lowest position,
+whichever batch landed it. Replaying a batch after a crash never doubles or loses a bar. A malformed
+page fails the stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from chainsignals.plans.maintenance import read_bar_table, upsert_bar_pages, write_bar_table
+from chainsignals.operators import bars as B
+from chainsignals.plans.maintenance import ranked_bars
 from chainsignals.plans.workspace import prepare_session
-from chainsignals.sources.schemas import BAR_PAGES
-from chainsignals.streaming.flows import read_landing
-from chainsignals.streaming.upsert import table_exists
-
-_BAR_TABLE_PROBE = StructType(
-    [StructField("page_no", LongType()), StructField("position", IntegerType())]
-)
+from chainsignals.sources.schemas import BAR_COLUMNS, BAR_PAGES, BAR_TABLE
+from chainsignals.streaming.batches import batch_writer, read_batches
+from chainsignals.streaming.flows import read_landing, run_stream
 
 
 def start_bar_stream(
@@ -30,25 +25,14 @@ def start_bar_stream(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the bar table at ``table`` current from pages landing in ``landing``."""
     prepare_session(spark)
     pages = read_landing(spark, landing, BAR_PAGES, max_files_per_trigger)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if table_exists(session, table, _BAR_TABLE_PROBE):
-            upsert_bar_pages(session, table, batch)
-        else:
-            write_bar_table(batch, table)
-
-    writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return run_stream(pages, "append", checkpoint, available_now, batch_writer(table, ranked_bars))
 
 
 def read_bars(spark: SparkSession, table: str) -> DataFrame:
     """The streamed bar table in clean-bar column order."""
-    return read_bar_table(spark, table)
+    return B.first_landed(read_batches(spark, table, BAR_TABLE)).select(*BAR_COLUMNS)

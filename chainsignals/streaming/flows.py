@@ -5,9 +5,9 @@ block time. Each job is a stateful streaming aggregation in *update* mode
 with no watermark: Spark keeps one running total per hour in its
 checkpointed state store (state grows with the number of hours, not rows),
 so a late row updates its hour and nothing is dropped for lateness. Every
-micro-batch's updated hours are upserted into a Parquet table partitioned by
-UTC month (at most 720 hourly rows each). Restarting from the checkpoint
-resumes after the last committed file without losing or double-counting rows.
+micro-batch saves its updated hours in a folder of its own, and readers take the
+newest row of each hour. Restarting from the checkpoint resumes after the last
+committed file without losing or double-counting rows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -29,7 +28,7 @@ from chainsignals.operators import flows as FL
 from chainsignals.plans.workspace import prepare_session
 from chainsignals.sources.schemas import CEX_FLOWS, DEX_TRADES, TOKEN_TRANSFERS
 from chainsignals.sources.tokens import WETH
-from chainsignals.streaming.upsert import upsert_by_key
+from chainsignals.streaming.batches import batch_writer, newest_rows
 
 SWAP_FLOW_TABLE = StructType(
     [
@@ -38,7 +37,6 @@ SWAP_FLOW_TABLE = StructType(
         StructField("n_swaps", LongType()),
         StructField("weth_bought_usd", DoubleType()),
         StructField("weth_sold_usd", DoubleType()),
-        StructField("ts_month", DateType()),
     ]
 )
 
@@ -48,22 +46,22 @@ PANEL_TABLE = StructType(
         StructField(name, LongType() if name.endswith("_count") or name == "air_count_proxy" else DoubleType())
         for name in FL.PANEL_COLUMNS[1:]
     ]
-    + [StructField("panel_month", DateType())]
 )
 
 
 def read_landing(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A landing folder of Parquet files as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+    """A landing folder of Parquet files as a stream, oldest files first; by default all there are at once."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_stream(rows: DataFrame, mode: str, checkpoint: str, available_now: bool, write) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``write``; by default it ends when it has caught up."""
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -80,7 +78,7 @@ def start_swap_flow_stream(
     start="2022-01-01",
     end="2026-01-01",
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the hourly swap-flow table at ``table`` current from trades landing in ``landing``."""
     prepare_session(spark)
@@ -88,20 +86,13 @@ def start_swap_flow_stream(
     matched = FL.project_symbol_trades(trades, chain, project, symbol, start, end)
     hourly = FL.swap_volume(matched)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("ts_month", F.trunc(F.to_date("ts_hour"), "month"))
-        upsert_by_key(batch.sparkSession, table, rows, ["ts_hour"], ["ts_month"], SWAP_FLOW_TABLE, ("ts_hour",))
-
-    writer = (
-        hourly.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-    )
-    return _run(writer, available_now)
+    write = batch_writer(table, lambda batch: batch.select(*SWAP_FLOW_TABLE.fieldNames()))
+    return run_stream(hourly, "update", checkpoint, available_now, write)
 
 
 def read_swap_flow_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(SWAP_FLOW_TABLE).parquet(table).select("ts_hour", *FL.SWAP_FLOW_COLUMNS)
+    """The streamed swap-flow table, one row per hour."""
+    return newest_rows(spark, table, SWAP_FLOW_TABLE, ["ts_hour"])
 
 
 def start_flow_panel_stream(
@@ -116,7 +107,7 @@ def start_flow_panel_stream(
     start="2024-01-01",
     end="2026-01-01",
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the hourly flow panel at ``table`` current from three landing folders.
 
@@ -137,7 +128,7 @@ def start_flow_panel_stream(
     )
     sums = FL.aggregate_measures(union, FL.PANEL_MEASURES, keys=("token",))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def panel_rows(batch: DataFrame) -> DataFrame:
         filled = batch.select(
             "token",
             "timestamp",
@@ -146,23 +137,14 @@ def start_flow_panel_stream(
                 for n, k in FL.PANEL_MEASURES
             ],
         )
-        panel = FL.with_panel_ratios(filled).withColumn(
-            "panel_month", F.trunc(F.to_date("timestamp"), "month")
-        )
-        upsert_by_key(
-            batch.sparkSession, table, panel, ["token", "timestamp"], ["panel_month"], PANEL_TABLE, ("timestamp",)
-        )
+        return FL.with_panel_ratios(filled).select(*PANEL_TABLE.fieldNames())
 
-    writer = (
-        sums.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-    )
-    return _run(writer, available_now)
+    return run_stream(sums, "update", checkpoint, available_now, batch_writer(table, panel_rows))
 
 
 def read_panel_table(spark: SparkSession, table: str, token: str | None = WETH) -> DataFrame:
-    df = spark.read.schema(PANEL_TABLE).parquet(table)
+    """The streamed panel of one token, or of all with the token first for None."""
+    df = newest_rows(spark, table, PANEL_TABLE, ["token", "timestamp"])
     if token is None:
         return df.select("token", *FL.PANEL_COLUMNS)
     return df.where(F.col("token") == F.lit(token)).select(*FL.PANEL_COLUMNS)

@@ -32,7 +32,7 @@ def start_mint_stream(
     chain: str = "ethereum",
     after="2022-01-01",
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append oriented, scaled single-sided mints from ``landing`` to the Parquet sink ``sink``."""
     prepare_session(spark)

@@ -78,8 +78,3 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns=None,
     assert len(a) == len(e), f"row counts differ: {len(a)} != {len(e)}"
     for ra, re_ in zip(a, e):
         assert all(_close(x, y, rel) for x, y in zip(ra, re_)), f"row differs:\n got {ra}\nwant {re_}"
-
-
-def spark_rows(df) -> pd.DataFrame:
-    """Collect a (small) Spark result into pandas for comparison."""
-    return df.toPandas()

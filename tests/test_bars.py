@@ -7,14 +7,14 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql.utils import CapturedException
 
 from chainsignals.operators import bars as B
 from chainsignals.sources.bar_pages import explode_bar_pages
 from chainsignals.sources.schemas import BAR_PAGES
 
-FAILURES = (PySparkException, CapturedException, Exception)
+MALFORMED = "not a JSON array of arrays|MALFORMED_RECORD_IN_PARSING"
 
 
 def _python_bars(root):
@@ -80,27 +80,49 @@ def test_empty_page_gives_no_rows(spark):
     assert explode_bar_pages(df).count() == 0
 
 
+GOOD_BAR = [1640995200000, "1.0", "2.0", "0.5", "1.5", "3", 1640998799999, "4", 5, "1", "2", "0"]
+
+
 @pytest.mark.parametrize(
-    "payload",
+    "payload,message",
     [
-        # Made-up malformed responses: an error object, a truncated array, a short bar.
-        '{"code": -1121, "msg": "Invalid symbol."}',
-        '[[1640995200000, "1.0"',
-        '[[1640995200000, "1.0", "2.0"]]',
+        # Made-up malformed responses.
+        ('{"code": -1121, "msg": "Invalid symbol."}', MALFORMED),
+        ('[[1640995200000, "1.0"', MALFORMED),
+        ('[[1640995200000, "1.0", "2.0"]]', "not a 12-element array"),
+        ("[null]", "not a 12-element array: null"),
+        (json.dumps([GOOD_BAR]) + '{"code": -1}', MALFORMED),
+        (json.dumps([GOOD_BAR]) + " [1]", MALFORMED),
+        (json.dumps([GOOD_BAR]) + " later", MALFORMED),
+        (json.dumps([GOOD_BAR]) + "]", MALFORMED),
+        ("", MALFORMED),
     ],
 )
-def test_malformed_payload_fails(spark, payload):
-    with pytest.raises(FAILURES):
+def test_malformed_payload_fails(spark, payload, message):
+    with pytest.raises((PySparkException, Py4JJavaError), match=message):
         explode_bar_pages(_pages(spark, [("X", "1h", 0, payload)])).collect()
 
 
-def test_unparsable_number_fails(spark):
-    bar = [1640995200000, "1.0", "2.0", "0.5", "abc", "3", 1640998799999, "4", 5, "1", "2", "0"]
+@pytest.mark.parametrize("field,text,kind", [(4, "abc", "double"), (4, "12d", "double"), (2, " 1", "double"), (8, "5L", "long"), (8, "5.0", "long")])
+def test_unparsable_number_fails(spark, field, text, kind):
+    bar = [*GOOD_BAR[:field], text, *GOOD_BAR[field + 1 :]]
     df = _pages(spark, [("X", "1h", 0, json.dumps([bar]))])
-    with pytest.raises(FAILURES):
+    with pytest.raises(PySparkException, match=f"cannot parse .* as {kind}: {text}"):
         B.type_bars(explode_bar_pages(df)).collect()
 
 
+def test_numbers_in_other_forms_are_read(spark):
+    bar = [*GOOD_BAR[:1], "NaN", "-Infinity", "1e3", ".5", *GOOD_BAR[5:]]
+    row = B.type_bars(explode_bar_pages(_pages(spark, [("X", "1h", 0, f" {json.dumps([bar])} ")]))).first()
+    assert str(row["open"]) == "nan" and (row["high"], row["low"], row["close"]) == (float("-inf"), 1000.0, 0.5)
+
+
+def test_series_of_empty_pages_has_no_coverage_row(spark):
+    pages = _pages(spark, [("X", "1h", 0, json.dumps([GOOD_BAR])), ("X", "1h", 1, "[]"), ("Y", "1h", 0, "[]")])
+    found = [(r["symbol"], r["n_bars"], r["empty_pages"]) for r in B.series_coverage(pages).collect()]
+    assert found == [("X", 1, 1)]
+
+
 def test_lowest_page_then_position_wins_regardless_of_order(spark):
     def bar(t, close):
         return [t, "1", "2", "0.5", close, "3", t + 3599999, "4", 5, "1", "2", "0"]

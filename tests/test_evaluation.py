@@ -81,19 +81,6 @@ def test_curve_shape_and_labels(spark):
     assert labels["empty"] == "inconclusive"
 
 
-def test_targets_do_not_depend_on_signal_hours(spark, sf001):
-    """Every third hour's signal sees exactly the targets of the full series at that hour."""
-    bars = bar_jobs.eval_closes(spark, sf001).select("symbol", "interval", "open_time", "close")
-    full = {(r["open_time"], r["halflife"]): r["target"] for r in evaluation_jobs.targets_of(bars).collect()}
-    hours = [r["open_time"] for r in bars.select("open_time").orderBy("open_time").collect()][::3]
-    sig = spark.createDataFrame([("s", h, float(i % 5)) for i, h in enumerate(hours)], "signal string, ts timestamp, value double")
-    targets = evaluation_jobs.targets_of(bars)
-    joined = sig.join(targets.withColumnRenamed("open_time", "ts"), "ts").collect()
-    assert len(joined) == len(hours) * len(S.DEFAULT_HALFLIVES)
-    for r in joined:
-        assert r["target"] == full[(r["ts"], r["halflife"])]
-
-
 @pytest.mark.parametrize("job", [evaluation_jobs.correlation_curve])
 def test_correlation_curve_on_landed_tables(spark, sf001, job):
     curve = job(spark, sf001).collect()

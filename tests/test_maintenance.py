@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainsignals.operators import bars as B
@@ -28,11 +29,13 @@ def test_bar_upsert_equals_full_rebuild(spark, sf001, scratch):
     write_bar_table(pages.where(F.col("fetched_at") < F.lit(cutoff)), path)
     later = pages.where(F.col("fetched_at") >= F.lit(cutoff))
     assert later.count() > 0
-    upsert_bar_pages(spark, path, later)
+    upsert_bar_pages(spark, path, later, f"{path}-2")
     full = B.clean_bars(pages).toPandas()
-    assert_same_rows(read_bar_table(spark, path).toPandas(), full)
-    upsert_bar_pages(spark, path, later)
-    assert_same_rows(read_bar_table(spark, path).toPandas(), full)
+    assert_same_rows(read_bar_table(spark, f"{path}-2").toPandas(), full)
+    upsert_bar_pages(spark, f"{path}-2", later, f"{path}-3")
+    assert_same_rows(read_bar_table(spark, f"{path}-3").toPandas(), full)
+    with pytest.raises(ValueError, match="another folder"):
+        upsert_bar_pages(spark, path, later, path)
 
 
 def test_panel_backfill_equals_full_panel(spark, sf001, scratch):
@@ -43,5 +46,15 @@ def test_panel_backfill_equals_full_panel(spark, sf001, scratch):
     full = flow_jobs.flow_panel(spark, sf001).toPandas()
     for _ in range(2):
         recomputed = flow_jobs.flow_panel_between(spark, sf001, "2024-07-01", "2026-01-01")
-        backfill_panel(spark, path, recomputed, "2024-07-01", "2026-01-01")
+        saved, path = path, f"{path}-next"
+        backfill_panel(spark, saved, recomputed, "2024-07-01", "2026-01-01", path)
         assert_same_rows(read_panel(spark, path).toPandas(), full)
+
+
+def test_backfill_empties_a_month(spark, sf001, scratch):
+    panel = flow_jobs.flow_panel_between(spark, sf001, "2024-01-01", "2024-04-01")
+    write_panel(panel, f"{scratch}/panel")
+    none = panel.where("false")
+    backfill_panel(spark, f"{scratch}/panel", none, "2024-02-01", "2024-03-01", f"{scratch}/next")
+    months = {r["timestamp"].month for r in read_panel(spark, f"{scratch}/next").collect()}
+    assert months == {1, 3}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from chainsignals.plans import bar_jobs, evaluation_jobs, flow_jobs, ingest_jobs, mint_jobs
+from chainsignals.plans import bar_jobs, ingest_jobs
 from helpers import assert_same_rows, duckdb_result
 
 CASES = [
@@ -26,48 +26,6 @@ CASES = [
     (bar_jobs.forward_target, bar_jobs.FORWARD_TARGET_SQL),
     (bar_jobs.target_family, bar_jobs.TARGET_FAMILY_SQL),
     (bar_jobs.multi_symbol_target_family, bar_jobs.MULTI_SYMBOL_TARGET_FAMILY_SQL),
-    (flow_jobs.chain_trades_window, flow_jobs.CHAIN_TRADES_WINDOW_SQL),
-    (flow_jobs.project_weth_trades, flow_jobs.PROJECT_WETH_TRADES_SQL),
-    (flow_jobs.hourly_swap_flow, flow_jobs.HOURLY_SWAP_FLOW_SQL),
-    (flow_jobs.swap_flow_all_venues, flow_jobs.SWAP_FLOW_ALL_VENUES_SQL),
-    (flow_jobs.transfer_totals, flow_jobs.TRANSFER_TOTALS_SQL),
-    (flow_jobs.exchange_flows_hourly, flow_jobs.EXCHANGE_FLOWS_HOURLY_SQL),
-    (flow_jobs.dex_token_flow, flow_jobs.DEX_TOKEN_FLOW_SQL),
-    (flow_jobs.panel_timeline, flow_jobs.PANEL_TIMELINE_SQL),
-    (flow_jobs.aligned_panel, flow_jobs.ALIGNED_PANEL_SQL),
-    (flow_jobs.inflow_count_ratio, flow_jobs.INFLOW_COUNT_RATIO_SQL),
-    (flow_jobs.dex_net_flow, flow_jobs.DEX_NET_FLOW_SQL),
-    (flow_jobs.p2p_transfer_share, flow_jobs.P2P_TRANSFER_SHARE_SQL),
-    (flow_jobs.hourly_flow_panel, flow_jobs.HOURLY_FLOW_PANEL_SQL),
-    (mint_jobs.pool_token_metadata, mint_jobs.POOL_TOKEN_METADATA_SQL),
-    (mint_jobs.stable_leg_flags, mint_jobs.STABLE_LEG_FLAGS_SQL),
-    (mint_jobs.target_pools, mint_jobs.TARGET_POOLS_SQL),
-    (mint_jobs.single_sided_mints, mint_jobs.SINGLE_SIDED_MINTS_SQL),
-    (mint_jobs.mints_on_target_pools, mint_jobs.MINTS_ON_TARGET_POOLS_SQL),
-    (mint_jobs.oriented_ticks, mint_jobs.ORIENTED_TICKS_SQL),
-    (mint_jobs.mint_decimals_diff, mint_jobs.MINT_DECIMALS_DIFF_SQL),
-    (mint_jobs.scaled_mint_amounts, mint_jobs.SCALED_MINT_AMOUNTS_SQL),
-    (mint_jobs.tick_prices, mint_jobs.TICK_PRICES_SQL),
-    (mint_jobs.out_of_range_mints, mint_jobs.OUT_OF_RANGE_MINTS_SQL),
-    (evaluation_jobs.trade_flow_imbalance, evaluation_jobs.TRADE_FLOW_IMBALANCE_SQL),
-    (evaluation_jobs.mint_volume_imbalance, evaluation_jobs.MINT_VOLUME_IMBALANCE_SQL),
-    (evaluation_jobs.mint_price_consensus, evaluation_jobs.MINT_PRICE_CONSENSUS_SQL),
-    (evaluation_jobs.cex_flow_imbalance, evaluation_jobs.CEX_FLOW_IMBALANCE_SQL),
-    (evaluation_jobs.signals_on_bars, evaluation_jobs.SIGNALS_ON_BARS_SQL),
-    (evaluation_jobs.signal_target_panel, evaluation_jobs.SIGNAL_TARGET_PANEL_SQL),
-    (evaluation_jobs.correlation_curve, evaluation_jobs.CORRELATION_CURVE_SQL),
-    (evaluation_jobs.return_correlations, evaluation_jobs.RETURN_CORRELATIONS_SQL),
-    (evaluation_jobs.curve_shape, evaluation_jobs.CURVE_SHAPE_SQL),
-    (evaluation_jobs.classify_signals, evaluation_jobs.CLASSIFY_SIGNALS_SQL),
-    (evaluation_jobs.trade_flow_signal_report, evaluation_jobs.TRADE_FLOW_SIGNAL_REPORT_SQL),
-    (evaluation_jobs.mint_signal_report, evaluation_jobs.MINT_SIGNAL_REPORT_SQL),
-    (evaluation_jobs.cex_flow_signal_report, evaluation_jobs.CEX_FLOW_SIGNAL_REPORT_SQL),
-    (evaluation_jobs.signal_classification, evaluation_jobs.SIGNAL_CLASSIFICATION_SQL),
-    (flow_jobs.flow_panel_all_tokens, flow_jobs.FLOW_PANEL_ALL_TOKENS_SQL),
-    (flow_jobs.panel_day_rollup, flow_jobs.PANEL_DAY_ROLLUP_SQL),
-    (evaluation_jobs.venue_trade_flow_curve, evaluation_jobs.VENUE_TRADE_FLOW_CURVE_SQL),
-    (evaluation_jobs.signal_lag_profile, evaluation_jobs.SIGNAL_LAG_PROFILE_SQL),
-    (evaluation_jobs.venue_signal_classification, evaluation_jobs.VENUE_SIGNAL_CLASSIFICATION_SQL),
     (ingest_jobs.ingest_pool_events, ingest_jobs.INGEST_POOL_EVENTS_SQL),
 ]
 

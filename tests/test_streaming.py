@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chainsignals.operators import bars as B
@@ -14,6 +16,7 @@ from chainsignals.streaming.flows import (
     start_flow_panel_stream,
     start_swap_flow_stream,
 )
+from chainsignals.streaming import batches, flows
 from chainsignals.streaming.mints import read_mint_sink, start_mint_stream
 from helpers import assert_same_rows
 
@@ -26,7 +29,7 @@ def _land(df, landing, pieces):
 
     def land(ids):
         for p in ids:
-            tagged.where(F.col("_piece") == p).drop("_piece").coalesce(1).write.mode("append").parquet(landing)
+            tagged.where(F.col("_piece") == p).drop("_piece").write.mode("append").parquet(landing)
 
     return land
 
@@ -77,3 +80,29 @@ def test_mint_stream_equals_batch_as_multiset(spark, sf001, scratch):
         lambda: start_mint_stream(spark, f"{scratch}/landing", pools, erc20, f"{scratch}/sink", f"{scratch}/ckpt"), land
     )
     assert_same_rows(read_mint_sink(spark, f"{scratch}/sink").toPandas(), mint_jobs.mints(spark, sf001).toPandas())
+
+
+def test_interrupted_batch_is_replaced_on_restart(spark, sf001, scratch, monkeypatch):
+    """A batch fails when half of its hours are written; the restarted stream still equals the batch job."""
+    land = _land(read_table(spark, sf001, "dex_trades"), f"{scratch}/landing", PIECES)
+    whole = batches.batch_writer
+
+    def start():
+        return start_swap_flow_stream(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt")
+
+    def broken(table, rows_of):
+        def write(batch, batch_id):
+            whole(table, lambda b: rows_of(b).where("hour(ts_hour) < 12"))(batch, batch_id)
+            raise OSError("the disk went away")
+
+        return write
+
+    land([0])
+    start().awaitTermination()
+    land(range(1, PIECES))
+    monkeypatch.setattr(flows, "batch_writer", broken)
+    with pytest.raises(StreamingQueryException, match="the disk went away"):
+        start().awaitTermination()
+    monkeypatch.setattr(flows, "batch_writer", whole)
+    start().awaitTermination()
+    assert_same_rows(read_swap_flow_table(spark, f"{scratch}/table").toPandas(), flow_jobs.swap_flow(spark, sf001).toPandas())
