@@ -105,7 +105,8 @@ def test_ingested_tables_filter_in_the_scan(spark, data_dir, scratch):
     scan = plan.split("PartitionFilters: ")[1]
     assert "EqualTo(contract_address,0x" in scan.split("PushedFilters: ")[1]
     assert "block_date" in scan.split("PushedFilters: ")[0]
-    assert ingest_jobs.ingest_token_transfers(spark, root, out=f"{scratch}/transfers").count() == landed.count()
+    count = landed.count()
+    assert ingest_jobs.ingest_token_transfers(spark, root, out=f"{scratch}/transfers").count() == count
 
 
 def test_bytes_land_as_lower_case_text(spark, scratch):
