@@ -43,9 +43,11 @@ def ngram_profile(text: str) -> np.ndarray:
 
 def codewords(languages: int) -> np.ndarray:
     """A row of +1 and -1 for each language: all ways to split up to 6, well-spaced random rows beyond."""
+    if languages < 2:
+        return np.zeros((languages, 0), np.float32)
     if languages <= 6:
         bits = [b for b in product((-1, 1), repeat=languages) if b[:1] == (1,) and -1 in b]
-        return np.array(bits, np.float32).reshape(-1, languages).T
+        return np.array(bits, np.float32).T
     rng = np.random.default_rng(5)
     tries = rng.choice(np.array([-1, 1], np.float32), (200, languages, math.ceil(15 * math.log2(languages))))
     apart = [(t @ t.T - 10 * len(t[0]) * np.eye(languages)).max() for t in tries]

@@ -3,7 +3,8 @@
 A template is the wording of a license or notice in which some regions may vary:
 
 * ``<<optional>> ... <</optional>>`` may be left out, and may hold other regions;
-* ``<<var NAME MIN-MAX>>`` stands for any MIN to MAX words, such as a year or a holder.
+* ``<<var NAME MIN-MAX>>`` stands for any MIN to MAX words, such as a holder;
+* ``<<number MIN-MAX>>`` stands for MIN to MAX words that begin with a digit, such as a version.
 
 Each template is compiled into an automaton over words. It accepts a passage whose mandatory words
 all stand there, in order and with nothing between them. Case and punctuation don't count.
@@ -34,33 +35,36 @@ TEMPLATES = [
         shall be included in all copies or substantial portions of the Software."""),
     ("mit", """<<optional>><<var work 1-4>> is<</optional>> <<optional>>released<</optional>> <<optional>>licensed<</optional>>
         under the <<optional>>terms of the<</optional>> MIT License"""),
-    ("apache", """Licensed under the Apache License, Version <<var version 1-2>>
+    ("apache", """Licensed under the Apache License, Version <<number 1-2>>
         <<optional>>(the "License"); you may not use this file except in compliance with the License<</optional>>"""),
     ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met"""),
     ("bsd", "Licensed under the <<optional>>terms of the<</optional>> <<var clauses 0-3>> BSD <<var clauses 0-3>> License"),
     ("gpl", """<<optional>>This <<var work 1-3>> is<</optional>> licensed under the
         <<optional>>terms of the<</optional>> GNU <<optional>>Lesser<</optional>> <<optional>>Affero<</optional>>
-        General Public License <<optional>>version <<var version 1-2>><</optional>>"""),
+        General Public License <<optional>>version <<number 1-2>><</optional>>"""),
     ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         <<optional>>Lesser<</optional>> <<optional>>Affero<</optional>> General Public License as published by the
         Free Software Foundation"""),
     ("cc-by", """<<optional>>This <<var work 1-3>> is<</optional>> licensed under <<optional>>a<</optional>>
         <<optional>>the<</optional>> Creative Commons Attribution <<var terms 0-4>> <<optional>>International<</optional>> License"""),
-    ("cc-by-nc", "Licensed under CC BY-NC <<optional>><<var version 2-2>><</optional>>"),
-    ("cc-by-sa", "Licensed under CC BY-SA <<optional>><<var version 2-2>><</optional>>"),
+    ("cc-by-nc", "Licensed under CC BY-NC <<optional>><<number 2-2>><</optional>>"),
+    ("cc-by-sa", "Licensed under CC BY-SA <<optional>><<number 2-2>><</optional>>"),
 ]
 
-_MARKUP = re.compile(r"<<(/?optional|var \w+ \d+-\d+)>>")
+_MARKUP = re.compile(r"<<(/?optional|(?:var \w+|number) \d+-\d+)>>")
 
 
 @dataclass
 class Automaton:
-    """States are numbers from 0; ``last`` accepts. A state's word, any-word and free moves lead on."""
+    """States are numbers from 0; ``last`` accepts. A state's word, wild and free moves lead on.
+
+    A wild move goes to the next state, by any word, or if its value is true by a number only.
+    """
 
     label: str
     words: list[dict[bytes, int]] = field(default_factory=lambda: [{}])
-    wild: dict[int, int] = field(default_factory=dict)
+    wild: dict[int, bool] = field(default_factory=dict)
     free: dict[int, list[int]] = field(default_factory=dict)
     #: The longest run of mandatory words; a text without it can't match.
     anchor: bytes = b""
@@ -69,10 +73,10 @@ class Automaton:
     def last(self) -> int:
         return len(self.words) - 1
 
-    def add(self, word: bytes | None) -> None:
-        """A new last state, reached from the last one by a word, or by any word for None."""
+    def add(self, word: bytes | None, number: bool = False) -> None:
+        """A new last state, reached from the last one by a word, or by a wild move for None."""
         if word is None:
-            self.wild[self.last] = self.last + 1
+            self.wild[self.last] = number
         else:
             self.words[-1][word] = self.last + 1
         self.words.append({})
@@ -91,7 +95,8 @@ class Automaton:
         states, end = self.reach({0}), start
         for i in range(start, len(words)):
             moved = {self.words[s][words[i]] for s in states if words[i] in self.words[s]}
-            moved |= {self.wild[s] for s in states if s in self.wild}
+            digit = words[i][:1].isdigit()
+            moved |= {s + 1 for s in states if s in self.wild and (digit or not self.wild[s])}
             if not moved:
                 break
             states = self.reach(moved)
@@ -124,7 +129,7 @@ def compile_template(label: str, markup: str) -> Automaton:
             for n in range(most):
                 if n >= least:
                     skips.append(made.last)
-                made.add(None)
+                made.add(None, part.startswith("number"))
             for state in skips:
                 made.free.setdefault(state, []).append(made.last)
     made.anchor = b" ".join(max([*runs, run], key=lambda r: len(b" ".join(r))))
