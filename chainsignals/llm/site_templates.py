@@ -35,6 +35,8 @@ BOXES = {"div", "section", "ul", "ol", "dl", "table", "figure", "main", "article
 #: Elements that hold the main text, where a page has them.
 MAIN = {"article", "main"}
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "tr", "figcaption", "hr", "body", "html"}
+#: Parts that each host's pages are dealt out in, so that no host is handled by one task.
+PARTS = 128
 #: Elements nested deeper than this count as standing beside each other.
 DEPTH = 300
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -180,7 +182,12 @@ def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -
     site = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][^:/?#]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     known = pages.select("page_id", "url", "html", site.alias("site"))
     templates = site_templates(known, min_pages, min_share)
-    of_site = templates.groupBy("site").agg(F.collect_set("hash").alias("recurring"))
+    of_site = (
+        templates.groupBy("site")
+        .agg(F.collect_set("hash").alias("recurring"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    )
+    dealt = known.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(PARTS)).cast("int"))
 
     def start() -> Callable[..., tuple]:
         def text_of(html: bytes, recurring: list[int] | None) -> tuple:
@@ -192,7 +199,7 @@ def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -
 
         return text_of
 
-    joined = known.join(of_site, "site", "left")
+    joined = dealt.join(of_site, ["site", "part"], "left")
     return map_texts(joined, "html", ["page_id", "url"], "text string, n_chars long", start, beside=["recurring"])
 
 
