@@ -50,7 +50,7 @@ TEMPLATES = [
         <<optional>>the<</optional>> Creative Commons Attribution <<var terms 0-4>> <<optional>>International<</optional>> License"""),
     ("cc-by-nc", "Licensed under CC BY-NC <<optional>><<number 2-2>><</optional>>"),
     ("cc-by-sa", "Licensed under CC BY-SA <<optional>><<number 2-2>><</optional>>"),
-]
+]
 
 _MARKUP = re.compile(r"<<(/?optional|(?:var \w+|number) \d+-\d+)>>")
 
@@ -186,7 +186,7 @@ def scan(text: bytes, phrases: dict[bytes, str], automata: list[Automaton]) -> t
     return (
         len(words), len(starts), min(starts, default=None), max(starts, default=None),
         ",".join(sorted(base)), ",".join(sorted(base | labels)), covered / len(words) if words else 0.0,
-    )
+    )
 
 
 def find_licenses(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES) -> DataFrame:

@@ -184,7 +184,7 @@ def judge(text: bytes, field: LineField, min_share: float) -> tuple:
     return (
         len(words), characters, int(total[SYMBOL]), len(lines) - len(set(lines)), repeats,
         failed, share, not failed and share >= min_share,
-    )
+    )
 
 
 def keep_by_content(docs: DataFrame, field: LineField, min_share: float = 0.5) -> DataFrame:

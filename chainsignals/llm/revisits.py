@@ -17,7 +17,7 @@ from chainsignals.plans.workspace import materialize
 FIXED_HEADERS = [
     "connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive",
     "proxy-authenticate", "proxy-authorization", "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade",
-]
+]
 
 
 def canonical_url(url: Column) -> Column:

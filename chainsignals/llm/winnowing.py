@@ -58,7 +58,7 @@ def fingerprints(words: list[bytes], span: int, wanted: np.ndarray | None = None
         {"key": key, "span": span, "at": i, "left": min(i, reach),
          "near": b" ".join(words[max(0, i - reach) : i + k + reach]).decode()}
         for i, key in zip(at.tolist(), hashes[at].view(np.int64).tolist())
-    ]
+    ]
 
 
 def extend_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +82,7 @@ def extend_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0).take(pa.array(keep, pa.int64())), batch.column(1).take(pa.array(keep, pa.int64())),
              pa.array(starts, pa.int32()), pa.array(stops, pa.int32())],
             names=["row", "item_id", "start", "stop"],
-        )
+        )
 
 
 def shared_spans(docs: DataFrame, benchmark: DataFrame, span: int = 13, filter_bits: int = 20) -> tuple[DataFrame, DataFrame]:

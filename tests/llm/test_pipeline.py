@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
-from conftest import ODD
+from odd_rows import ODD
 
 
 def test_stages_keep_clean_documents(corpus, spark, scratch):
