@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from odd_rows import ODD
 
+
 @pytest.fixture(scope="session")
 def corpus(spark):
     """Builds a documents table from (doc_id, text[, lang[, source]]) rows, with columns that operators use inside."""
