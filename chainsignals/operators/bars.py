@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsignals.functions.numeric import strict_double, strict_long
-from chainsignals.functions.time import epoch_millis_to_timestamp, interval_seconds, utc_timestamp
+from chainsignals.functions.numeric import clean_price, strict_double, strict_long
+from chainsignals.functions.time import epoch_millis_to_timestamp, interval_seconds, time_bucket, utc_timestamp
 from chainsignals.sources.bar_pages import explode_bar_pages, page_sizes
 from chainsignals.sources.schemas import BAR_COLUMNS, BAR_DOUBLE_FIELDS, BAR_FIELDS, BAR_VALUE_FIELDS
 
@@ -152,3 +152,51 @@ def series_coverage(pages: DataFrame, keys=SERIES_KEYS) -> DataFrame:
             F.coalesce("empty_pages", F.lit(0)).cast("long").alias("empty_pages"),
         )
     )
+
+
+# Largest relative distance at which a rolled-up bar still agrees with the downloaded one.
+PRICE_TOLERANCE = 0.001
+VOLUME_TOLERANCE = 0.01
+
+
+def hours_from_minutes(minutes: DataFrame) -> DataFrame:
+    """Clean minute bars rolled up per symbol and UTC hour: ``n_minutes`` and ``minute_`` prices and volume."""
+    return minutes.groupBy("symbol", time_bucket("open_time").alias("open_time")).agg(
+        F.count(F.lit(1)).alias("n_minutes"),
+        F.min_by("open", "open_time").alias("minute_open"),
+        F.max("high").alias("minute_high"),
+        F.min("low").alias("minute_low"),
+        F.max_by("close", "open_time").alias("minute_close"),
+        F.sum("volume").alias("minute_volume"),
+    )
+
+
+def compare_rollup(rolled: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Rolled-up hours beside the downloaded hourly bars, and whether they agree.
+
+    Covers symbols that have both, from the hour of the first minute bar to that of the last, with a row for
+    each hour that either side holds. A missing or non-finite value never agrees. ``rolled`` is read more
+    than once; save it first.
+    """
+    fields = ("open", "high", "low", "close", "volume")
+    bars = hourly.select("symbol", "open_time", *(F.col(f).alias(f"hour_{f}") for f in fields))
+    spans = rolled.groupBy("symbol").agg(F.min("open_time").alias("_first"), F.max("open_time").alias("_last"))
+    spans = spans.join(bars, "symbol", "left_semi")
+    both = rolled.join(bars, ["symbol", "open_time"], "full").join(spans, "symbol", "inner")
+
+    def near(field: str) -> Column:
+        tolerance = VOLUME_TOLERANCE if field == "volume" else PRICE_TOLERANCE
+        minute, hour = clean_price(f"minute_{field}"), clean_price(f"hour_{field}")
+        return F.abs(minute - hour) <= F.abs(hour) * tolerance
+
+    agrees = F.lit(True)
+    for field in fields:
+        agrees = agrees & F.coalesce(near(field), F.lit(False))
+    return both.where(F.col("open_time").between(F.col("_first"), F.col("_last"))).select(
+        "symbol",
+        "open_time",
+        F.coalesce("n_minutes", F.lit(0)).cast("long").alias("n_minutes"),
+        *(f"minute_{f}" for f in fields),
+        *(f"hour_{f}" for f in fields),
+        agrees.alias("agrees"),
+    )

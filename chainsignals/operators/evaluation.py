@@ -37,17 +37,18 @@ def left_join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
 
 
 def correlation_curve(
-    signals: DataFrame, targets: DataFrame, keys: Sequence[str] = ("signal",)
+    signals: DataFrame, targets: DataFrame, keys: Sequence[str] = ("signal",), series: Sequence[str] = ()
 ) -> DataFrame:
     """``keys…, halflife, corr, n`` from ``signals(keys…, ts, value)`` and ``targets(open_time, halflife, target)``.
 
     ``n`` counts hours where both value and target are non-NULL. ``keys`` name
     the signal: one column for named signals, or e.g. chain and project when
-    the same signal is measured per venue.
+    the same signal is measured per venue. When the targets cover several bar
+    series, ``series`` lists those of the ``keys`` that tell them apart.
     """
     ks = list(keys)
-    t = targets.select(F.col("open_time").alias("ts"), "halflife", "target")
-    joined = signals.select(*ks, "ts", "value").join(t, "ts", "inner")
+    t = targets.select(*series, F.col("open_time").alias("ts"), "halflife", "target")
+    joined = signals.select(*ks, "ts", "value").join(t, [*series, "ts"], "inner")
     return joined.groupBy(*ks, "halflife").agg(
         pearson("value", "target").alias("corr"),
         F.regr_count("target", "value").alias("n"),

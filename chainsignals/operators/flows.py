@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsignals.functions.addresses import address, normalize_address_literal
@@ -450,3 +450,42 @@ def daily_rollup(aligned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_hours"), *sums
     )
     return with_panel_ratios(daily, integer_division=False).select(*DAY_PANEL_COLUMNS)
+
+
+def daily_exchange_flow(flows: DataFrame, chain: str = "ethereum") -> DataFrame:
+    """Net inflow of each exchange and token on the UTC days that had transfers.
+
+    Output: ``cex_name, token_address, day, n_transfers, net_amount``. Copies of one transfer count once;
+    only ``flow_type`` exactly ``Inflow`` or ``Outflow`` is kept, and a NULL amount counts as 0.
+    """
+    kept = scan_chain(flows, chain, None, None).where(F.col("flow_type").isin(INFLOW, OUTFLOW))
+    once = kept.dropDuplicates(["blockchain", "tx_hash", "evt_index"])
+    amount = F.coalesce("amount", F.lit(0.0))
+    return once.groupBy(
+        "cex_name", address_column(once, "token_address").alias("token_address"), F.to_date("block_time").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("n_transfers"),
+        F.sum(F.when(F.col("flow_type") == INFLOW, amount).otherwise(-amount)).alias("net_amount"),
+    )
+
+
+def supply_path(daily: DataFrame, last_day: dt.date | None) -> DataFrame:
+    """Add ``supply_change``, the running total of ``net_amount``, and the days without transfers.
+
+    ``daily`` comes from `daily_exchange_flow`; each pair of exchange and token runs from its first day to
+    ``last_day``. A window holds the days of one pair, never its transfers.
+    """
+    by_day = Window.partitionBy("cex_name", "token_address").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day).cast("date"))
+    total = F.sum("net_amount").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spans = daily.withColumns({"_until": until, "supply_change": total})
+    days = spans.withColumn("_day", F.explode(F.sequence("day", "_until")))
+    active = F.col("_day") == F.col("day")
+    return days.select(
+        "cex_name",
+        "token_address",
+        F.col("_day").alias("day"),
+        F.when(active, F.col("n_transfers")).otherwise(F.lit(0)).alias("n_transfers"),
+        F.when(active, F.col("net_amount")).otherwise(F.lit(0.0)).alias("net_amount"),
+        "supply_change",
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsignals.functions.addresses import address, normalize_address_literal
@@ -92,6 +92,14 @@ def stable_leg_flags(pools: DataFrame, stables=STABLECOINS) -> DataFrame:
     )
 
 
+def _pairs_with_stable(base: str) -> Column:
+    """Whether a flagged pool pairs ``base`` with exactly one stablecoin."""
+    b = F.lit(normalize_address_literal(base))
+    return (F.col("token0_is_stable") + F.col("token1_is_stable") == 1) & (
+        (address("token0") == b) | (address("token1") == b)
+    )
+
+
 def target_pools(
     pools: DataFrame,
     erc20: DataFrame,
@@ -104,12 +112,8 @@ def target_pools(
     ``zero_to_one`` is true when token0 is not the stablecoin, i.e. token0 is
     the base token and prices quote token1 per token0.
     """
-    b = normalize_address_literal(base)
     flagged = stable_leg_flags(pool_token_metadata(pools, erc20, chain), stables)
-    kept = flagged.where(
-        (F.col("token0_is_stable") + F.col("token1_is_stable") == 1)
-        & ((F.col("token0") == F.lit(b)) | (F.col("token1") == F.lit(b)))
-    )
+    kept = flagged.where(_pairs_with_stable(base))
     return kept.select(
         "pool",
         "token0",
@@ -266,3 +270,50 @@ def mid_price() -> F.Column:
     """Middle-tick price of an oriented mint row."""
     mid_tick = (F.col("tickLower").cast("double") + F.col("tickUpper").cast("double")) / 2
     return tick_price(mid_tick, F.col("decimals_diff"))
+
+
+def depth_profile(mints: DataFrame, pools: DataFrame, base: str = WETH, stables=STABLECOINS) -> DataFrame:
+    """Liquidity deposited at each tick range of every base/stablecoin pool.
+
+    Output: ``pool, tick_from, tick_to, n_mints, liquidity``, one row per stretch between neighbouring
+    tick boundaries that some mint covers. All mints count, one- and two-sided; copies of one event
+    count once, and mints with an empty range are dropped.
+
+    A mint adds its liquidity at its lower tick and takes it away at its upper one, so the depth is a
+    running sum over a pool's boundaries. Mints are summed per pool and tick before the window, and a pool
+    has at most about 1.8 million ticks however many mints it gets.
+    """
+    sides = (
+        stable_leg_flags(pools, stables)
+        .where(_pairs_with_stable(base))
+        .select(address("pool").alias("pool"), (F.col("token0_is_stable") != 1).alias("zero_to_one"))
+        .distinct()
+    )
+    events = mints.dropDuplicates(["evt_tx_hash", "evt_index"]).select(
+        address("contract_address").alias("pool"),
+        "tickLower",
+        "tickUpper",
+        F.col("amount").cast("decimal(38,0)").alias("_amount"),
+    )
+    matched = events.join(sides, "pool", "inner")
+    ticks = oriented_ticks(matched)
+    ranges = matched.select("pool", "_amount", ticks["tickLower"].alias("_lo"), ticks["tickUpper"].alias("_hi"))
+    edges = ranges.where("_lo < _hi").select(
+        "pool",
+        F.inline(
+            F.array(
+                F.struct(F.col("_lo").alias("tick_from"), F.lit(1).alias("_n"), F.col("_amount").alias("_change")),
+                F.struct(F.col("_hi").alias("tick_from"), F.lit(-1).alias("_n"), (-F.col("_amount")).alias("_change")),
+            )
+        ),
+    )
+    per_tick = edges.groupBy("pool", "tick_from").agg(F.sum("_n").alias("_n"), F.sum("_change").alias("_change"))
+    by_tick = Window.partitionBy("pool").orderBy("tick_from")
+    so_far = by_tick.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_tick.select(
+        "pool",
+        "tick_from",
+        F.lead("tick_from").over(by_tick).alias("tick_to"),
+        F.sum("_n").over(so_far).alias("n_mints"),
+        F.sum("_change").over(so_far).cast("decimal(38,0)").alias("liquidity"),
+    ).where("n_mints > 0")

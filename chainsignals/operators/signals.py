@@ -50,8 +50,8 @@ def _mints_with_price(mints: DataFrame, closes: DataFrame) -> DataFrame:
     return bucketed.join(bars, "ts_hour", "inner")
 
 
-def mint_volume_imbalance(mints: DataFrame, closes: DataFrame) -> DataFrame:
-    """Per hour, imbalance of liquidity placed below versus above the price, in USD.
+def mint_sides(mints: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per hour, liquidity placed below and above the price in USD: ``ts_hour, below, above``.
 
     ``below = Σ stable_amount`` and ``above = P · Σ token_amount`` with ``P`` the
     hour's bar close (NULL amounts count as 0). Hours without a bar are dropped.
@@ -66,12 +66,16 @@ def mint_volume_imbalance(mints: DataFrame, closes: DataFrame) -> DataFrame:
         )
     )
     bars = closes.select(F.col("open_time").alias("ts_hour"), F.col("close").alias("_P"))
-    joined = per_hour.join(bars, "ts_hour", "inner")
-    return joined.select(
-        "ts_hour", imbalance(F.col("_below"), F.col("_P") * F.col("_tokens")).alias("imbalance")
+    return per_hour.join(bars, "ts_hour", "inner").select(
+        "ts_hour", F.col("_below").alias("below"), (F.col("_P") * F.col("_tokens")).alias("above")
     )
 
 
+def mint_volume_imbalance(mints: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per hour, imbalance of liquidity placed below versus above the price: ``ts_hour, imbalance``."""
+    return mint_sides(mints, closes).select("ts_hour", imbalance("below", "above").alias("imbalance"))
+
+
 def mint_price_consensus(mints: DataFrame, closes: DataFrame) -> DataFrame:
     """Per hour, value-weighted mean of ``ln(mid price / P)`` over out-of-range mints.
 

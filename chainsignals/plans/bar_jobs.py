@@ -145,6 +145,13 @@ def minute_bar_targets(spark: SparkSession, root: str, out: str | None = None) -
     return read_dataset(spark, path).select(*B.BAR_KEY, "halflife", "target")
 
 
+def bar_rollup_check(spark: SparkSession, root: str) -> DataFrame:
+    """Minute bars rolled up to hours beside the downloaded hourly bars, and whether they agree."""
+    hourly = materialize(clean_bars(spark, root).where("interval = '1h'"))
+    minutes = B.clean_bars(read_table(spark, root, "minute_bar_pages")).where("interval = '1m'")
+    return B.compare_rollup(materialize(B.hours_from_minutes(minutes)), hourly)
+
+
 def multi_symbol_target_family(
     spark: SparkSession, root: str, halflives=MULTI_SERIES_HALFLIVES
 ) -> DataFrame:

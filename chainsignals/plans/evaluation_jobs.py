@@ -87,7 +87,7 @@ def signal_frames(
     return out
 
 
-def _signals(spark: SparkSession, root: str, bars: DataFrame, names: Sequence[str]) -> DataFrame:
+def signals_for(spark: SparkSession, root: str, bars: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named signals on the bar hours; both mint signals read one saved copy of the mints."""
     needs = set(names)
     frames = signal_frames(
@@ -102,14 +102,14 @@ def _signals(spark: SparkSession, root: str, bars: DataFrame, names: Sequence[st
 
 def signals_on_bars(spark: SparkSession, root: str, names=SG.SIGNAL_NAMES) -> DataFrame:
     """All named signals in long form, matched to the hourly bar of their bucket with its close."""
-    return _signals(spark, root, eval_bars(spark, root), names)
+    return signals_for(spark, root, eval_bars(spark, root), names)
 
 
 def signal_target_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every signal value beside the forward target at every grid half-life, written as the evaluation table."""
     path = out or work_dir(spark, "signal_target_panel")
     bars = eval_bars(spark, root)
-    sig = _signals(spark, root, bars, SG.SIGNAL_NAMES)
+    sig = signals_for(spark, root, bars, SG.SIGNAL_NAMES)
     targets = targets_of(bars).select(F.col("open_time").alias("ts"), "halflife", "target")
     panel = sig.join(targets, "ts", "inner").select("signal", "ts", "halflife", "value", "target")
     write_dataset(panel, path, partition_by=("signal",), sort_by=("ts", "halflife"))
@@ -119,14 +119,14 @@ def signal_target_panel(spark: SparkSession, root: str, out: str | None = None)
 def correlation_curve(spark: SparkSession, root: str, names=SG.SIGNAL_NAMES) -> DataFrame:
     """Pearson correlation of every signal with the forward target at each grid half-life."""
     bars = eval_bars(spark, root)
-    sig = _signals(spark, root, bars, names)
+    sig = signals_for(spark, root, bars, names)
     return E.correlation_curve(sig, targets_of(bars)).select("signal", "halflife", "corr", "n")
 
 
 def return_correlations(spark: SparkSession, root: str, names=SG.SIGNAL_NAMES) -> DataFrame:
     """Correlation of every signal with the forward and the backward one-bar return."""
     bars = eval_bars(spark, root)
-    sig = _signals(spark, root, bars, names)
+    sig = signals_for(spark, root, bars, names)
     return E.return_correlations(sig, returns_of(bars)).select(
         "signal", "corr_forward", "corr_backward", "n_forward", "n_backward"
     )
@@ -155,7 +155,7 @@ def _labelled(
 def classify_signals(spark: SparkSession, root: str) -> DataFrame:
     """Label every signal predictive, descriptive or inconclusive."""
     bars = eval_bars(spark, root)
-    sig = materialize(_signals(spark, root, bars, SG.SIGNAL_NAMES))
+    sig = materialize(signals_for(spark, root, bars, SG.SIGNAL_NAMES))
     curve = materialize(E.correlation_curve(sig, targets_of(bars)))
     return _labelled(sig, curve, bars, SG.SIGNAL_NAMES, ["signal"]).select("signal", "label")
 
@@ -255,6 +255,6 @@ def signal_lag_profile(spark: SparkSession, root: str, max_lag: int = 24) -> Dat
     does not. Returns are computed on the full bar series before matching.
     """
     bars = eval_bars(spark, root)
-    sig = _signals(spark, root, bars, SG.SIGNAL_NAMES)
+    sig = signals_for(spark, root, bars, SG.SIGNAL_NAMES)
     returns = S.backward_return(bars, keep_index=True).select("open_time", "i", "bwd_return")
     return E.lag_profile(sig, returns, max_lag).select("signal", "lag", "corr", "n")

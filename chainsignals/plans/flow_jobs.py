@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainsignals.operators import flows as FL
-from chainsignals.plans.workspace import prepare_session, work_dir
+from chainsignals.plans.workspace import materialize, prepare_session, work_dir
 from chainsignals.sources.sinks import read_dataset, write_dataset
 from chainsignals.sources.tables import read_table, scan_chain
 from chainsignals.sources.tokens import MAJOR_TOKENS, WETH
@@ -68,6 +69,13 @@ def exchange_flows_hourly(spark: SparkSession, root: str) -> DataFrame:
     return FL.exchange_flows(flows, WETH, CHAIN, PANEL_START, PANEL_END)
 
 
+def exchange_supply_path(spark: SparkSession, root: str) -> DataFrame:
+    """Daily running total of each token moved onto each exchange: the change in supply ready for sale."""
+    (flows,) = _read(spark, root, "cex_flows")
+    daily = materialize(FL.daily_exchange_flow(flows, CHAIN))
+    return FL.supply_path(daily, daily.agg(F.max("day")).first()[0])
+
+
 def dex_token_flow(spark: SparkSession, root: str) -> DataFrame:
     """Hourly WETH units bought and sold across all DEX projects on Ethereum."""
     (trades,) = _read(spark, root, "dex_trades")

@@ -94,6 +94,12 @@ def out_of_range_mints(spark: SparkSession, root: str, out: str | None = None) -
     return read_dataset(spark, path).select(*L.OUT_OF_RANGE_COLUMNS)
 
 
+def liquidity_depth_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How much liquidity was deposited at each price range of every WETH/stablecoin pool."""
+    mints_, pools = _read(spark, root, "pool_mints", "pool_created")
+    return L.depth_profile(mints_, pools)
+
+
 def tick_prices(spark: SparkSession, root: str) -> DataFrame:
     """Stablecoin-per-WETH prices at the lower, upper and middle tick of every mint."""
     return L.tick_prices(mints(spark, root))

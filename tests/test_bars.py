@@ -175,3 +175,32 @@ def test_repeated_page_collapses_before_the_shuffle(spark):
     assert [r["close"] for r in clean.orderBy("open_time").collect()] == [10.0, 11.0, 12.0]
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "partial_min_by" in plan
+
+
+def test_rollup_is_compared_hour_by_hour(spark):
+    start = dt.datetime(2024, 1, 1)
+
+    def bar(symbol, minutes, o, h, lo, c, v):
+        return (symbol, start + dt.timedelta(minutes=minutes), o, h, lo, c, v)
+
+    schema = "symbol string, open_time timestamp, open double, high double, low double, close double, volume double"
+    minutes = [
+        bar("A", 59, 3.0, 4.0, 2.0, 100.0, 5.0), bar("A", 0, 50.0, 101.0, 1.0, 3.0, 5.0),
+        bar("A", 120, 1.0, 1.0, 1.0, 1.0, 1.0), bar("A", 240, 1.0, 1.0, 1.0, 1.0, 1.0),
+        bar("only_minutes", 0, 1.0, 1.0, 1.0, 1.0, 1.0),
+    ]
+    hourly = [
+        bar("A", -60, 1.0, 1.0, 1.0, 1.0, 1.0),  # before the first minute bar
+        bar("A", 0, 50.04, 101.0, 1.0, 100.0, 10.1), bar("A", 60, 1.0, 1.0, 1.0, 1.0, 1.0),
+        bar("A", 120, 1.0, 1.0, 1.0, 1.0011, 1.0), bar("only_hours", 0, 1.0, 1.0, 1.0, 1.0, 1.0),
+    ]
+    rolled = B.hours_from_minutes(spark.createDataFrame(minutes, schema))
+    got = sorted(tuple(r) for r in B.compare_rollup(rolled, spark.createDataFrame(hourly, schema)).collect())
+    none, ones = (None,) * 5, (1.0,) * 5
+    hour = [start + dt.timedelta(hours=h) for h in range(5)]
+    assert got == [
+        ("A", hour[0], 2, 50.0, 101.0, 1.0, 100.0, 10.0, 50.04, 101.0, 1.0, 100.0, 10.1, True),
+        ("A", hour[1], 0, *none, *ones, False),
+        ("A", hour[2], 1, *ones, 1.0, 1.0, 1.0, 1.0011, 1.0, False),
+        ("A", hour[4], 1, *ones, *none, False),
+    ]

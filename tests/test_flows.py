@@ -154,3 +154,25 @@ def test_day_rollup_ratios_from_daily_sums(spark):
     assert first["p2p_transfer_usd_proxy"] == 300.0 and first["p2p_dominance_proxy"] == 0.75
     second = got[(day + dt.timedelta(days=1)).date()]
     assert second["air_count_proxy"] is None and second["p2p_dominance_proxy"] is None
+
+
+def test_exchange_supply_fills_days_and_counts_copies_once(spark):
+    def flow(day, tx, kind, amount, cex="Kiosk", token="0xAb", chain="ethereum"):
+        when = dt.datetime(2021, 5, day, 23, 59)
+        return (chain, when, 1, tx, 0, cex, token, "T", kind, amount, None, "0x1", "0x2")
+
+    rows = [
+        flow(1, "a", "Inflow", 10.0), flow(1, "a", "Inflow", 10.0), flow(1, "b", "Outflow", 4.0, token="0xaB"),
+        flow(3, "c", "Outflow", None), flow(3, "d", "inflow", 99.0), flow(4, "e", "Inflow", 1.0, cex="kiosk"),
+        flow(9, "f", "Inflow", 1.0, chain="base"), flow(9, "g", "Executed", 1.0),
+    ]
+    daily = FL.daily_exchange_flow(spark.createDataFrame(rows, CEX_FLOWS))
+    got = sorted(tuple(r) for r in FL.supply_path(daily, dt.date(2021, 5, 4)).collect())
+    day = [dt.date(2021, 5, d) for d in range(1, 6)]
+    assert got == [
+        ("Kiosk", "0xab", day[0], 2, 6.0, 6.0),
+        ("Kiosk", "0xab", day[1], 0, 0.0, 6.0),
+        ("Kiosk", "0xab", day[2], 1, 0.0, 6.0),
+        ("Kiosk", "0xab", day[3], 0, 0.0, 6.0),
+        ("kiosk", "0xab", day[3], 1, 1.0, 1.0),
+    ]

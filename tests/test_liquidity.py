@@ -6,6 +6,7 @@ import datetime as dt
 
 from chainsignals.operators import liquidity as L
 from chainsignals.sources.schemas import ERC20_TOKENS, POOL_CREATED, POOL_MINTS
+from chainsignals.sources.tables import read_tables
 from chainsignals.sources.tokens import DAI, USDC, USDT, WBTC, WETH
 
 T = dt.datetime(2024, 1, 1)
@@ -91,3 +92,39 @@ def test_mirrored_pool_changes_only_orientation(spark):
     for c in ("tickLower", "tickUpper", "token_amount", "stable_amount"):
         assert a[c] == b[c]
     assert a["decimals_diff"] == b["decimals_diff"] == 12
+
+
+def test_depth_profile_by_hand(spark):
+    rows = [
+        ("0xB0", "a", 0, -20, 0, "5"),  # token0 is the stablecoin: ticks turn to 0..20
+        ("0xb0", "b", 0, -10, 0, "7"),
+        ("0xb0", "b", 0, -10, 0, "7"),  # a copy
+        ("0xb0", "c", 0, -50, -40, "100000000000000000000000000000000001"),
+        ("0xb0", "d", 0, 10, 10, "9"),  # an empty range
+        ("0xb1", "e", 0, 0, 10, "1"),
+        ("0xb1", "e", 1, 10, 20, "1"),
+        ("0xb3", "f", 0, 0, 10, "1"),  # two stablecoins
+    ]
+    mints = spark.createDataFrame([(T, 1, tx, i, pool, "o", "s", lo, hi, a, "1", "0") for pool, tx, i, lo, hi, a in rows], POOL_MINTS)
+    got = sorted(tuple(r) for r in L.depth_profile(mints, _pools(spark)).collect())
+    assert got == [
+        ("0xb0", 0, 10, 2, 12),
+        ("0xb0", 10, 20, 1, 5),
+        ("0xb0", 40, 50, 1, 10**35 + 1),
+        ("0xb1", 0, 10, 1, 1),
+        ("0xb1", 10, 20, 1, 1),
+    ]
+
+
+def test_depth_profile_keeps_the_whole_liquidity(spark, sf001):
+    """Per pool, depth times width adds up to the liquidity times range width of its mints."""
+    mints, pools = read_tables(spark, sf001, "pool_mints", "pool_created")
+    got = {}
+    for r in L.depth_profile(mints, pools).collect():
+        got[r["pool"]] = got.get(r["pool"], 0) + (r["tick_to"] - r["tick_from"]) * int(r["liquidity"])
+    want = {}
+    for r in mints.dropDuplicates(["evt_tx_hash", "evt_index"]).collect():
+        pool = r["contract_address"].lower()
+        if pool in got and r["tickLower"] < r["tickUpper"]:
+            want[pool] = want.get(pool, 0) + (r["tickUpper"] - r["tickLower"]) * int(r["amount"])
+    assert got and got == want
