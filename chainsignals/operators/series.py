@@ -263,13 +263,18 @@ def target_family(
     price: str = "close",
     order: str = "open_time",
     keys: Sequence[str] = ("symbol", "interval"),
+    index: str | None = None,
 ) -> DataFrame:
     """Forward smoothed log-return targets ``ln(ema / price)`` for every row and half-life.
 
     Long form: ``keys…, order, halflife, target``. Series never influence each
     other, and a target depends only on the row's own price and later prices.
+    ``index`` names the column of `with_row_index` where the bars are numbered already.
     """
-    indexed = _indexed(bars.select(*keys, order, price), order, keys)
+    if index:
+        indexed = bars.select(*keys, order, price, F.col(index).alias("i"))
+    else:
+        indexed = _indexed(bars.select(*keys, order, price), order, keys)
     means = forward_means(indexed, price, halflives, keys=keys, carry=(order,))
     return means.select(
         *keys, order, "halflife", log_ratio(F.col("ema"), F.col(price)).alias("target")
@@ -350,14 +355,19 @@ def backward_return(
     order: str = "open_time",
     keys: Sequence[str] = ("symbol", "interval"),
     keep_index: bool = False,
+    index: str | None = None,
 ) -> DataFrame:
     """``ln(P[t] / P[t-1])`` against the immediately preceding row: ``keys…, order, bwd_return``.
 
     NULL on the first row, when either price is missing (NaN and infinities
     included), or when the ratio is not positive. With ``keep_index`` the
-    dense 0-based position ``i`` is kept after ``order``.
+    dense 0-based position ``i`` is kept after ``order``. ``index`` names the
+    column of `with_row_index` where the bars are numbered already.
     """
-    indexed = with_row_index(bars.select(*keys, order, price), order=order, keys=keys)
+    if index:
+        indexed = bars.select(*keys, order, price, F.col(index).alias("i"))
+    else:
+        indexed = with_row_index(bars.select(*keys, order, price), order=order, keys=keys)
     shifted = shift_by_index(indexed, price, "_prev", -1, keys=keys)
     ret = log_ratio(clean_price(F.col(price)), clean_price(F.col("_prev")))
     position = ["i"] if keep_index else []

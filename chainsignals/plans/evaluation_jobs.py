@@ -34,9 +34,9 @@ def closes(bars: DataFrame) -> DataFrame:
     return bars.select("open_time", "close")
 
 
-def targets_of(bars: DataFrame, halflives=S.DEFAULT_HALFLIVES) -> DataFrame:
+def targets_of(bars: DataFrame, halflives=S.DEFAULT_HALFLIVES, index: str | None = None) -> DataFrame:
     """``open_time, halflife, target`` on the full series."""
-    return S.target_family(bars, halflives).select("open_time", "halflife", "target")
+    return S.target_family(bars, halflives, index=index).select("open_time", "halflife", "target")
 
 
 def returns_of(bars: DataFrame) -> DataFrame:
@@ -140,12 +140,12 @@ def curve_shape(spark: SparkSession, root: str) -> DataFrame:
 def _labelled(
     sig: DataFrame, curve: DataFrame, bars: DataFrame, names: Sequence[str] | None, keys: Sequence[str]
 ) -> DataFrame:
-    """Labels from saved signals and their saved curve.
+    """Labels from saved signals, their saved curve and the numbered bars.
 
     The target at half-life 0 is the forward return, so its correlation is read off the curve.
     """
     forward = curve.where("halflife = 0").select(*keys, F.col("corr").alias("corr_forward"))
-    backward = E.backward_correlations(sig, S.backward_return(bars), keys)
+    backward = E.backward_correlations(sig, S.backward_return(bars, index="i"), keys)
     shape = E.curve_shape(curve, names=names, keys=keys)
     return E.classify_signals(shape, E.left_join_on(forward, backward, keys), keys=keys).select(
         *keys, "peak_halflife", "peak_corr", "decays", "corr_forward", "corr_backward", "label"
@@ -154,9 +154,9 @@ def _labelled(
 
 def classify_signals(spark: SparkSession, root: str) -> DataFrame:
     """Label every signal predictive, descriptive or inconclusive."""
-    bars = eval_bars(spark, root)
+    bars = materialize(S.with_row_index(eval_bars(spark, root)))
     sig = materialize(signals_for(spark, root, bars, SG.SIGNAL_NAMES))
-    curve = materialize(E.correlation_curve(sig, targets_of(bars)))
+    curve = materialize(E.correlation_curve(sig, targets_of(bars, index="i")))
     return _labelled(sig, curve, bars, SG.SIGNAL_NAMES, ["signal"]).select("signal", "label")
 
 
@@ -183,11 +183,8 @@ def signal_classification(spark: SparkSession, root: str, out: str | None = None
     """
     base = out or work_dir(spark, "signal_classification")
     bar_table = bar_jobs.price_bars(spark, root, out=f"{base}/bars")
-    bars = materialize(
-        B.select_bars(bar_table, bar_jobs.EVAL_SYMBOL, bar_jobs.EVAL_INTERVAL, keep_keys=True).select(
-            "symbol", "interval", "open_time", "close"
-        )
-    )
+    series = B.select_bars(bar_table, bar_jobs.EVAL_SYMBOL, bar_jobs.EVAL_INTERVAL, keep_keys=True)
+    bars = materialize(S.with_row_index(series.select("symbol", "interval", "open_time", "close")))
     frames = signal_frames(
         closes(bars),
         SG.SIGNAL_NAMES,
@@ -198,7 +195,7 @@ def signal_classification(spark: SparkSession, root: str, out: str | None = None
     sig = SG.align_to_bars(SG.signals_long(frames), closes(bars))
     write_dataset(sig, f"{base}/signals", sort_by=("signal", "ts"))
     sig = read_dataset(spark, f"{base}/signals")
-    curve = E.correlation_curve(sig, targets_of(bars))
+    curve = E.correlation_curve(sig, targets_of(bars, index="i"))
     write_dataset(curve, f"{base}/curves", sort_by=("signal", "halflife"))
     curve = read_dataset(spark, f"{base}/curves")
     labelled = _labelled(sig, curve, bars, SG.SIGNAL_NAMES, ["signal"])
@@ -241,9 +238,9 @@ def venue_signal_classification(spark: SparkSession, root: str) -> DataFrame:
     by venue. The venue signals are materialized once because the curve and
     the return correlations both read them.
     """
-    bars = eval_bars(spark, root)
+    bars = materialize(S.with_row_index(eval_bars(spark, root)))
     sig = materialize(_venue_signals(spark, root, bars))
-    curve = materialize(E.correlation_curve(sig, targets_of(bars), keys=VENUE_KEYS))
+    curve = materialize(E.correlation_curve(sig, targets_of(bars, index="i"), keys=VENUE_KEYS))
     return _labelled(sig, curve, bars, None, VENUE_KEYS)
 
 
