@@ -7,7 +7,7 @@ equal cuts of it hold each source's share, give or take a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsignals.llm.ordering import even_hash, running_sum
@@ -18,8 +18,8 @@ from chainsignals.plans.workspace import materialize
 IDENTITY = ["doc_id", "text_crc32", "size", "stratum"]
 
 
-def row_facts(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, stratum (a key of the source), size and CRC-32 of the text.
+def row_facts(docs: DataFrame, *more: Column) -> DataFrame:
+    """Per row: doc_id, stratum (a key of the source), size and CRC-32 of the text, and columns asked for.
 
     ``size`` is the text's UTF-8 bytes plus 16 for the record's own fields. A null text is empty.
     """
@@ -29,6 +29,7 @@ def row_facts(docs: DataFrame) -> DataFrame:
         group_key("source").alias("stratum"),
         (F.octet_length(text).cast("long") + 16).alias("size"),
         F.crc32(text).alias("text_crc32"),
+        *more,
     )
 
 
@@ -60,22 +61,20 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame:
     """All columns of ``docs`` with shard and slot, which replace columns of those names.
 
-    Texts are shuffled once, by doc_id. Rows that share a doc_id are matched to their places by
-    text checksum, size and source, and equal rows get one place each.
+    Texts are shuffled once. Rows are matched to their places by doc_id, which may be null, and by text
+    checksum, size and source. Rows equal in all of these get one place each.
     """
     places = (
         assign_shards(docs, shards, seed)
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("text_crc32", "size", "stratum", "shard", "slot"))).alias("_p"))
+        .groupBy(F.struct(*IDENTITY).alias("same"))
+        .agg(F.collect_list(F.struct("shard", "slot")).alias("places"))
     )
-    text = F.coalesce(F.col("text"), F.lit(""))
-    alike = Window.partitionBy("doc_id").orderBy(F.crc32(text), F.octet_length(text), group_key("source"))
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    numbered = docs.select(*columns).withColumn("_n", F.row_number().over(alike))
-    place = F.element_at("_p", F.col("_n"))
-    return numbered.join(places, F.col("doc_id") == F.col("_id")).select(
-        *columns, place["shard"].alias("shard"), place["slot"].alias("slot")
-    )
+    facts = row_facts(docs, F.struct(*columns).alias("row"))
+    keyed = facts.select("row", F.struct(*IDENTITY).alias("id"))
+    numbered = keyed.withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    place = F.element_at("places", F.col("n"))
+    return numbered.join(places, F.col("id") == F.col("same")).select("row.*", place["shard"].alias("shard"), place["slot"].alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -106,7 +106,7 @@ def mix_sources(
     tokens, pass (from 1), block and slot (the place in the block, from 0).
 
     ``docs`` has doc_id, text and source. Rows that share a doc_id and a source count as one
-    document. ``budget`` is in tokens; with ``keep_all`` it is instead the least that reads every
+    document, also where the doc_id is null. ``budget`` is in tokens; with ``keep_all`` it is instead the least that reads every
     document at least once. A document is read if its first token falls within its source's budget.
     Documents without tokens are read in the first pass. Only per-source totals reach the driver,
     and more than ``max_sources`` of them are an error. No rows give no rows.
@@ -150,7 +150,7 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, order: DataFrame) -> DataFrame:
     """Rows of ``docs`` as often as ``order`` (of `mix_sources`) reads them, with the same columns."""
     times = order.groupBy(F.col("doc_id").alias("_id"), F.col("stratum").alias("_s")).agg(F.count("*").alias("_n"))
-    same = (F.col("doc_id") == F.col("_id")) & (group_key("source") == F.col("_s"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (group_key("source") == F.col("_s"))
     read = docs.join(times, same).withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
     return read.select(*docs.columns)
 

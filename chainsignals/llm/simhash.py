@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
     Two texts are linked if their fingerprints differ in at most ``radius`` bits; a group is all that
     links reach. Null and blank texts have fingerprint 0, which links like any other. Repeated rows
-    stay and share a group. No rows give no rows.
+    stay and share a group. A null doc_id is never the smallest; a group without any other has a null
+    component_id. No rows give no rows.
     """
     prints = materialize(map_texts(docs, "text", ["doc_id"], "fp long", lambda: lambda t: (fingerprint(t, shingle),)))
     distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))

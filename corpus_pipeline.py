@@ -7,7 +7,7 @@ later stage never computes an earlier one again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsignals.llm.interleaving import shard_documents
@@ -19,6 +19,11 @@ from chainsignals.llm.winnowing import contamination
 from chainsignals.plans.workspace import work_dir
 
 
+def identity() -> Column:
+    """What a document is told by: its doc_id, which may be null or repeated, with a hash of its text."""
+    return F.struct("doc_id", F.xxhash64("text"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any text in a language: null, empty, or no letter at all."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
@@ -27,20 +32,23 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies.
+    """Keep one document of each group of near copies: the one with the smallest doc_id.
 
-    Rows that share a doc_id are one document, and one of them stays.
+    Documents without a doc_id come first. Of rows that share a doc_id, those with different texts are
+    different documents, and of rows with the same text one stays.
     """
-    groups = near_duplicates(docs, shingle=3, radius=2)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
-    return docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), identity().alias("id"))
+    groups = near_duplicates(docs.select(identity().alias("doc_id"), "text"), shingle=3, radius=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first"))
+    return rows.join(first, F.col("id") == F.col("first"), "left_semi").dropDuplicates(["id"]).select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
-    judged = contamination(docs, read_corpus(spark, root, "benchmark"))
-    bad = judged.where("contaminated").select(F.col("doc_id").alias("_bad"))
-    return docs.join(bad, F.col("doc_id") == F.col("_bad"), "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), identity().alias("id"))
+    judged = contamination(docs.select(identity().alias("doc_id"), "text"), read_corpus(spark, root, "benchmark"))
+    bad = judged.where("contaminated").select(F.col("doc_id").alias("bad"))
+    return rows.join(bad, F.col("id") == F.col("bad"), "left_anti").select("row.*")
 
 
 def evened_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -21,3 +21,13 @@ def test_stages_keep_clean_documents(corpus, spark, scratch):
     assert {*range(100, 160), 1, 5, 6, 7, 8} == set(kept)
     assert max(kept.values()) <= 2
     assert len({(r["shard"], r["slot"]) for r in out.collect()}) == sum(kept.values())
+
+
+def test_stages_judge_rows_without_or_with_shared_ids(corpus, spark, scratch):
+    item = "some question that a benchmark asks with more than thirteen words in its whole text"
+    clean = ["a text about rivers and the towns beside them", "quite another text about trains at night", "birds sing early in the cold spring"]
+    rows = [(None, clean[0]), (None, clean[1]), (None, item), (4, clean[2]), (4, item), (4, clean[0]), (None, clean[0])]
+    corpus(rows).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, scratch)
+    assert Counter((r["doc_id"], r["text"]) for r in out.collect()) == {(None, clean[0]): 1, (None, clean[1]): 1, (4, clean[2]): 1}
