@@ -49,9 +49,27 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+#: Folders that `work_dir` has named in this process.
+_named: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
-    return f"{shared_dir(spark)}/chainsignals/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/chainsignals/{name}-{uuid.uuid4().hex[:12]}"
+    _named.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that nothing reads any more.
+
+    Only a folder that `work_dir` named in this process can be removed, and only once.
+    """
+    if path not in _named:
+        raise ValueError(f"{path} isn't a work folder of this run")
+    _named.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -59,7 +77,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used before overwriting a table the plan reads from, and between
     iterations of incremental jobs. Executors lost afterwards cannot force a
-    recomputation from the original inputs.
+    recomputation from the original inputs. Spark removes a checkpoint that no
+    DataFrame needs any more if spark.cleaner.referenceTracking.cleanCheckpoints is true.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
