@@ -16,7 +16,7 @@ from chainsignals.llm.mixing import mix_sources, repeat_documents
 from chainsignals.llm.simhash import near_duplicates
 from chainsignals.llm.text import read_corpus
 from chainsignals.llm.winnowing import contamination
-from chainsignals.plans.workspace import work_dir
+from chainsignals.plans.workspace import discard, work_dir
 
 
 def identity() -> Column:
@@ -71,10 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over the documents of a corpus folder."""
-    docs = read_corpus(spark, root)
+    """All stages over the documents of a corpus folder.
+
+    A stage's table is removed when the next one is complete; the last one stays.
+    """
+    docs, before = read_corpus(spark, root), None
     for name, stage in STAGES:
         path = work_dir(spark, name)
         stage(spark, docs, root).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            discard(spark, before)
+        before = path
     return docs
