@@ -1,10 +1,10 @@
 """Main text of web pages, with site templates removed.
 
-A site repeats its menus, notices and adverts on many pages. Every block element is hashed with all
-that it contains, and Spark counts on how many pages of its host each hash occurs. Elements that recur
-there are deleted, as are those whose tag or class says that they aren't main text. The text
-itself is never taken for a template: an article, and the paragraphs and headings in it, stay even if
-other pages repeat them.
+A site repeats its menus, notices and adverts beside many different texts. Every block element is
+hashed with what it contains, and Spark counts beside how many different contents each hash occurs on
+its host. Elements that recur there are deleted, as are those whose tag or class says that they aren't
+main text. An element that recurs only because its whole page or article is copied stands beside the
+same content each time, so it stays. Articles themselves are never taken for templates.
 """
 
 from __future__ import annotations
@@ -30,13 +30,13 @@ ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|banner|navigation|nav|menu|breadcrumbs?|sidebar|footer|header"
     r"|cookies?|consent|notice|popup|newsletter|subscribe|social|share|related|comments?|disqus)(?=$|[\s_-])"
 )
+#: Names of elements that hold other pages' articles, such as teasers, and never the page's own.
+TEASER_NAMES = re.compile(r"(?:^|\s)(?:sidebar|comments?|sponsored|popup|related(?:[_-]\S*)?)(?=$|\s)")
 #: Elements that can be a site's template.
 BOXES = {"div", "section", "ul", "ol", "dl", "table", "figure", "main", "article", *ASIDE}
 #: Elements that hold the main text, where a page has them.
 MAIN = {"article", "main"}
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "tr", "figcaption", "hr", "body", "html"}
-#: Parts that each host's pages are dealt out in, so that no host is handled by one task.
-PARTS = 128
 #: Elements nested deeper than this count as standing beside each other.
 DEPTH = 300
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -50,9 +50,15 @@ _CLOSES = {"p": TEXT_BLOCKS | BOXES, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"d
 class Element:
     tag: str
     aside: bool = False
+    #: An aside that can't be a wrapper of the whole page, as a form or a "has-sidebar" box can.
+    closed: bool = False
     parts: list[Element | str] = field(default_factory=list)
     holds_main: bool = False
 
+    @property
+    def dropped(self) -> bool:
+        return self.aside and not self.holds_main
+
 
 def is_aside(tag: str, names: str) -> bool:
     """Whether an element of this tag, with these classes, ids and roles, isn't main text."""
@@ -87,9 +93,11 @@ def parse(html: str) -> Element:
                 while stack[-1].tag in _CLOSES and tag in _CLOSES[stack[-1].tag]:
                     stack.pop()
             names = " ".join(x.strip("\"'") for x in _NAMES.findall(found[3])).lower() if found[3] else ""
-            element = Element(tag, is_aside(tag, names))
+            aside = is_aside(tag, names)
+            closed = aside and (tag in MAIN or tag in ASIDE - {"form"} or bool(TEASER_NAMES.search(names)))
+            element = Element(tag, aside, closed)
             stack[-1].parts.append(element)
-            if tag in MAIN and not element.aside:
+            if tag in MAIN and not aside and not any(above.closed for above in stack):
                 for above in stack:
                     above.holds_main = True
             if tag not in VOID and not found[3].endswith("/") and len(stack) < DEPTH:
@@ -99,107 +107,130 @@ def parse(html: str) -> Element:
     return root
 
 
-def subtree_hashes(element: Element, boxes: dict[int, int]) -> int:
-    """Hash of an element with all that it contains; ``boxes`` gets those of possible templates by id.
+def subtree_hashes(root: Element) -> dict[int, tuple[int, int]]:
+    """Hashes of a page's possible templates by element id, each with the hash of the content around it.
 
-    White space counts only as a border between words.
+    That is the innermost article or main element around it, or else the page. Elements that aren't
+    main text by their tag or class don't count as content of those around them. White space counts
+    only as a border between words.
     """
-    sums = [element.tag]
-    for part in element.parts:
-        sums.append(" ".join(part.split()) if isinstance(part, str) else str(subtree_hashes(part, boxes)))
-    joined = "\0".join(sums).encode("utf-8", "replace")
-    value = xxh64_intdigest(joined) >> 1
-    if element.tag in BOXES - MAIN and not element.holds_main:
-        boxes[id(element)] = value
-    return value
-
+    found: dict[int, tuple[int, int]] = {}
 
-def main_text(root: Element, boxes: dict[int, int], recurring: set[int]) -> str:
+    def visit(element: Element, beside: list[tuple[int, int]]) -> int:
+        inner = [] if element is root or element.tag in MAIN else beside
+        sums = [element.tag]
+        for part in element.parts:
+            if isinstance(part, str):
+                sums.append(" ".join(part.split()))
+            elif part.dropped:
+                inner.append((id(part), visit(part, [])))
+            else:
+                sums.append(str(visit(part, inner)))
+        value = xxh64_intdigest("\0".join(sums).encode("utf-8", "replace")) >> 1
+        if inner is not beside:
+            found.update((box, (own, value)) for box, own in inner)
+        elif element.tag in BOXES and not element.holds_main and not element.dropped:
+            beside.append((id(element), value))
+        return value
+
+    visit(root, [])
+    return found
+
+
+def main_text(root: Element, boxes: dict[int, tuple[int, int]], recurring: set[int]) -> str:
     """The blocks of the main text in page order, one to a line.
 
-    Where a page has articles or a main element, text outside them is left out. White space in a
-    block becomes one space.
+    Templates and asides are left out first. If articles or a main element hold more than half of the
+    text that remains, the rest is left out too; otherwise all of it stays. White space in a block
+    becomes one space.
     """
-    blocks: list[str] = []
+    blocks: list[tuple[bool, str]] = []
     line: list[str] = []
 
-    def end() -> None:
+    def end(inside: bool) -> None:
         if text := " ".join(unescape("".join(line)).split()):
-            blocks.append(text)
+            blocks.append((inside, text))
         line.clear()
 
-    def walk(element: Element, inside: bool) -> None:
-        if element.aside and not element.holds_main or boxes.get(id(element)) in recurring:
+    def walk(element: Element, outer: bool) -> None:
+        if element.dropped or boxes.get(id(element), (None,))[0] in recurring:
             return
         block = element.tag in TEXT_BLOCKS or element.tag in BOXES
-        inside = inside or element.tag in MAIN
+        inside = outer or element.tag in MAIN
         if block:
-            end()
+            end(outer)
         for part in element.parts:
-            if not isinstance(part, str):
-                walk(part, inside)
-            elif inside:
+            if isinstance(part, str):
                 line.append(part)
+            else:
+                walk(part, inside)
         if block:
-            end()
+            end(inside)
         elif element.tag == "br":
             line.append(" ")
 
-    walk(root, not root.holds_main)
-    end()
-    return "\n".join(blocks)
-
+    walk(root, False)
+    end(False)
+    within = sum(len(text) for inside, text in blocks if inside)
+    only = 2 * within > sum(len(text) for _, text in blocks)
+    return "\n".join(text for inside, text in blocks if inside or not only)
 
-def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
-    """Hashes of elements that recur on a host, as (site, hash).
 
-    An element recurs if it stands on ``min_pages`` pages at least and on ``min_share`` of the host's
-    pages. Counts are summed within tasks before they are shuffled, so a large host isn't gathered.
-    """
+def page_boxes(pages: DataFrame) -> DataFrame:
+    """Possible templates of ``pages`` (site, page, address, html): site, page, address and boxes (hash, around)."""
 
     def start() -> Callable[[bytes], tuple]:
-        def hashes(html: bytes) -> tuple:
-            boxes: dict[int, int] = {}
-            subtree_hashes(parse(html.decode()), boxes)
-            return (sorted(set(boxes.values())),)
+        def boxes(html: bytes) -> tuple:
+            found = sorted(set(subtree_hashes(parse(html.decode())).values()))
+            return ([{"hash": own, "around": around} for own, around in found],)
+
+        return boxes
+
+    return map_texts(pages, "html", ["site", "page", "address"], "boxes array<struct<hash: long, around: long>>", start)
 
-        return hashes
 
-    seen = materialize(map_texts(pages, "html", ["site"], "hashes array<long>", start))
-    sizes = seen.groupBy("site").agg(F.count("*").alias("pages"))
-    counts = seen.select("site", F.explode("hashes").alias("hash")).groupBy("site", "hash").agg(F.count("*").alias("n"))
-    often = counts.where(F.col("n") >= min_pages).join(sizes, "site")
-    return often.where(F.col("n") >= min_share * F.col("pages")).select("site", "hash")
+def site_templates(boxes: DataFrame, min_pages: int = 5) -> DataFrame:
+    """Hashes of elements that recur on a host, as (site, hash), from `page_boxes`.
+
+    An element recurs if it stands beside ``min_pages`` different contents at least, however large the
+    host is. All captures of one address count as one. Counts are summed within tasks before they
+    are shuffled, so a large host isn't gathered.
+    """
+    each = boxes.select("site", "address", F.inline("boxes"))
+    # Rows without an address are told apart by their content.
+    once = each.groupBy("site", "hash", F.coalesce("address", "around").alias("address")).agg(F.min("around").alias("around"))
+    counts = once.groupBy("site", "hash").agg(F.count_distinct("around").alias("n"))
+    return counts.where(F.col("n") >= min_pages).select("site", "hash")
 
 
-def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """Every row of ``pages`` (page_id, url, html) as page_id, url, text and n_chars.
 
     ``text`` is the main text, empty for a null or blank page. Pages without a url form a site of
-    their own. Repeated rows stay, and each counts as a page. A host has at most ``1 / min_share``
-    times as many recurring elements as its pages have on average, so its set stays small.
+    their own. Repeated rows stay. Each page gets only those templates of its host that it contains.
     """
     site = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][^:/?#]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    known = pages.select("page_id", "url", "html", site.alias("site"))
-    templates = site_templates(known, min_pages, min_share)
-    of_site = (
-        templates.groupBy("site")
+    address = F.when(F.col("url") != "", F.xxhash64("url"))
+    known = pages.select(
+        "page_id", "url", "html", site.alias("site"), F.xxhash64("page_id", "url", "html").alias("page"), address.alias("address")
+    )
+    boxes = materialize(page_boxes(known))
+    of_page = (
+        boxes.select("site", "page", F.explode("boxes.hash").alias("hash"))
+        .join(site_templates(boxes, min_pages), ["site", "hash"])
+        .groupBy("site", "page")
         .agg(F.collect_set("hash").alias("recurring"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     )
-    dealt = known.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(PARTS)).cast("int"))
 
     def start() -> Callable[..., tuple]:
         def text_of(html: bytes, recurring: list[int] | None) -> tuple:
-            root, boxes = parse(html.decode()), {}
-            if recurring:
-                subtree_hashes(root, boxes)
-            text = main_text(root, boxes, set(recurring or ()))
+            root = parse(html.decode())
+            text = main_text(root, subtree_hashes(root) if recurring else {}, set(recurring or ()))
             return text, len(text)
 
         return text_of
 
-    joined = dealt.join(of_site, ["site", "part"], "left")
+    joined = known.join(of_page, ["site", "page"], "left")
     return map_texts(joined, "html", ["page_id", "url"], "text string, n_chars long", start, beside=["recurring"])
 
 
