@@ -23,6 +23,14 @@ def test_stages_keep_clean_documents(corpus, spark, scratch):
     assert len({(r["shard"], r["slot"]) for r in out.collect()}) == sum(kept.values())
 
 
+def test_language_stage_without_labels_keeps_texts_with_a_letter(corpus, spark, scratch):
+    texts = ["some words", "漢字", "123 !", "", None]
+    for lang, kept in ((None, {0, 1}), ("en", {0, 1})):
+        docs = corpus([(i, t, lang, "a") for i, t in enumerate(texts)])
+        found = corpus_pipeline.known_language(spark, docs, scratch)
+        assert found.columns == docs.columns and {r["doc_id"] for r in found.collect()} == kept
+
+
 def test_stages_judge_rows_without_or_with_shared_ids(corpus, spark, scratch):
     item = "some question that a benchmark asks with more than thirteen words in its whole text"
     clean = ["a text about rivers and the towns beside them", "quite another text about trains at night", "birds sing early in the cold spring"]
