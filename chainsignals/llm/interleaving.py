@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainsignals.llm.ordering import even_hash, running_sum
+from chainsignals.llm.ordering import even_hash, range_slices, running_sum
 from chainsignals.llm.text import group_key, read_corpus
 from chainsignals.plans.workspace import materialize
 
@@ -48,7 +48,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame:
     ranked = running_sum(one, "_one", "_u", IDENTITY, ["stratum"], rows=total, name="_rank")
     counts = facts.groupBy("stratum").agg(F.count("*").alias("_rows"))
     fraction = ranked.join(counts, "stratum").withColumn("_f", (F.col("_rank") - 0.5) / F.col("_rows"))
-    order = materialize(fraction.select(*facts.columns, "_one", "_f", "_u"))
+    # Sources of equal size share their fractions, so slices are cut by the whole order.
+    order = materialize(range_slices(fraction.select(*facts.columns, "_one", "_f", "_u"), ["_f", "_u", *IDENTITY], total))
     placed = running_sum(order, "_one", "_f", ["_u", *IDENTITY], rows=total, name="_place")
     place, shard = F.col("_place") - 1, F.col("shard")
     return (

@@ -20,6 +20,16 @@ def even_hash(*columns: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
 
 
+def range_slices(df: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
+    """Add ``_slice``: numbers of about equal ranges of the order, however many rows share its first columns.
+
+    Save the result before it is read more than once, as borders come from a sample.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(1, min(math.isqrt(rows), max(least, rows >> 17)))
+    return df.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id().cast("long"))
+
+
 def running_sum(
     df: DataFrame,
     value: str,
@@ -34,10 +44,11 @@ def running_sum(
 
     Rows are ordered by ``at``, which lies in [0, 1) and is spread evenly, and then by ``ties``.
     Rows equal in all of these come in any order. ``by`` holds no nulls. ``rows`` is the row count.
-    ``df`` is read twice, so it should be a saved table.
+    ``df`` is read twice, so it should be a saved table. If it has slices of `range_slices`, those are
+    used, and ``at`` may be uneven.
     """
     slices = max(1, math.isqrt(rows))
-    cut = df.withColumn("_slice", F.floor(F.col(at) * slices).cast("long"))
+    cut = df if "_slice" in df.columns else df.withColumn("_slice", F.floor(F.col(at) * slices).cast("long"))
     keys = [*by, "_slice"]
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (

@@ -6,9 +6,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from chainsignals.llm import interleaving
 from chainsignals.llm.interleaving import assign_shards, shard_documents, write_shards
 from chainsignals.llm.mixing import mix_sources, mixture_weights, relative_entropy, repeat_documents
+from chainsignals.llm.ordering import running_sum
 
 
 def mixed_rows(n=600):
@@ -28,6 +31,22 @@ def test_shards_have_equal_rows_and_each_source_in_proportion(corpus):
         assert max(shares.values()) - min(shares[i] for i in range(8)) <= 2
 
 
+def test_sources_of_one_row_are_not_gathered_in_one_slice(corpus, monkeypatch):
+    largest = []
+
+    def watched(df, *args, **kwargs):
+        summed = running_sum(df, *args, **kwargs)
+        if kwargs["name"] == "_place":
+            slices = df if "_slice" in df.columns else df.withColumn("_slice", F.floor(F.col("_f") * 20))
+            largest.append(max(r["count"] for r in slices.groupBy("_slice").count().collect()))
+        return summed
+
+    monkeypatch.setattr(interleaving, "running_sum", watched)
+    rows = assign_shards(corpus([(i, f"text {i}", "en", f"s{i}") for i in range(400)]), shards=8).collect()
+    assert largest[0] < 150
+    assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, i) for s in range(8) for i in range(50)]
+
+
 def test_shards_of_uneven_count_differ_by_one(corpus):
     counts = Counter(r["shard"] for r in assign_shards(corpus(mixed_rows(101)), shards=7).collect())
     assert sorted(counts.values()) == [14, 14, 14, 14, 15, 15, 15]
