@@ -135,7 +135,8 @@ def mix_sources(
     streams = running_sum(copies, "tokens", "_u", ["doc_id"], ["stratum", "pass"], rows=rows, name="_end")
     start = (F.col("pass") - 1) * F.col("all") + F.col("_end") - F.col("tokens")
     blocks = max(1, math.ceil(size / block_tokens))
-    along = F.when(F.col("all") == 0, F.col("_u")).otherwise(F.col("_start") / F.col("share"))
+    # Documents without tokens take no room in the stream, so they are spread over all blocks.
+    along = F.when(F.col("tokens") == 0, F.col("_u")).otherwise(F.col("_start") / F.col("share"))
     chosen = (
         streams.withColumn("_start", start)
         .where((F.col("_start") < F.col("share") - 1e-6) | ((F.col("tokens") == 0) & (F.col("pass") == 1)))

@@ -108,6 +108,15 @@ def test_mixture_fills_each_budget_in_every_block(corpus):
     assert max(passes.values()) <= 2
 
 
+def test_documents_without_tokens_are_spread_over_all_blocks(corpus):
+    rows = [(i, "" if i % 2 else "word " * 10, "en", "hot") for i in range(800)]
+    rows += [(1000 + i, "word " * 10, "en", "small") for i in range(100)]
+    order = mix_sources(corpus(rows), block_tokens=500).collect()
+    blank = Counter(r["block"] for r in order if not r["tokens"] and r["pass"] == 1)
+    assert sum(blank.values()) == 400 and len(blank) == 10
+    assert max(blank.values()) < 80
+
+
 def test_keep_all_reads_every_document(corpus, odd_corpus):
     docs = corpus(mixed_rows())
     order = mix_sources(docs, max_repeats=2.0, keep_all=True)
