@@ -32,13 +32,38 @@ TEMPLATES = [
         the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
         to permit persons to whom the Software is furnished to do so, subject to the following conditions:
         The above copyright notice and this permission notice <<optional>>(including the next paragraph)<</optional>>
-        shall be included in all copies or substantial portions of the Software."""),
+        shall be included in all copies or substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+        THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        <<optional>>NONINFRINGEMENT<</optional>> <<optional>>NON-INFRINGEMENT<</optional>>.
+        IN NO EVENT SHALL <<var holders 1-20>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION
+        OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE."""),
     ("mit", """<<optional>><<var work 1-4>> is<</optional>> <<optional>>released<</optional>> <<optional>>licensed<</optional>>
         under the <<optional>>terms of the<</optional>> MIT License"""),
     ("apache", """Licensed under the Apache License, Version <<number 1-2>>
         <<optional>>(the "License"); you may not use this file except in compliance with the License<</optional>>"""),
     ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-        that the following conditions are met"""),
+        that the following conditions are met:
+        <<number 0-1>> Redistributions of source code must retain the above copyright notice
+        <<optional>>immediately at the beginning of the file, without modification<</optional>>, this list of conditions
+        and the following disclaimer.
+        <<number 0-1>> Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+        and the following disclaimer in the documentation and/or other materials provided with the distribution.
+        <<optional>><<number 0-1>> All advertising materials mentioning features or use of this software must display the
+        following acknowledgement: This product includes software developed by <<var holder 1-20>><</optional>>
+        <<optional>><<number 0-1>> Neither the name of <<var holder 1-20>> nor the names of <<var whose 1-6>> contributors
+        may be used to endorse or promote products derived from this software without specific prior written
+        permission.<</optional>>
+        <<optional>><<number 0-1>> The name of <<var holder 1-20>> may not be used to endorse or promote products derived
+        from this software without specific prior written permission.<</optional>>
+        THIS SOFTWARE IS PROVIDED BY <<var holders 1-20>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+        LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.
+        IN NO EVENT SHALL <<var holders 1-20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+        CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+        DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+        STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
+        EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""),
     ("bsd", "Licensed under the <<optional>>terms of the<</optional>> <<var clauses 0-3>> BSD <<var clauses 0-3>> License"),
     ("gpl", """<<optional>>This <<var work 1-3>> is<</optional>> licensed under the
         <<optional>>terms of the<</optional>> GNU <<optional>>Lesser<</optional>> <<optional>>Affero<</optional>>

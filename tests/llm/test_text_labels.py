@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from chainsignals.llm import language_codes as LC
 from chainsignals.llm import line_labels as LL
-from chainsignals.llm.license_templates import compile_template, find_licenses
+from chainsignals.llm.license_templates import TEMPLATES, compile_template, find_licenses
 from chainsignals.llm.text import plain_words
 
 SOUNDS = {"en": "the and ing tion of th er", "de": "der und ung sch ein ich ß", "fr": "les que eau ment é ou ç"}
@@ -96,6 +97,29 @@ def test_template_regions():
             compile_template("x", bad)
 
 
+def full_text(opening):
+    """The shortest wording of the template with this opening: optional regions left out, one word for each holder."""
+    markup = next(m for _, m in TEMPLATES if opening in m)
+    while "<<optional>>" in markup:
+        markup = re.sub(r"<<optional>>(?:(?!<</?optional>>).)*<</optional>>", "", markup, flags=re.S)
+    return re.sub(r"<<number 0-1>>", "1.", re.sub(r"<<var \w+ \d+-\d+>>", "Someone", markup))
+
+
+def test_licenses_with_an_added_condition_are_refused(corpus):
+    mit, bsd = full_text("Permission is hereby granted"), full_text("Redistribution and use")
+    name = "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. THIS SOFTWARE IS"
+    rows = [
+        mit,
+        mit.replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil. THE SOFTWARE IS PROVIDED"),
+        bsd,
+        bsd.replace("THIS SOFTWARE IS", name),
+        bsd.replace("THIS SOFTWARE IS", "3. Commercial use is forbidden. THIS SOFTWARE IS"),
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: no commercial use",
+    ]
+    found = {r["doc_id"]: r["labels"] for r in find_licenses(corpus(list(enumerate(rows)))).collect()}
+    assert found == {0: "mit", 1: "", 2: "bsd", 3: "bsd", 4: "", 5: ""}
+
+
 def test_licenses_in_texts(corpus, odd_corpus):
     rows = [
         (1, "x general public license. All rights reserved, all RIGHTS\nreserved"),
