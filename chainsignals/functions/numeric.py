@@ -10,10 +10,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Spark's own cast also reads suffixes such as the d of "12d".
+# Spark's own cast also reads suffixes such as the d of "12d", and white space around a number.
 _NUMBERS = {
-    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i:nan|[+-]?inf(inity)?)$",
-    "long": r"^[+-]?[0-9]+$",
+    "double": r"\A(?:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(inity)?))\z",
+    "long": r"\A[+-]?[0-9]+\z",
 }
 
 
@@ -40,6 +40,11 @@ def strict_long(c: Column | str, field: str = "value") -> Column:
     return _strict(c, "long", field)
 
 
+def required(c: Column, field: str = "value") -> Column:
+    """The column itself, failing the job where it is NULL."""
+    return F.coalesce(c, F.raise_error(F.lit(f"{field} is missing")))
+
+
 def clean_price(c: Column | str) -> Column:
     """A price with NaN and infinities treated as missing (NULL)."""
     col = _col(c)

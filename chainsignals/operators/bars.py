@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsignals.functions.numeric import clean_price, strict_double, strict_long
+from chainsignals.functions.numeric import clean_price, required, strict_double, strict_long
 from chainsignals.functions.time import epoch_millis_to_timestamp, interval_seconds, time_bucket, utc_timestamp
 from chainsignals.sources.bar_pages import explode_bar_pages, page_sizes
 from chainsignals.sources.schemas import BAR_COLUMNS, BAR_DOUBLE_FIELDS, BAR_FIELDS, BAR_VALUE_FIELDS
@@ -26,7 +26,8 @@ BAR_KEY = SERIES_KEYS + ("open_time",)
 def type_bars(raw: DataFrame) -> DataFrame:
     """Type exploded bars: prices and volumes to double, ``n_trades`` to long, times to UTC.
 
-    ``ignore`` stays the raw string. Any value that does not parse fails the job.
+    ``ignore`` stays the raw string. Any value that does not parse fails the job, and so does a bar
+    without an open or close time. A null price, volume or count is missing data and stays NULL.
     """
     typed = {}
     for name in BAR_FIELDS:
@@ -35,7 +36,7 @@ def type_bars(raw: DataFrame) -> DataFrame:
         elif name == "n_trades":
             typed[name] = strict_long(name, name)
         elif name in ("open_time", "close_time"):
-            typed[name] = epoch_millis_to_timestamp(strict_long(name, name))
+            typed[name] = epoch_millis_to_timestamp(required(strict_long(name, name), name))
     return raw.withColumns(typed)
 
 

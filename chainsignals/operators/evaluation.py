@@ -172,7 +172,8 @@ def classify_signals(
 
     ``predictive``: the peak lies strictly inside the grid and ``abs(peak_corr) >= weak``.
     ``descriptive``: otherwise, when ``abs(corr_backward) >= strong`` and the curve
-    decays or ``abs(corr_forward) < weak``. Comparisons with NULL are false.
+    decays or ``abs(corr_forward) < weak``. A signal without a peak, so without any correlation on
+    its curve, is ``inconclusive``. Comparisons with NULL are false.
     Returns the shape and return columns together with ``label``.
     """
     joined = left_join_on(shape, returns, keys)
@@ -182,7 +183,7 @@ def classify_signals(
         return F.coalesce(c, F.lit(False))
 
     predictive = true((h > grid_min) & (h < grid_max) & (F.abs(F.col("peak_corr")) >= weak))
-    descriptive = true(F.abs(F.col("corr_backward")) >= strong) & (
+    descriptive = h.isNotNull() & true(F.abs(F.col("corr_backward")) >= strong) & (
         true(F.col("decays")) | true(F.abs(F.col("corr_forward")) < weak)
     )
     label = (

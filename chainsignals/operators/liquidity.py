@@ -289,13 +289,16 @@ def depth_profile(mints: DataFrame, pools: DataFrame, base: str = WETH, stables=
         .select(address("pool").alias("pool"), (F.col("token0_is_stable") != 1).alias("zero_to_one"))
         .distinct()
     )
-    events = mints.dropDuplicates(["evt_tx_hash", "evt_index"]).select(
+    events = mints.select(
+        "evt_tx_hash",
+        "evt_index",
         address("contract_address").alias("pool"),
         "tickLower",
         "tickUpper",
         F.col("amount").cast("decimal(38,0)").alias("_amount"),
     )
-    matched = events.join(sides, "pool", "inner")
+    # Most mints are in other pools, so those go before the copies are looked for.
+    matched = events.join(sides, "pool", "inner").dropDuplicates(["evt_tx_hash", "evt_index"])
     ticks = oriented_ticks(matched)
     ranges = matched.select("pool", "_amount", ticks["tickLower"].alias("_lo"), ticks["tickUpper"].alias("_hi"))
     edges = ranges.where("_lo < _hi").select(

@@ -34,9 +34,17 @@ def _parsed(payload: F.Column) -> F.Column:
     return F.from_json(wrapped, schema, {"mode": "FAILFAST"})[0]["bars"]
 
 
+# A text, and an array that holds no other; of a page, only its outer array remains without them.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BAR = r"\[[^\[\]]*+\]"
+_PAGE = r"\A\s*+(?:0|\[[\s0,nul]*+\])\s*+\z"
+
+
 def _checked(payload: F.Column, parsed: F.Column) -> F.Column:
+    # The parser sees the payload inside an object, where it could close the array and add other keys.
+    outline = F.regexp_replace(F.regexp_replace(payload, _TEXT, "0"), _BAR, "0")
     return F.when(
-        payload.isNotNull() & (parsed.isNull() | ~payload.rlike(r"(?s)^\s*\[.*\]\s*$")),
+        payload.isNotNull() & (parsed.isNull() | ~payload.rlike(r"\A\s*+\[") | ~outline.rlike(_PAGE)),
         F.raise_error(F.lit("bar page payload is not a JSON array of arrays")),
     ).otherwise(parsed)
 

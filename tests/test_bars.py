@@ -96,6 +96,10 @@ GOOD_BAR = [1640995200000, "1.0", "2.0", "0.5", "1.5", "3", 1640998799999, "4",
         (json.dumps([GOOD_BAR]) + " later", MALFORMED),
         (json.dumps([GOOD_BAR]) + "]", MALFORMED),
         ("", MALFORMED),
+        ('[],"code":[1]', MALFORMED),
+        ('[]],"code":[[1]', MALFORMED),
+        ("[],[1]", MALFORMED),
+        ('[]}] [{"bars":[]', MALFORMED),
     ],
 )
 def test_malformed_payload_fails(spark, payload, message):
@@ -111,6 +115,19 @@ def test_unparsable_number_fails(spark, field, text, kind):
         B.type_bars(explode_bar_pages(df)).collect()
 
 
+@pytest.mark.parametrize("field,text,message", [(4, "12\n", "cannot parse close"), (0, None, "open_time is missing"), (6, None, "close_time is missing")])
+def test_odd_numbers_and_missing_times_fail(spark, field, text, message):
+    bar = [*GOOD_BAR[:field], text, *GOOD_BAR[field + 1 :]]
+    with pytest.raises((PySparkException, Py4JJavaError), match=message):
+        B.type_bars(explode_bar_pages(_pages(spark, [("X", "1h", 0, json.dumps([bar]))]))).collect()
+
+
+def test_missing_prices_and_texts_with_brackets_are_read(spark):
+    bar = [*GOOD_BAR[:4], None, *GOOD_BAR[5:11], 'a "b] [c\\']
+    row = B.type_bars(explode_bar_pages(_pages(spark, [("X", "1h", 0, json.dumps([bar, GOOD_BAR]))]))).first()
+    assert row["close"] is None and row["ignore"] == 'a "b] [c\\'
+
+
 def test_numbers_in_other_forms_are_read(spark):
     bar = [*GOOD_BAR[:1], "NaN", "-Infinity", "1e3", ".5", *GOOD_BAR[5:]]
     row = B.type_bars(explode_bar_pages(_pages(spark, [("X", "1h", 0, f" {json.dumps([bar])} ")]))).first()

@@ -130,6 +130,12 @@ def test_lag_profile_matches_brute_force(spark):
     assert got[("b", 6)]["n"] == want_b
 
 
+def test_a_signal_without_a_curve_is_inconclusive(spark):
+    shape = spark.createDataFrame([("late", None, None, True)], "signal string, peak_halflife double, peak_corr double, decays boolean")
+    returns = spark.createDataFrame([("late", None, 1.0)], "signal string, corr_forward double, corr_backward double")
+    assert E.classify_signals(shape, returns).first()["label"] == "inconclusive"
+
+
 def test_correlation_curve_by_venue_keys(spark):
     rows = [
         ("ethereum", "uniswap", T0 + dt.timedelta(hours=i), float(i)) for i in range(5)
