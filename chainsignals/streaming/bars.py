@@ -15,7 +15,7 @@ from chainsignals.operators import bars as B
 from chainsignals.plans.maintenance import ranked_bars
 from chainsignals.plans.workspace import prepare_session
 from chainsignals.sources.schemas import BAR_COLUMNS, BAR_PAGES, BAR_TABLE
-from chainsignals.streaming.batches import batch_writer, read_batches
+from chainsignals.streaming.batches import batch_writer, compact, read_batches
 from chainsignals.streaming.flows import read_landing, run_stream
 
 
@@ -36,3 +36,9 @@ def start_bar_stream(
 def read_bars(spark: SparkSession, table: str) -> DataFrame:
     """The streamed bar table in clean-bar column order."""
     return B.first_landed(read_batches(spark, table, BAR_TABLE)).select(*BAR_COLUMNS)
+
+
+def compact_bars(spark: SparkSession, table: str, caught_up: bool = False) -> None:
+    """Merge the streamed bar table's earlier batches. See `batches.compact`."""
+    merge = lambda rows: B.first_landed(rows.drop("batch_id"))
+    compact(spark, table, BAR_TABLE, merge, sort_by=("symbol", "interval", "open_time"), caught_up=caught_up)

@@ -28,7 +28,7 @@ from chainsignals.operators import flows as FL
 from chainsignals.plans.workspace import prepare_session
 from chainsignals.sources.schemas import CEX_FLOWS, DEX_TRADES, TOKEN_TRANSFERS
 from chainsignals.sources.tokens import WETH
-from chainsignals.streaming.batches import batch_writer, newest_rows
+from chainsignals.streaming.batches import batch_writer, compact, newest, newest_rows
 
 SWAP_FLOW_TABLE = StructType(
     [
@@ -95,6 +95,11 @@ def read_swap_flow_table(spark: SparkSession, table: str) -> DataFrame:
     return newest_rows(spark, table, SWAP_FLOW_TABLE, ["ts_hour"])
 
 
+def compact_swap_flow(spark: SparkSession, table: str, caught_up: bool = False) -> None:
+    """Merge the streamed swap-flow table's earlier batches. See `batches.compact`."""
+    compact(spark, table, SWAP_FLOW_TABLE, lambda rows: newest(rows, SWAP_FLOW_TABLE, ["ts_hour"]), sort_by=("ts_hour",), caught_up=caught_up)
+
+
 def start_flow_panel_stream(
     spark: SparkSession,
     transfers_landing: str,
@@ -148,3 +153,9 @@ def read_panel_table(spark: SparkSession, table: str, token: str | None = WETH)
     if token is None:
         return df.select("token", *FL.PANEL_COLUMNS)
     return df.where(F.col("token") == F.lit(token)).select(*FL.PANEL_COLUMNS)
+
+
+def compact_panel(spark: SparkSession, table: str, caught_up: bool = False) -> None:
+    """Merge the streamed panel's earlier batches. See `batches.compact`."""
+    keys = ["token", "timestamp"]
+    compact(spark, table, PANEL_TABLE, lambda rows: newest(rows, PANEL_TABLE, keys), sort_by=keys, caught_up=caught_up)
