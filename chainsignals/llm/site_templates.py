@@ -10,7 +10,7 @@ same content each time, so it stays. Articles themselves are never taken for tem
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -25,32 +25,46 @@ from chainsignals.plans.workspace import materialize
 RAW = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg"}
 #: Elements that aren't main text wherever they stand.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
-#: Words in a class, id or role that say the same.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|banner|navigation|nav|menu|breadcrumbs?|sidebar|footer|header"
-    r"|cookies?|consent|notice|popup|newsletter|subscribe|social|share|related|comments?|disqus)(?=$|[\s_-])"
-)
+#: Classes, ids and roles that say the same, as whole names.
+ASIDE_NAMES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "sponsored", "banner", "popup", "notice", "consent",
+    "cookie", "cookies", "cookie-banner", "cookie-notice", "newsletter", "subscribe", "social", "share",
+    "nav", "navigation", "navbar", "main-nav", "menu", "breadcrumb", "breadcrumbs", "sidebar",
+    "header", "site-header", "footer", "site-footer", "comment", "comments", "disqus_thread",
+    "related", "related-posts", "related-articles", "related-stories",
+}
 #: Names of elements that hold other pages' articles, such as teasers, and never the page's own.
-TEASER_NAMES = re.compile(r"(?:^|\s)(?:sidebar|comments?|sponsored|popup|related(?:[_-]\S*)?)(?=$|\s)")
+TEASER_NAMES = {n for n in ASIDE_NAMES if n.startswith(("related", "comment"))} | {"sidebar", "sponsored", "popup"}
 #: Elements that can be a site's template.
 BOXES = {"div", "section", "ul", "ol", "dl", "table", "figure", "main", "article", *ASIDE}
 #: Elements that hold the main text, where a page has them.
 MAIN = {"article", "main"}
-TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "tr", "figcaption", "hr", "body", "html"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TEXT_BLOCKS = HEADINGS | {
+    "p", "li", "dt", "dd", "blockquote", "pre", "tr", "caption", "figcaption", "hr", "address", "details", "summary",
+    "fieldset", "legend", "body", "html",
+}
+#: Inline elements that stand apart from what is beside them.
+APART = {"br", "td", "th", "option"}
 #: Elements nested deeper than this count as standing beside each other.
 DEPTH = 300
+#: Keys that the pages of one template are dealt to.
+SPREAD = 32
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_CLOSES = {"p": TEXT_BLOCKS | BOXES, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+#: One attribute, or the end of the tag. Only a quote after "=" starts a quoted value.
+_ATTRIBUTE = re.compile(r"""[\s/]*+(?:(>)|([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|["'])?+)?+)""")
+_CLOSES = {"p": TEXT_BLOCKS | BOXES, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 
 @dataclass
 class Element:
     tag: str
     aside: bool = False
-    #: An aside that can't be a wrapper of the whole page, as a form or a "has-sidebar" box can.
+    #: Whether only a class, id or role says that it is an aside.
+    named: bool = False
+    #: An aside that can't be a wrapper of the whole page, as a form can.
     closed: bool = False
     parts: list[Element | str] = field(default_factory=list)
     holds_main: bool = False
@@ -60,50 +74,77 @@ class Element:
         return self.aside and not self.holds_main
 
 
-def is_aside(tag: str, names: str) -> bool:
-    """Whether an element of this tag, with these classes, ids and roles, isn't main text."""
-    if tag in MAIN:
-        return not {"comment", "comments"}.isdisjoint(names.split())
-    return tag in ASIDE or tag not in ("html", "body") and bool(names and ASIDE_NAMES.search(names))
+def scan_tags(html: str) -> Iterator[tuple[str, bool, str, set[str]]]:
+    """The text before each tag, whether it is an end tag, its name, and its classes, ids and roles.
+
+    The last text comes with an empty name. Tags end where they do in a browser, comments and the content of
+    RAW elements are skipped, and what isn't complete at the end of the page counts as nothing. Every
+    character is read a fixed number of times.
+    """
+    at, text = 0, []
+    while (start := html.find("<", at)) >= 0:
+        text.append(html[at:start])
+        found = _TAG.match(html, start)
+        if not found:
+            if html.startswith(("<!--", "<!", "<?", "</"), start):
+                comment = html.startswith("<!--", start)
+                end = html.find("-->" if comment else ">", start + 2)
+                at = end + (3 if comment else 1) if end >= 0 else len(html)
+            else:
+                text.append("<")
+                at = start + 1
+            continue
+        names, at = set(), found.end()
+        while (part := _ATTRIBUTE.match(html, at)) and not part[1] and part[3] not in ("'", '"'):
+            if part[3] and part[2].lower() in ("class", "id", "role"):
+                names.update(part[3].strip("\"'").lower().split())
+            at = part.end()
+        if not part or not part[1]:
+            at = len(html)
+            break
+        at, tag = part.end(), found[2].lower()
+        if tag not in RAW:
+            yield "".join(text), bool(found[1]), tag, names
+            text = []
+        elif not found[1] and html[at - 2] != "/":
+            end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*+>", re.I).search(html, at)
+            at = end.end() if end else len(html)
+    text.append(html[at:])
+    yield "".join(text), False, "", set()
 
 
 def parse(html: str) -> Element:
     """The page as a tree. Unclosed elements end with their parent, and stray end tags count as nothing."""
     root = Element("html")
-    stack, at, found = [root], 0, _TOKEN.search(html)
-    while found:
-        if found.start() > at:
-            stack[-1].parts.append(html[at : found.start()])
-        at = found.end()
-        closing, tag = found[1], (found[2] or "").lower()
+    stack = [root]
+    for text, closing, tag, names in scan_tags(html):
+        if text:
+            stack[-1].parts.append(text)
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
                 del stack[depth:]
-        elif tag in RAW:
-            if not found[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
         elif tag:
             while stack[-1].tag in _CLOSES and tag in _CLOSES[stack[-1].tag]:
                 stack.pop()
             if tag in TEXT_BLOCKS | BOXES:  # inline elements don't reach into the next block
-                while stack[-1].tag not in TEXT_BLOCKS | BOXES:
+                while stack[-1].tag not in TEXT_BLOCKS | BOXES | {"td", "th"}:
                     stack.pop()
                 while stack[-1].tag in _CLOSES and tag in _CLOSES[stack[-1].tag]:
                     stack.pop()
-            names = " ".join(x.strip("\"'") for x in _NAMES.findall(found[3])).lower() if found[3] else ""
-            aside = is_aside(tag, names)
-            closed = aside and (tag in MAIN or tag in ASIDE - {"form"} or bool(TEASER_NAMES.search(names)))
-            element = Element(tag, aside, closed)
+            if tag in MAIN:
+                named = not {"comment", "comments"}.isdisjoint(names)
+            else:
+                named = tag not in ("html", "body", *ASIDE) and not ASIDE_NAMES.isdisjoint(names)
+            aside = named or tag in ASIDE
+            closed = aside and (tag in MAIN or tag in ASIDE - {"form"} or not TEASER_NAMES.isdisjoint(names))
+            element = Element(tag, aside, named, closed)
             stack[-1].parts.append(element)
             if tag in MAIN and not aside and not any(above.closed for above in stack):
                 for above in stack:
                     above.holds_main = True
-            if tag not in VOID and not found[3].endswith("/") and len(stack) < DEPTH:
+            if tag not in VOID and len(stack) < DEPTH:
                 stack.append(element)
-        found = _TOKEN.search(html, at)
-    stack[-1].parts.append(html[at:])
     return root
 
 
@@ -141,36 +182,49 @@ def main_text(root: Element, boxes: dict[int, tuple[int, int]], recurring: set[i
     """The blocks of the main text in page order, one to a line.
 
     Templates and asides are left out first. If articles or a main element hold more than half of the
-    text that remains, the rest is left out too; otherwise all of it stays. White space in a block
-    becomes one space.
+    text that remains, the rest is left out too; otherwise all of it stays. Headings in an article's own header
+    stay. White space in a block becomes one space. Where class names would leave no text, they don't count.
     """
-    blocks: list[tuple[bool, str]] = []
-    line: list[str] = []
-
-    def end(inside: bool) -> None:
-        if text := " ".join(unescape("".join(line)).split()):
-            blocks.append((inside, text))
-        line.clear()
-
-    def walk(element: Element, outer: bool) -> None:
-        if element.dropped or boxes.get(id(element), (None,))[0] in recurring:
-            return
-        block = element.tag in TEXT_BLOCKS or element.tag in BOXES
-        inside = outer or element.tag in MAIN
-        if block:
-            end(outer)
-        for part in element.parts:
-            if isinstance(part, str):
-                line.append(part)
-            else:
-                walk(part, inside)
-        if block:
-            end(inside)
-        elif element.tag == "br":
-            line.append(" ")
-
-    walk(root, False)
-    end(False)
+
+    def collect(by_name: bool) -> list[tuple[bool, str]]:
+        blocks: list[tuple[bool, str]] = []
+        line: list[str] = []
+
+        def end(inside: bool) -> None:
+            if text := " ".join(unescape("".join(line)).split()):
+                blocks.append((inside, text))
+            line.clear()
+
+        def walk(element: Element, outer: bool, headings: bool) -> None:
+            if boxes.get(id(element), (None,))[0] in recurring:
+                return
+            if element.dropped and (by_name or not element.named):
+                if element.tag != "header" or not outer:
+                    return
+                headings = True
+            elif element.tag in HEADINGS:
+                headings = False
+            block = element.tag in TEXT_BLOCKS or element.tag in BOXES
+            inside = outer or element.tag in MAIN
+            if block:
+                end(outer)
+            elif element.tag in APART:
+                line.append(" ")
+            for part in element.parts:
+                if not isinstance(part, str):
+                    walk(part, inside, headings)
+                elif not headings:
+                    line.append(part)
+            if block:
+                end(inside)
+            elif element.tag in APART:
+                line.append(" ")
+
+        walk(root, False, False)
+        end(False)
+        return blocks
+
+    blocks = collect(by_name=True) or collect(by_name=False)
     within = sum(len(text) for inside, text in blocks if inside)
     only = 2 * within > sum(len(text) for _, text in blocks)
     return "\n".join(text for inside, text in blocks if inside or not only)
@@ -215,9 +269,11 @@ def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
         "page_id", "url", "html", site.alias("site"), F.xxhash64("page_id", "url", "html").alias("page"), address.alias("address")
     )
     boxes = materialize(page_boxes(known))
+    # A template of a whole host is one key for most of its pages, so each is spread over several.
+    spread = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("deal")
     of_page = (
-        boxes.select("site", "page", F.explode("boxes.hash").alias("hash"))
-        .join(site_templates(boxes, min_pages), ["site", "hash"])
+        boxes.select("site", "page", F.pmod("page", F.lit(SPREAD)).cast("int").alias("deal"), F.explode("boxes.hash").alias("hash"))
+        .join(site_templates(boxes, min_pages).select("*", spread), ["site", "hash", "deal"])
         .groupBy("site", "page")
         .agg(F.collect_set("hash").alias("recurring"))
     )
