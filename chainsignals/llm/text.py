@@ -1,7 +1,7 @@
 """Working on whole texts inside Spark tasks.
 
 Texts reach Python as UTF-8 bytes in Arrow batches, so nothing is decoded that a function does
-not need as characters. A null text is an empty one.
+not need as characters. A null text is an empty one. Bytes that aren't valid UTF-8 become U+FFFD.
 """
 
 from __future__ import annotations
@@ -72,4 +72,4 @@ def map_texts(
 
     private = [F.col(c).alias(f"k{i}") for i, c in enumerate(keep)]
     others = [F.col(c).alias(f"b{i}") for i, c in enumerate(beside)]
-    return df.select(*private, F.col(text).cast("string").alias("t"), *others).mapInArrow(run, schema)
+    return df.select(*private, F.make_valid_utf8(F.col(text).cast("string")).alias("t"), *others).mapInArrow(run, schema)

@@ -12,12 +12,15 @@ import os
 from collections.abc import Callable
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 
 from chainsignals.llm.text import map_texts, read_corpus
 
 #: How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the pattern would be slow to match, or unable to.
+LONG_BLANK = regex.compile(r"\p{White_Space}{1000,}+")
 RULES = ("first", "last", "most")
 
 
@@ -26,11 +29,24 @@ def load_encoder(ranks: bytes) -> tuple[Callable[[str], np.ndarray], np.ndarray]
     import tiktoken
 
     known = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
-    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
+    encoding, whole = (
+        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=known, special_tokens={})
+        for name, pattern in (("ranks", PATTERN), ("whole", r"[\s\S]+"))
+    )
     sizes = np.zeros(max(known.values(), default=-1) + 1, np.int64)
     for token, rank in known.items():
         sizes[rank] = len(token)
-    return (lambda text: np.array(encoding.encode_ordinary(text), np.int64)), sizes
+
+    def encode(text: str) -> np.ndarray:
+        """Long runs of white space are one piece each, but for a last sign that may belong to the next word."""
+        tokens, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            tokens += encoding.encode_ordinary(text[at : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+            at = end
+        return np.array(tokens + encoding.encode_ordinary(text[at:]), np.int64)
+
+    return encode, sizes
 
 
 def attribute(ends: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:
