@@ -7,7 +7,8 @@ All distinct fingerprints are compared, exactly, in tiles. A tile holds the fing
 same population counts in each 16-bit quarter. Two fingerprints within the radius have quarter
 counts whose differences sum to the radius at most, so every other pair of tiles is skipped: about
 99 in 100 for even fingerprints at radius 2. What remains is compared by numpy, an exclusive-or and
-a bit count over blocks of bounded size.
+a bit count over blocks of bounded size. A large tile is cut into a grid, so no task compares more than
+a fixed number of pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from chainsignals.plans.workspace import materialize
 
 #: Fingerprints of a tile that are compared with a batch of others at once.
 BLOCK = 1024
+#: Fingerprints on each side of a cell, so a cell compares up to the square of this number of pairs.
+CELL = 1 << 17
 
 
 def fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
@@ -81,10 +84,10 @@ def star_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nda
 
 
 def compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Links in rows (tile, guest, fp) sorted by tile and guest.
+    """Links in rows (cell, guest, fp) sorted by cell and guest.
 
-    A tile's own fingerprints come first and are kept; guests from other tiles are only compared as
-    they pass. Memory holds one tile's own fingerprints and one batch.
+    A cell's own fingerprints come first and are kept; guests are compared with them as they pass.
+    Memory holds one cell's own fingerprints and one batch.
     """
     current, own = None, np.empty(0, np.int64)
     for batch in batches:
@@ -99,6 +102,7 @@ def compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
             part = values[start:stop]
             if not guests[start]:
                 own = np.concatenate([own, part])
+                continue
             for k in range(0, len(own), BLOCK):
                 for m in range(0, len(part), 4 * BLOCK):
                     found.append(star_links(own[k : k + BLOCK], part[m : m + 4 * BLOCK], radius))
@@ -108,21 +112,33 @@ def compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, radius: int, cell: int = CELL) -> DataFrame:
     """Links (a, b) that connect all distinct values of column fp within the radius of each other.
 
-    The links join the same groups as all such pairs, but a group of n has about n links, not n².
+    The links join the same groups as all such pairs, but a group of n has about n links, not n². Each
+    tile's own fingerprints and its guests, of which its own are some, are dealt to pieces of about ``cell``, and
+    every two pieces meet in one cell.
     """
     quarters = [F.bit_count(F.shiftrightunsigned("fp", 16 * i).bitwiseAND(0xFFFF)) for i in range(4)]
-    steps = neighbour_steps(radius)
-    visits = F.array(
-        *(
-            F.struct(tile([q + d for q, d in zip(quarters, s)]).alias("tile"), F.lit(k > 0).alias("guest"))
-            for k, s in enumerate(steps)
-        )
-    )
-    seated = fingerprints.select("fp", F.explode(visits).alias("v")).select("v.tile", "v.guest", "fp")
-    dealt = seated.repartition("tile").sortWithinPartitions("tile", "guest")
+    placed = fingerprints.select("fp", tile(quarters).alias("tile"))
+    near = F.explode(F.array(*(F.col("tile") + sum(d << (8 * i) for i, d in enumerate(s)) for s in neighbour_steps(radius))))
+    # One row for each of at most 17 ** 4 tiles.
+    own = placed.groupBy("tile").agg(F.count("*").alias("own"))
+    guests = own.select(near.alias("tile"), "own").groupBy("tile").agg(F.sum("own").alias("all"))
+    pieces = lambda n: F.ceil(F.col(n) / cell).cast("int")
+    grid = F.broadcast(own.join(guests, "tile").select("tile", pieces("own").alias("rows"), pieces("all").alias("columns")))
+
+    def seats(at: DataFrame, guest: bool) -> DataFrame:
+        piece = F.pmod(F.xxhash64("fp"), F.col("columns" if guest else "rows"))
+        every = F.explode(F.sequence(F.lit(0), F.col("rows" if guest else "columns") - 1))
+        dealt = at.join(grid, "tile").select("tile", "fp", piece.alias("mine"), every.alias("other"))
+        row, column = ("other", "mine") if guest else ("mine", "other")
+        number = F.shiftleft("tile", 32) + F.shiftleft(F.col(row).cast("long"), 16) + F.col(column)
+        return dealt.select(number.alias("cell"), F.lit(guest).alias("guest"), "fp")
+
+    visiting = placed.select("fp", near.alias("tile"))
+    seated = seats(placed, False).union(seats(visiting, True))
+    dealt = seated.repartition("cell").sortWithinPartitions("cell", "guest")
     return dealt.mapInArrow(lambda batches: compare_tiles(batches, radius), "a long, b long")
 
 
