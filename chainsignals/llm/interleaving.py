@@ -7,7 +7,7 @@ equal cuts of it hold each source's share, give or take a row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsignals.llm.ordering import even_hash, range_slices, running_sum
@@ -15,11 +15,15 @@ from chainsignals.llm.text import group_key, read_corpus
 from chainsignals.plans.workspace import materialize
 
 #: What tells rows of a corpus apart; rows equal in all of these are interchangeable.
-IDENTITY = ["doc_id", "text_crc32", "size", "stratum"]
+IDENTITY = ["doc_id", "text_crc32", "size", "stratum", "row_hash"]
+
+
+#: Columns that sharding adds.
+PLACE = ("shard", "slot")
 
 
 def row_facts(docs: DataFrame, *more: Column) -> DataFrame:
-    """Per row: doc_id, stratum (a key of the source), size and CRC-32 of the text, and columns asked for.
+    """Per row: doc_id, stratum (a key of the source), size and CRC-32 of the text, a hash of all columns, and ``more``.
 
     ``size`` is the text's UTF-8 bytes plus 16 for the record's own fields. A null text is empty.
     """
@@ -29,6 +33,7 @@ def row_facts(docs: DataFrame, *more: Column) -> DataFrame:
         group_key("source").alias("stratum"),
         (F.octet_length(text).cast("long") + 16).alias("size"),
         F.crc32(text).alias("text_crc32"),
+        F.xxhash64(*(c for c in docs.columns if c not in PLACE)).alias("row_hash"),
         *more,
     )
 
@@ -40,42 +45,40 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame:
     with a null source form a stratum of their own. Repeated rows are placed one by one. Only the
     few numbers of `row_facts` are shuffled; texts stay where they are. No rows give no rows.
     """
-    facts = materialize(row_facts(docs))
+    # The number tells equal rows apart, so that a large group of them can be cut.
+    facts = materialize(row_facts(docs, F.monotonically_increasing_id().alias("_n")))
     total = facts.count()
+    columns = [c for c in facts.columns if c != "_n"]
     if not total:
-        return facts.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+        return facts.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")}).drop("_n")
     one = facts.withColumns({"_one": F.lit(1).cast("long"), "_u": even_hash(F.lit(seed), "doc_id")})
-    ranked = running_sum(one, "_one", "_u", IDENTITY, ["stratum"], rows=total, name="_rank")
+    ties = [*IDENTITY, "_n"]
+    cut = materialize(range_slices(one, ["_u", *ties], total))
+    ranked = running_sum(cut, "_one", "_u", ties, ["stratum"], rows=total, name="_rank")
     counts = facts.groupBy("stratum").agg(F.count("*").alias("_rows"))
     fraction = ranked.join(counts, "stratum").withColumn("_f", (F.col("_rank") - 0.5) / F.col("_rows"))
     # Sources of equal size share their fractions, so slices are cut by the whole order.
-    order = materialize(range_slices(fraction.select(*facts.columns, "_one", "_f", "_u"), ["_f", "_u", *IDENTITY], total))
-    placed = running_sum(order, "_one", "_f", ["_u", *IDENTITY], rows=total, name="_place")
+    order = materialize(range_slices(fraction.select(*facts.columns, "_one", "_f", "_u"), ["_f", "_u", *ties], total))
+    placed = running_sum(order, "_one", "_f", ["_u", *ties], rows=total, name="_place")
     place, shard = F.col("_place") - 1, F.col("shard")
     return (
         placed.withColumn("shard", F.floor(place * shards / total).cast("int"))
         .withColumn("slot", place - F.ceil(shard.cast("long") * total / shards))
-        .select(*facts.columns, "shard", "slot")
+        .select(*columns, "shard", "slot")
     )
 
 
 def shard_documents(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame:
     """All columns of ``docs`` with shard and slot, which replace columns of those names.
 
-    Texts are shuffled once. Rows are matched to their places by doc_id, which may be null, and by text
-    checksum, size and source. Rows equal in all of these get one place each.
+    Texts are shuffled once. Rows are matched to their places by doc_id, which may be null, and by hashes of
+    their content. Equal rows are shuffled as one, which then takes all of their places.
     """
-    places = (
-        assign_shards(docs, shards, seed)
-        .groupBy(F.struct(*IDENTITY).alias("same"))
-        .agg(F.collect_list(F.struct("shard", "slot")).alias("places"))
-    )
-    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    places = assign_shards(docs, shards, seed).select(F.struct(*IDENTITY).alias("same"), *PLACE)
+    columns = [c for c in docs.columns if c not in PLACE]
     facts = row_facts(docs, F.struct(*columns).alias("row"))
-    keyed = facts.select("row", F.struct(*IDENTITY).alias("id"))
-    numbered = keyed.withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy("id")))
-    place = F.element_at("places", F.col("n"))
-    return numbered.join(places, F.col("id") == F.col("same")).select("row.*", place["shard"].alias("shard"), place["slot"].alias("slot"))
+    different = facts.select("row", F.struct(*IDENTITY).alias("id")).dropDuplicates(["id"])
+    return different.join(places, F.col("id") == F.col("same")).select("row.*", *PLACE)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
