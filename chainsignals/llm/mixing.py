@@ -134,7 +134,8 @@ def mix_sources(
     rows = sum(r["rows"] for r in found)
     streams = running_sum(copies, "tokens", "_u", ["doc_id"], ["stratum", "pass"], rows=rows, name="_end")
     start = (F.col("pass") - 1) * F.col("all") + F.col("_end") - F.col("tokens")
-    blocks = max(1, math.ceil(size / block_tokens))
+    # A document counts as one token at least, so that blocks without tokens are bounded too.
+    blocks = max(1, math.ceil(max(size, rows) / block_tokens))
     # Documents without tokens take no room in the stream, so they are spread over all blocks.
     along = F.when(F.col("tokens") == 0, F.col("_u")).otherwise(F.col("_start") / F.col("share"))
     chosen = (
@@ -151,9 +152,9 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, order: DataFrame) -> DataFrame:
     """Rows of ``docs`` as often as ``order`` (of `mix_sources`) reads them, with the same columns."""
     times = order.groupBy(F.col("doc_id").alias("_id"), F.col("stratum").alias("_s")).agg(F.count("*").alias("_n"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (group_key("source") == F.col("_s"))
-    read = docs.join(times, same).withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
-    return read.select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("_doc"), group_key("source").alias("_source"))
+    same = F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_source") == F.col("_s"))
+    return rows.join(times, same).select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))).select("row.*")
 
 
 def temperature_mixture(spark, root: str) -> DataFrame:
