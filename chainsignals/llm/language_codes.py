@@ -100,13 +100,14 @@ def fit(profiles: np.ndarray, labels: list[str], steps: int = 300, penalty: floa
     return LanguageModel(languages, codes, weights, bias, trust)
 
 
-def train(docs: DataFrame, usable: Column | None = None, per_language: int = 250, max_languages: int = 200) -> LanguageModel:
+def train(docs: DataFrame, usable: Column | None = None, per_language: int = 250, max_languages: int = 200, max_documents: int = 6000) -> LanguageModel:
     """A model of the languages in ``docs`` (doc_id, text, lang), from a sample that ids decide.
 
     About ``per_language`` documents of each language are used, or all if there are fewer, and of
     each also the first words, so that short texts are learned too. ``usable`` says which rows may
     be learned from. Rows without a language or a letter teach nothing. Only the sample's n-gram
-    profiles reach the driver; more than ``max_languages`` languages are an error.
+    profiles reach the driver, 32 KB for each document. With many languages each gets fewer documents, so that there
+    are about ``max_documents`` in all; more than ``max_languages`` languages are an error.
     """
     known = docs.where(F.col("lang").isNotNull())
     known = known if usable is None else known.where(usable)
@@ -115,7 +116,8 @@ def train(docs: DataFrame, usable: Column | None = None, per_language: int = 250
         raise ValueError(f"more than {max_languages} languages")
     if not sizes:
         return fit(np.zeros((0, BINS), np.float32), [])
-    rates = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], per_language / r["count"])))
+    share = min(per_language, max_documents / len(sizes))
+    rates = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], share / r["count"])))
     sample = known.where(even_hash(F.lit(29), F.col("doc_id")) < rates[F.col("lang")])
 
     def start() -> Callable[[bytes], tuple]:

@@ -73,7 +73,7 @@ def latest_response(captures: DataFrame, slices: int) -> DataFrame:
 def resolve_revisits(records: DataFrame, slices: int | None = None) -> DataFrame:
     """Every revisit of ``records`` with the response that it stands for.
 
-    ``records`` has record_id (unique), url, time, status, headers (a map) and body. Rows with status
+    ``records`` has record_id, url, time, status, headers (a map) and body. Rows with status
     304 are revisits and rows with status 200 are full responses; others are left out. A response at
     the same time isn't earlier. Of responses at one time, the one with the largest record_id counts.
 
@@ -85,7 +85,8 @@ def resolve_revisits(records: DataFrame, slices: int | None = None) -> DataFrame
     * ``unverified``: only one record has a validator of a kind;
     * ``missing``: there is no earlier response, or the revisit has no url or time.
 
-    Headers and body are null unless resolved. ``slices`` is the number of ranges for the search
+    Headers and body are null unless resolved. A revisit that occurs twice gives two rows with the same answer; of
+    different records that share a record_id, one counts as the response or as the answer. ``slices`` is the number of ranges for the search
     (default: spark.sql.shuffle.partitions). No rows give no rows.
     """
     spark = records.sparkSession
@@ -103,13 +104,14 @@ def resolve_revisits(records: DataFrame, slices: int | None = None) -> DataFrame
         F.when(source.isNull(), "missing").when(same | silent, "resolved").when(~same, "changed").otherwise("unverified")
     )
     verdicts = found.select(F.col("record_id").alias("_id"), outcome.alias("outcome"), source["record_id"].alias("source_id"))
+    verdicts = verdicts.dropDuplicates(["_id"])
     revisits = records.where(F.col("status") == 304).select("record_id", "url", "time", headers.alias("_new"))
     judged = revisits.join(verdicts, F.col("record_id") == F.col("_id"), "left").withColumn(
         "_from", F.when(F.col("outcome") == "resolved", F.col("source_id"))
     )
     stored = records.where(F.col("status") == 200).select(
         F.col("record_id").alias("_stored"), headers.alias("_old"), F.col("body").alias("body")
-    )
+    ).dropDuplicates(["_stored"])
     update = F.map_filter("_new", lambda k, v: ~k.isin(FIXED_HEADERS))
     kept = F.map_filter("_old", lambda k, v: ~F.array_contains(F.map_keys(update), k))
     return judged.join(stored, F.col("_from") == F.col("_stored"), "left").select(

@@ -47,6 +47,22 @@ def test_sources_of_one_row_are_not_gathered_in_one_slice(corpus, monkeypatch):
     assert sorted((r["shard"], r["slot"]) for r in rows) == [(s, i) for s in range(8) for i in range(50)]
 
 
+def test_rows_without_an_id_are_not_gathered(corpus, monkeypatch):
+    largest = {}
+
+    def watched(df, *args, **kwargs):
+        largest[kwargs["name"]] = max(r["count"] for r in df.groupBy("_slice").count().collect())
+        return running_sum(df, *args, **kwargs)
+
+    monkeypatch.setattr(interleaving, "running_sum", watched)
+    docs = corpus([(None, "same text", "en", "a")] * 300 + [(None, f"text {i}", "en", "a") for i in range(300)])
+    rows = shard_documents(docs, shards=4).collect()
+    assert max(largest.values()) < 250 and len(largest) == 2
+    assert Counter(r["shard"] for r in rows) == dict.fromkeys(range(4), 150)
+    assert len({(r["shard"], r["slot"]) for r in rows}) == 600
+    assert Counter(r["text"] for r in rows)["same text"] == 300
+
+
 def test_shards_of_uneven_count_differ_by_one(corpus):
     counts = Counter(r["shard"] for r in assign_shards(corpus(mixed_rows(101)), shards=7).collect())
     assert sorted(counts.values()) == [14, 14, 14, 14, 15, 15, 15]
@@ -128,6 +144,14 @@ def test_keep_all_reads_every_document(corpus, odd_corpus):
     assert mix_sources(corpus([]), target_entropy=0.9).count() == 0
 
 
+def test_repeated_documents_keep_columns_of_any_name(corpus):
+    docs = corpus(mixed_rows(40)).withColumns({n: F.lit(n) for n in ("_id", "_i", "_n", "_s", "_doc", "_source", "row")})
+    order = mix_sources(docs, max_repeats=2.0, keep_all=True)
+    again = repeat_documents(docs, order)
+    assert again.columns == docs.columns
+    assert {tuple(r)[-7:] for r in again.collect()} == {("_id", "_i", "_n", "_s", "_doc", "_source", "row")}
+
+
 def test_too_many_sources_are_an_error(corpus):
     with pytest.raises(ValueError, match="more than 2 sources"):
         mix_sources(corpus(mixed_rows(20)), max_sources=2)

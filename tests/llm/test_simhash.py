@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from chainsignals.llm.components import connected_components
@@ -33,7 +34,8 @@ def test_fingerprint_equals_its_definition():
         assert fingerprint(text.encode()) % (1 << 64) == slow_fingerprint(text), text
 
 
-def test_links_join_what_all_pairs_join(spark):
+@pytest.mark.parametrize("cell", [3, 1 << 17])
+def test_links_join_what_all_pairs_join(spark, cell):
     rng = random.Random(3)
     seeds = [rng.getrandbits(64) for _ in range(12)]
     values = {0, (1 << 64) - 1}
@@ -42,7 +44,7 @@ def test_links_join_what_all_pairs_join(spark):
             s ^= 1 << rng.randrange(64)
             values |= {s, s ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)), s ^ (7 << rng.randrange(60))}
     signed = [int(np.uint64(v).astype(np.int64)) for v in values]
-    links = fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fp long"), 2)
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fp long"), 2, cell)
     root = {r["node"]: r["root"] for r in connected_components(links).collect()}
     found, want = {}, slow_groups(sorted(values), 2)
     for v, s in zip(values, signed):

@@ -42,6 +42,16 @@ def test_codewords_and_models_of_few_or_many_languages(corpus):
     assert LC.train(corpus([(1, "abc", "en", "a")])).predict("xyz") == ("en", 1.0, False)
 
 
+def test_training_data_stay_small_with_many_languages(corpus, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(LC, "fit", lambda profiles, labels: sizes.append((len(profiles), len(set(labels)))))
+    docs = corpus([(i, f"word {i}", f"l{i % 50}", "a") for i in range(2000)])
+    LC.train(docs)
+    LC.train(docs, max_documents=200)
+    assert sizes[0] == (4000, 50)
+    assert 200 < sizes[1][0] < 600
+
+
 def test_viterbi_equals_trying_every_labelling():
     rng = np.random.default_rng(1)
     for _ in range(30):
