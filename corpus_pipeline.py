@@ -28,14 +28,16 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Drop documents without any text in a language: null, empty, or no letter at all.
 
     Only the classifier's answer ``und`` rejects a document; an ambiguous or unlikely language doesn't.
-    Where the corpus has no labels to learn languages from, every text with a letter stays.
+    Documents without a ``lang`` get the language that was found, unless it is ambiguous. Where the corpus has no
+    labels to learn languages from, every text with a letter stays as it is.
     """
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     found = identify_languages(rows, model, keep=["row"])
-    return found.where("lang_pred != 'und'").select("row.*")
+    known = F.coalesce("row.lang", F.when(~F.col("ambiguous"), F.col("lang_pred")))
+    return found.where("lang_pred != 'und'").select(F.col("row").withField("lang", known).alias("row")).select("row.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
