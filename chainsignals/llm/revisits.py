@@ -106,8 +106,10 @@ def resolve_revisits(records: DataFrame, slices: int | None = None) -> DataFrame
     verdicts = found.select(F.col("record_id").alias("_id"), outcome.alias("outcome"), source["record_id"].alias("source_id"))
     verdicts = verdicts.dropDuplicates(["_id"])
     revisits = records.where(F.col("status") == 304).select("record_id", "url", "time", headers.alias("_new"))
+    resolved = F.col("outcome") == "resolved"
+    # Other revisits look for themselves, so that they aren't one key.
     judged = revisits.join(verdicts, F.col("record_id") == F.col("_id"), "left").withColumn(
-        "_from", F.when(F.col("outcome") == "resolved", F.col("source_id"))
+        "_from", F.when(resolved, F.col("source_id")).otherwise(F.col("record_id"))
     )
     stored = records.where(F.col("status") == 200).select(
         F.col("record_id").alias("_stored"), headers.alias("_old"), F.col("body").alias("body")
@@ -116,5 +118,6 @@ def resolve_revisits(records: DataFrame, slices: int | None = None) -> DataFrame
     kept = F.map_filter("_old", lambda k, v: ~F.array_contains(F.map_keys(update), k))
     return judged.join(stored, F.col("_from") == F.col("_stored"), "left").select(
         "record_id", "url", "time", F.coalesce("outcome", F.lit("missing")).alias("outcome"), "source_id",
-        F.when(F.col("_stored").isNotNull(), F.map_concat(kept, update)).alias("headers"), "body",
+        F.when(resolved & F.col("_stored").isNotNull(), F.map_concat(kept, update)).alias("headers"),
+        F.when(resolved, F.col("body")).alias("body"),
     )
