@@ -75,6 +75,45 @@ TEMPLATES = [
         <<optional>>the<</optional>> Creative Commons Attribution <<var terms 0-4>> <<optional>>International<</optional>> License"""),
     ("cc-by-nc", "Licensed under CC BY-NC <<optional>><<number 2-2>><</optional>>"),
     ("cc-by-sa", "Licensed under CC BY-SA <<optional>><<number 2-2>><</optional>>"),
+    ("isc", """Permission to use, copy, modify, and<<optional>>/or<</optional>> distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all
+        copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND <<var holder 1-20>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var holder 1-20>> BE LIABLE FOR
+        ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+        PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+        THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("isc", "Licensed under the <<optional>>terms of the<</optional>> ISC License"),
+    ("mpl", """This Source Code Form is subject to the terms of the Mozilla Public License, v. <<number 1-2>>. If a copy of the MPL
+        was not distributed with this file, You can obtain one at"""),
+    ("mpl", """Licensed under the <<optional>>terms of the<</optional>> Mozilla Public License
+        <<optional>><<var version 0-1>> <<number 1-2>><</optional>>"""),
+    ("epl", """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+        <<optional>><<var version 0-1>> <<number 1-2>><</optional>>"""),
+    ("zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+        liable for any damages arising from the use of this software.
+        Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+        it and redistribute it freely, subject to the following restrictions:
+        <<number 0-1>> The origin of this software must not be misrepresented; you must not claim that you wrote the original
+        software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated
+        but is not required.
+        <<number 0-1>> Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+        original software.
+        <<number 0-1>> This notice may not be removed or altered from any source distribution."""),
+    ("boost", "Distributed under the Boost Software License, Version <<number 1-2>>"),
+    ("unlicense", """This is free and unencumbered software released into the public domain.
+        Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+        or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+        In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+        interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+        the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in
+        perpetuity of all present and future rights to this software under copyright law.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+        WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+        LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+        OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
+    ("cc0", """To the extent possible under law, <<var holder 1-20>> <<optional>>has<</optional>> <<optional>>have<</optional>> waived all
+        copyright and related or neighboring rights to <<var work 1-12>>"""),
 ]
 
 _MARKUP = re.compile(r"<<(/?optional|(?:var \w+|number) \d+-\d+)>>")

@@ -112,7 +112,8 @@ def full_text(opening):
     markup = next(m for _, m in TEMPLATES if opening in m)
     while "<<optional>>" in markup:
         markup = re.sub(r"<<optional>>(?:(?!<</?optional>>).)*<</optional>>", "", markup, flags=re.S)
-    return re.sub(r"<<number 0-1>>", "1.", re.sub(r"<<var \w+ \d+-\d+>>", "Someone", markup))
+    markup = re.sub(r"<<number \d-2>>", "2.0", markup.replace("<<number 0-1>>", "1."))
+    return re.sub(r"<<var \w+ \d+-\d+>>", "Someone", markup)
 
 
 def test_licenses_with_an_added_condition_are_refused(corpus):
@@ -130,6 +131,28 @@ def test_licenses_with_an_added_condition_are_refused(corpus):
     assert found == {0: "mit", 1: "", 2: "bsd", 3: "bsd", 4: "", 5: ""}
 
 
+def test_every_template_accepts_its_own_wording_and_no_changed_one(corpus):
+    rows = []
+    for i, (label, markup) in enumerate(TEMPLATES):
+        text, word = full_text(markup).lower(), compile_template(label, markup).anchor.decode().split()[1]
+        rows += [(i, text), (-1 - i, re.sub(rf"\b{word}\b", "other", text))]
+    found = {r["doc_id"]: r["labels"].split(",") for r in find_licenses(corpus(rows), phrases={}).collect()}
+    for i, (label, _) in enumerate(TEMPLATES):
+        assert label in found[i] and label not in found[-1 - i], label
+
+
+def test_notices_at_the_head_of_files(corpus):
+    rows = [
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Permission to use, copy, modify, and distribute this software for any purpose without fee is hereby granted",
+        "# Distributed under the Boost Software License, Version 1.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0",
+        "To the extent possible under law, Some One has waived all copyright and related or neighboring rights to This Page.",
+    ]
+    found = {r["doc_id"]: r["labels"] for r in find_licenses(corpus(list(enumerate(rows)))).collect()}
+    assert found == {0: "mpl", 1: "", 2: "boost", 3: "epl", 4: "cc0"}
+
+
 def test_licenses_in_texts(corpus, odd_corpus):
     rows = [
         (1, "x general public license. All rights reserved, all RIGHTS\nreserved"),
