@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -123,13 +124,14 @@ def fit_field(features: np.ndarray, labels: np.ndarray, chains: int = 64, steps:
     return field
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> LineField:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 2000, most_lines: int = 1000) -> LineField:
     """A field learned from ``docs`` (doc_id, text) whose ``labels`` (doc_id, quality) are 0 or 1.
 
-    About ``sample`` labelled documents, which ids decide, are used, with all of their lines and in
-    their natural shares. The documents follow one another in an order that mixes both, so changes of label
-    are learned too. Without both qualities the field keeps every line. Only line features of the
-    sample reach the driver.
+    About ``sample`` labelled documents, which ids decide, are used in their natural shares. A document with more
+    than ``most_lines`` lines teaches by that many consecutive ones, from a place that its content decides, so at
+    most 32 bytes times ``sample`` times ``most_lines`` reach the driver. Of rows that share a doc_id, one is used.
+    The documents follow one another in an order that mixes both, so changes of label
+    are learned too. Without both qualities the field keeps every line.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sizes = [r["count"] for r in marked.groupBy("quality").count().collect()]
@@ -137,9 +139,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> LineField:
         return LineField(np.zeros(FEATURES), np.zeros((2, 2)))
     chosen = marked.where(even_hash(F.lit(31), F.col("doc_id")) < sample / sum(sizes)).withColumnRenamed("doc_id", "_id")
     texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"))
+    texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
 
     def start() -> Callable[[bytes], tuple]:
-        return lambda text: (line_features(count_kinds(text)).astype(np.float32).tobytes(),)
+        def features(text: bytes) -> tuple:
+            lines = line_features(count_kinds(text)).astype(np.float32)
+            first = crc32(text) % max(1, len(lines) - most_lines + 1)
+            return (lines[first : first + most_lines].tobytes(),)
+
+        return features
 
     rows = map_texts(texts, "text", ["doc_id", "quality"], "lines binary", start).collect()
     rows.sort(key=lambda r: (r["doc_id"] * 2654435761 % (1 << 32), bytes(r["lines"])))

@@ -171,3 +171,13 @@ def test_licenses_in_texts(corpus, odd_corpus):
     odd = {r["doc_id"]: r["n_words"] for r in find_licenses(odd_corpus).collect()}
     assert odd == {1: 7, 2: 0, 3: 0, 4: 0, 5: 12000, 6: 1, 7: 5, 8: 1, 9: 1}
     assert find_licenses(corpus([])).count() == 0
+
+
+def test_long_and_repeated_documents_teach_a_bounded_number_of_lines(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(LL, "fit_field", lambda features, labels: seen.append((len(features), labels.tolist())))
+    long = "\n".join(f"line {i}" for i in range(5000))
+    docs = spark.createDataFrame([(1, long), (2, "one\n\ntwo"), (2, "one\n\ntwo"), (2, None), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "doc_id long, quality int")
+    LL.train(docs, labels, most_lines=100)
+    assert [(n, sum(y)) for n, y in seen] == [(102, 100)]
