@@ -13,6 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType
 
+#: Metadata of columns that hold addresses in lower-case text form already. Parquet files keep it.
+LOWER_CASE = {"lower_case": True}
+
 _HEX_ADDRESS = re.compile(r"^0x[0-9a-fA-F]+$")
 
 

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainsignals.functions.addresses import address, normalize_address_literal
+from chainsignals.functions.addresses import LOWER_CASE, address, normalize_address_literal
 from chainsignals.functions.time import time_bucket
 from chainsignals.sources.tables import scan_chain
 from chainsignals.sources.tokens import WETH
@@ -89,10 +89,11 @@ def filter_either_leg(df: DataFrame, left: str, right: str, value) -> DataFrame:
 def address_column(df: DataFrame, name: str) -> Column:
     """An address column in lower-case text form.
 
-    Ingested tables, which have a ``block_date``, hold that form already. There the plain column is
-    used, so comparisons reach the Parquet scan.
+    Ingested tables hold that form already and say so in the column's metadata. There the plain column
+    is used, so comparisons reach the Parquet scan.
     """
-    return F.col(name) if "block_date" in df.columns else address(name, df.schema[name].dataType)
+    field = df.schema[name]
+    return F.col(name) if field.metadata.items() >= LOWER_CASE.items() else address(name, field.dataType)
 
 
 def _token_set(tokens: str | Sequence[str]) -> list[str]:

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chainsignals.functions.addresses import address
+from chainsignals.functions.addresses import LOWER_CASE, address
 from chainsignals.operators.flows import PANEL_COLUMNS, hourly_flow_panel
 from chainsignals.plans.workspace import prepare_session, work_dir
 from chainsignals.sources.schemas import ADDRESS_COLUMNS, TABLES, with_date_column
@@ -24,7 +25,8 @@ from chainsignals.sources.tokens import WETH
 
 def normalize_addresses(df: DataFrame, table: str) -> DataFrame:
     """The table's addresses and hashes as ``0x`` and lower-case hex digits, from text or bytes."""
-    return df.withColumns({c: address(c, df.schema[c].dataType) for c in ADDRESS_COLUMNS[table]})
+    plain = {c: address(c, df.schema[c].dataType) for c in ADDRESS_COLUMNS[table]}
+    return df.withColumns({c: form.alias(c, metadata=LOWER_CASE) for c, form in plain.items()})
 
 
 def with_block_date(df: DataFrame, time_col: str = "block_time") -> DataFrame:
@@ -70,7 +72,9 @@ def land_events(
     """`ingest_events` for rows from anywhere, whose addresses may be bytes."""
     typed = with_block_date(normalize_addresses(raw, table), time_col)
     write_dataset(typed, out, partition_by=partition_by, sort_by=(time_col,), cluster_by=time_col)
-    schema = with_date_column(TABLES[table], time_col)
+    schema = StructType()
+    for f in with_date_column(TABLES[table], time_col):
+        schema.add(f.name, f.dataType, metadata=LOWER_CASE if f.name in ADDRESS_COLUMNS[table] else None)
     return read_dataset(raw.sparkSession, out, schema).select(*ingested_columns(table, time_col))
 
 

@@ -105,6 +105,10 @@ def test_ingested_tables_filter_in_the_scan(spark, data_dir, scratch):
     scan = plan.split("PartitionFilters: ")[1]
     assert "EqualTo(contract_address,0x" in scan.split("PushedFilters: ")[1]
     assert "block_date" in scan.split("PushedFilters: ")[0]
+    # A table that only has such a date column may still hold addresses in mixed case.
+    mixed = spark.read.parquet(f"{root}/token_transfers.parquet").selectExpr("*", "to_date(block_time) AS block_date")
+    totals = FL.transfer_totals(mixed, start="2024-02-01", end="2024-03-01")
+    assert sorted(map(str, totals.collect())) == sorted(map(str, raw.collect()))
     count = landed.count()
     assert ingest_jobs.ingest_token_transfers(spark, root, out=f"{scratch}/transfers").count() == count
 
