@@ -30,6 +30,9 @@ from chainsignals.sources.schemas import CEX_FLOWS, DEX_TRADES, TOKEN_TRANSFERS
 from chainsignals.sources.tokens import WETH
 from chainsignals.streaming.batches import batch_writer, compact, newest, newest_rows
 
+#: Parts of a stream's state on a small cluster, unless the session asks for fewer.
+LEAST_STATE_PARTS = 24
+
 SWAP_FLOW_TABLE = StructType(
     [
         StructField("ts_hour", TimestampType()),
@@ -59,12 +62,28 @@ def read_landing(
     return reader.parquet(path)
 
 
-def run_stream(rows: DataFrame, mode: str, checkpoint: str, available_now: bool, write) -> StreamingQuery:
-    """Start a stream that hands each micro-batch to ``write``; by default it ends when it has caught up."""
+def run_stream(
+    rows: DataFrame, mode: str, checkpoint: str, available_now: bool, write, keeps_state: bool = False
+) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``write``; by default it ends when it has caught up.
+
+    Every micro-batch opens and saves each part of a stream's state, even without new rows. State is therefore
+    split by the cluster's cores, not by the size of a batch job. A checkpoint keeps its first number of parts.
+    """
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if not keeps_state:
+        return writer.start()
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    parts = max(LEAST_STATE_PARTS, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        # The stream takes a copy of the session's settings as it starts.
+        spark.conf.set(setting, str(min(int(before), parts)))
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
 
 
 def start_swap_flow_stream(
@@ -87,7 +106,7 @@ def start_swap_flow_stream(
     hourly = FL.swap_volume(matched)
 
     write = batch_writer(table, lambda batch: batch.select(*SWAP_FLOW_TABLE.fieldNames()))
-    return run_stream(hourly, "update", checkpoint, available_now, write)
+    return run_stream(hourly, "update", checkpoint, available_now, write, keeps_state=True)
 
 
 def read_swap_flow_table(spark: SparkSession, table: str) -> DataFrame:
@@ -144,7 +163,7 @@ def start_flow_panel_stream(
         )
         return FL.with_panel_ratios(filled).select(*PANEL_TABLE.fieldNames())
 
-    return run_stream(sums, "update", checkpoint, available_now, batch_writer(table, panel_rows))
+    return run_stream(sums, "update", checkpoint, available_now, batch_writer(table, panel_rows), keeps_state=True)
 
 
 def read_panel_table(spark: SparkSession, table: str, token: str | None = WETH) -> DataFrame:

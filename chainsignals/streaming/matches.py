@@ -73,7 +73,7 @@ def start_matched_flow_stream(
     narrow = flows.select(*(c for c in MATCH_TABLE.fieldNames() if c in CEX_FLOWS.fieldNames()), "flow_landed")
     pairs = narrow.join(other, [*same, in_time], "left").withColumn("has_transfer", F.col("_tx_hash").isNotNull())
     write = batch_writer(table, lambda batch: batch.select(*MATCH_TABLE.fieldNames()))
-    return run_stream(pairs, "append", checkpoint, available_now, write)
+    return run_stream(pairs, "append", checkpoint, available_now, write, keeps_state=True)
 
 
 def matched_first(rows: DataFrame) -> DataFrame:

@@ -114,6 +114,21 @@ def test_interrupted_batch_is_replaced_on_restart(spark, sf001, scratch, monkeyp
     assert_same_rows(read_swap_flow_table(spark, f"{scratch}/table").toPandas(), flow_jobs.swap_flow(spark, sf001).toPandas())
 
 
+def test_state_is_not_split_by_the_size_of_batch_jobs(spark, sf001, scratch):
+    """A session set up for a large batch job starts a stream; its state has as many parts as suit the cluster."""
+    _land(read_table(spark, sf001, "dex_trades"), f"{scratch}/landing", PIECES)([0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        stream = start_swap_flow_stream(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stream.awaitTermination()
+    parts = max(flows.LEAST_STATE_PARTS, 2 * spark.sparkContext.defaultParallelism)
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == parts < 60
+
+
 ROWS = StructType().add("k", LongType()).add("v", LongType())
 
 
