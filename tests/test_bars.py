@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from chainsignals.operators import bars as B
-from chainsignals.sources.bar_pages import explode_bar_pages
+from chainsignals.sources.bar_pages import explode_bar_pages, page_sizes
 from chainsignals.sources.schemas import BAR_PAGES
 
 MALFORMED = "not a JSON array of arrays|MALFORMED_RECORD_IN_PARSING"
@@ -83,6 +84,21 @@ def test_empty_page_gives_no_rows(spark):
 GOOD_BAR = [1640995200000, "1.0", "2.0", "0.5", "1.5", "3", 1640998799999, "4", 5, "1", "2", "0"]
 
 
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark, scratch):
+    rows = [("X", "1h", n, json.dumps([GOOD_BAR] * 3)) for n in range(40)]
+    _pages(spark, rows).coalesce(1).write.parquet(f"{scratch}/pages")
+    pages = spark.read.parquet(f"{scratch}/pages")
+    assert pages.rdd.getNumPartitions() == 1
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    try:
+        spark.conf.set(setting, "1b")  # these pages are tiny
+        for bars in (explode_bar_pages(pages), page_sizes(pages)):
+            tasks = bars.select("page_no", F.spark_partition_id().alias("task")).collect()
+            assert {r["page_no"] for r in tasks} == set(range(40)) and len({r["task"] for r in tasks}) > 1
+    finally:
+        spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize(
     "payload,message",
     [
